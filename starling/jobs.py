@@ -10,11 +10,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starling import schemas
+from starling.functions import vocab
 from starling.functions.calendar import build_calendar
-from starling.operators.cleanse import CLEAN_SOURCES, clean_table
+from starling.operators import approx, graph, history, quality
+from starling.operators.cleanse import CLEAN_SOURCES, STEPS, clean_table
+from starling.operators.history import LOAD
 from starling.plans import reports
-from starling.plans.star import StarBuild, read_landed, star_from_landed
+from starling.plans.star import StarBuild, read_landed, review_lookups, star_from_landed
+from starling.session import scratch_path
 
 _DIMS = {
     "dim_customer": ("customer",),
@@ -109,3 +116,211 @@ def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 def star(spark: SparkSession, folder: str) -> StarBuild:
     """The whole star schema over every landed load (lazy)."""
     return star_from_landed(spark, folder)
+
+
+# ---------------------------------------------------------------- data quality
+LANDED_TABLES = ("shoppers", "addresses", "shopper_addresses", "phones", "shopper_phones", "categories",
+                 "product_versions", "product_categories", "reviews")
+FOREIGN_KEYS = (
+    ("reviews", "customer_id", "shoppers", "id"),
+    ("reviews", "product_id", "product_versions", "product_id"),
+    ("shopper_addresses", "customer_id", "shoppers", "id"),
+    ("shopper_addresses", "location_id", "addresses", "id"),
+    ("shopper_phones", "customer_id", "shoppers", "id"),
+    ("shopper_phones", "phone_id", "phones", "id"),
+    ("product_categories", "product_id", "product_versions", "product_id"),
+    ("product_categories", "category_id", "categories", "id"),
+)
+
+
+def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids repeated within one landed batch (or NULL), for all nine landed tables."""
+    return quality.primary_key_violations({t: read_landed(spark, folder, t) for t in LANDED_TABLES})
+
+
+def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign-key values pointing at rows never landed in the parent table."""
+    return quality.foreign_key_violations([
+        (child, read_landed(spark, folder, child), fk, read_landed(spark, folder, parent), pk)
+        for child, fk, parent, pk in FOREIGN_KEYS])
+
+
+def schema_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed reviews against the clean contract: names, count, types and unconvertible values."""
+    src = schemas.SOURCE["review"]
+    expected = T.StructType([T.StructField(f.name, {"star_rating": T.IntegerType(),
+                                                    "verified_purchase": T.BooleanType()}.get(f.name, f.dataType))
+                             for f in src.fields])
+    return quality.schema_report(read_landed(spark, folder, "reviews"), expected)
+
+
+def business_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned reviews with the rules they fail; passing and failing rows are stored apart.
+
+    The checked rows are written once, partitioned by `passed`: passed=true is the onward table,
+    passed=false the quarantine. The result is read back from both.
+    """
+    checked = quality.apply_rules(silver_review(spark, folder), quality.review_rules())
+    path = scratch_path(spark, "business-rules")
+    checked.write.partitionBy("passed").parquet(path)
+    onward = spark.read.parquet(f"{path}/passed=true").withColumn("passed", F.lit(True))
+    quarantine = spark.read.parquet(f"{path}/passed=false").withColumn("passed", F.lit(False)) \
+        if _exists(spark, f"{path}/passed=false") else None
+    out = onward if quarantine is None else onward.unionByName(quarantine)
+    return out.select(*schemas.SILVER["review"].fieldNames(), "failed_rules", "passed")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness, validity, accuracy, consistency and timeliness rates of the landed reviews."""
+    return quality.review_quality_profile(read_landed(spark, folder, "reviews"))
+
+
+def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and load, landed rows a change-date cursor would have missed."""
+    parts = [quality.late_rows(read_landed(spark, folder, t), t) for t in LANDED_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows entering each cleaning job and surviving its NULL, duplicate and final steps.
+
+    Counts are observed while the seven clean tables are written, in that same pass.
+    """
+    out_dir = scratch_path(spark, "silver")
+    rows = []
+    for table in CLEAN_SOURCES:
+        obs: dict = {}
+        clean_table(read_landed(spark, folder, CLEAN_SOURCES[table]), table, observations=obs) \
+            .write.parquet(f"{out_dir}/{table}")
+        rows += [(table, step, int(obs[step].get["rows"])) for step in STEPS]
+    return spark.createDataFrame(rows, "table_name string, step string, row_count bigint")
+
+
+def lookup_drop_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fact load, cleaned reviews dropped because a customer, product or calendar day is missing."""
+    st = star_from_landed(spark, folder, _FACT_TABLES)
+    keyed = review_lookups(st.batch("review"), st["dim_customer"], st["dim_product"], st.calendar, how="left")
+    per = keyed.groupBy(LOAD).agg(
+        F.count(F.lit(1)).alias("cleaned_rows"),
+        F.count_if(F.col("customer_key").isNull()).alias("missing_customer"),
+        F.count_if(F.col("product_key").isNull()).alias("missing_product"),
+        F.count_if(F.col("date_key").isNull()).alias("missing_date"),
+        F.count_if(F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()
+                   & F.col("date_key").isNotNull()).alias("kept_rows"))
+    loads = read_landed(spark, folder, "reviews").select(F.col("_ingested_at").alias(LOAD)).distinct()
+    cols = ["cleaned_rows", "missing_customer", "missing_product", "missing_date", "kept_rows"]
+    return loads.join(per, LOAD, "left").select(
+        F.col(LOAD).alias("ingested_at"), *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+
+
+# ---------------------------------------------------------------- change history
+CUTOVER = dt.datetime(2012, 1, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest landed change of each review."""
+    return history.latest_per_key(read_landed(spark, folder, "reviews"))
+
+
+def cdc_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews landed before 2012-01-02 as a table, then every later landed change applied as a log."""
+    reviews = read_landed(spark, folder, "reviews")
+    before = F.col("_ingested_at") < F.lit(CUTOVER)
+    target = history.live_state(reviews.where(before))
+    cols = schemas.SOURCE["review"].fieldNames()
+    return history.cdc_apply(target, reviews.where(~before), "id", cols)
+
+
+def late_arrival_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review's versions ordered by change date, late arrivals slotted into place."""
+    v = history.late_arrival_repair(read_landed(spark, folder, "reviews"))
+    cols = [c for c in schemas.SOURCE["review"].fieldNames() if c != "updated_at"]
+    return v.select(*cols, "valid_from", "valid_to", "is_current")
+
+
+def review_edit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per review: landings, versions, first landing, last change, ratings seen, final deletion."""
+    r = read_landed(spark, folder, "reviews")
+    rank = F.struct(F.col("updated_at").isNotNull(), F.col("updated_at"), F.col("_ingested_at"))
+    return r.groupBy("id").agg(
+        F.count(F.lit(1)).alias("landings"),
+        F.count_distinct("updated_at").alias("versions"),
+        F.min("_ingested_at").alias("first_landed"),
+        F.max("updated_at").alias("last_change"),
+        F.count_distinct(vocab.star_rating(F.trim(F.col("star_rating")))).alias("ratings_seen"),
+        F.max_by("_is_deleted", rank).alias("deleted"))
+
+
+def customer_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per live shopper: sorted distinct phone numbers and the number of linked locations."""
+    shoppers = history.live_state(read_landed(spark, folder, "shoppers")).select(F.col("id").alias("customer_id"))
+    links = history.live_state(read_landed(spark, folder, "shopper_phones")).select("customer_id", "phone_id")
+    phones = history.live_state(read_landed(spark, folder, "phones")).select(
+        F.col("id").alias("phone_id"), F.trim("phone_number").alias("phone_number"))
+    numbers = (links.join(phones.where(F.col("phone_number").isNotNull()), "phone_id")
+               .groupBy("customer_id").agg(F.sort_array(F.collect_set("phone_number")).alias("phone_numbers")))
+    places = (history.live_state(read_landed(spark, folder, "shopper_addresses"))
+              .groupBy("customer_id").agg(F.count_distinct("location_id").alias("location_count")))
+    return shoppers.join(numbers, "customer_id", "left").join(places, "customer_id", "left").select(
+        "customer_id", F.coalesce("phone_numbers", F.array().cast("array<string>")).alias("phone_numbers"),
+        F.coalesce("location_count", F.lit(0)).cast("long").alias("location_count"))
+
+
+def household_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Shoppers grouped into households connected through shared addresses or phones.
+
+    Each shared address or phone links its shoppers to the smallest of them (a star, never all
+    pairs); connected components of those links are the households.
+    """
+    nodes = history.live_state(read_landed(spark, folder, "shoppers")).select(F.col("id").alias("customer_id"))
+    edges = None
+    for table, via in (("shopper_addresses", "location_id"), ("shopper_phones", "phone_id")):
+        links = (history.live_state(read_landed(spark, folder, table))
+                 .where(F.col(via).isNotNull()).select("customer_id", via)
+                 .join(nodes, "customer_id", "left_semi"))
+        hubs = links.groupBy(via).agg(F.min("customer_id").alias("v"))
+        e = links.join(hubs, via).select(F.col("customer_id").alias("u"), "v")
+        edges = e if edges is None else edges.unionByName(e)
+    roots = graph.components(edges)
+    member = nodes.join(roots.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
+        "customer_id", F.coalesce("root", "customer_id").alias("household_id"))
+    sizes = member.groupBy("household_id").agg(F.count(F.lit(1)).alias("household_size"))
+    return member.join(sizes, "household_id").select("customer_id", "household_id", "household_size")
+
+
+def enrichment_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned reviews with their product's current title, currency and price (NULL when none)."""
+    current = (star_from_landed(spark, folder, ("product",)).table("dim_product").where(F.col("is_current"))
+               .select("product_id", "product_title", "currency", "price"))
+    return silver_review(spark, folder).join(current, "product_id", "left").select(
+        *schemas.SILVER["review"].fieldNames(), "product_title", "currency", "price")
+
+
+# ---------------------------------------------------------------- approximate aggregates
+def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct reviewing customers per product and year of change."""
+    r = read_landed(spark, folder, "reviews").where(
+        F.col("product_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
+    return approx.approx_distinct(r, ["product_id", F.year("updated_at").alias("year")], "customer_id",
+                                  "approx_customers")
+
+
+def approx_vote_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of total votes per marketplace of cleaned reviews."""
+    q = approx.approx_quantiles(silver_review(spark, folder), "marketplace", "total_votes", [0.5, 0.9],
+                                ["median_total_votes", "p90_total_votes"])
+    return q.select("marketplace", F.col("_n").alias("reviews"), "median_total_votes", "p90_total_votes")
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products holding at least 1% of all landed review rows."""
+    return approx.heavy_hitters(read_landed(spark, folder, "reviews"), "product_id", 0.01)

@@ -8,6 +8,8 @@ Star-schema jobs replay every landed load in one pass (see `starling.operators.h
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,9 @@ from starling.functions.calendar import build_calendar
 from starling.operators import approx, graph, history, quality
 from starling.operators.cleanse import CLEAN_SOURCES, STEPS, clean_table
 from starling.operators.history import LOAD
-from starling.plans import reports
+from starling.plans import loads, reports
+from starling.plans.warehouse import Warehouse
+from starling.sources import files, landing
 from starling.plans.star import StarBuild, read_landed, review_lookups, star_from_landed
 from starling.session import scratch_path
 
@@ -324,3 +328,218 @@ def approx_vote_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products holding at least 1% of all landed review rows."""
     return approx.heavy_hitters(read_landed(spark, folder, "reviews"), "product_id", 0.01)
+
+
+# ---------------------------------------------------------------- scheduled loads
+RUN_DATE = dt.date(2012, 1, 2)
+RUN_TIME = dt.datetime(2012, 1, 2, 1, 1, 1, tzinfo=dt.timezone.utc)
+FULL_LOAD_TIME = dt.datetime(2015, 1, 5, 1, 1, 1, tzinfo=dt.timezone.utc)
+END_OF_HISTORY = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+_JUST_BEFORE = dt.timedelta(microseconds=1)
+
+
+def batch_id(table: str, run_time: dt.datetime) -> str:
+    """One repeatable batch id per table per run."""
+    return str(uuid.uuid5(uuid.NAMESPACE_URL, f"starling:{table}:{run_time.isoformat()}"))
+
+
+def _warehouse(spark: SparkSession, name: str) -> Warehouse:
+    return Warehouse(spark, scratch_path(spark, name))
+
+
+def _bootstrap(spark: SparkSession, folder: str, upto: dt.datetime, layers=("bronze", "silver", "gold"),
+               raw_tables=None) -> tuple[Warehouse, dict[str, DataFrame]]:
+    """A warehouse holding every landed load before `upto`, published by one catch-up run."""
+    wh = _warehouse(spark, "warehouse")
+    landed = loads.landed_sources(spark, folder, raw_tables)
+    loads.run_load(wh, run_time=upto - _JUST_BEFORE, landed=landed, layers=layers)
+    return wh, landed
+
+
+def _scheduled(wh: Warehouse, landed: Mapping[str, DataFrame], layers=("bronze", "silver", "gold"),
+               fail_after: str | None = None) -> loads.LoadResult:
+    """The 2012-01-02 run: extract changed rows from the sources by change-date cursor."""
+    sources = {r: landing.source_rows(df) for r, df in landed.items()}
+    return loads.run_load(wh, run_time=RUN_TIME, run_date=RUN_DATE, sources=sources,
+                          batch_ids={r: batch_id(r, RUN_TIME) for r in sources}, layers=layers,
+                          fail_after=fail_after)
+
+
+def _summary(wh: Warehouse, layer_names: Sequence[str] | None = None) -> DataFrame:
+    """Published tables with their row counts (one lazy union of counts)."""
+    parts = []
+    cat = wh.catalog()
+    for key in sorted(cat["tables"]):
+        layer, table = key.split(".", 1)
+        if layer_names and layer not in layer_names:
+            continue
+        parts.append(wh.read(layer, table, cat).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviews landed by the 2012-01-02 run: source rows newer than the published watermark.
+
+    Every landed load before the run is published as the raw layer first; the run then lands all
+    nine tables (skipping empty batches) and publishes them together.
+    """
+    wh, landed = _bootstrap(spark, folder, RUN_TIME, layers=("bronze",))
+    _scheduled(wh, landed, layers=("bronze",))
+    return wh.read("bronze", "review").where(F.col("_batch_id") == batch_id("review", RUN_TIME))
+
+
+def skip_unchanged(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed table, new rows of the 2012-01-02 run and whether its downstream tables were left alone."""
+    wh, landed = _bootstrap(spark, folder, RUN_TIME, layers=("bronze",))
+    before = wh.catalog()["tables"]
+    result = _scheduled(wh, landed)
+    after = wh.catalog()["tables"]
+    rows = []
+    for raw, name in schemas.LANDED_NAMES.items():
+        skipped = result.skipped(raw)
+        if skipped:
+            downstream = [f"silver.{c}" for c, r in loads.CLEAN_FROM_RAW.items() if r == raw]
+            downstream += [f"gold.{g}" for g, ins in loads.GOLD_INPUTS.items()
+                           if any(f"silver.{c}" in downstream for c in ins)]
+            changed = [t for t in downstream if before.get(t) != after.get(t)]
+            if changed:
+                raise RuntimeError(f"skipped source {name} changed {changed}")
+        rows.append((name, result.new_rows.get(raw, 0), skipped))
+    return spark.createDataFrame(rows, "table_name string, new_rows bigint, skipped boolean")
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled 2012-01-02 load on top of every earlier load; returns the published tables' sizes."""
+    wh, landed = _bootstrap(spark, folder, RUN_TIME)
+    _scheduled(wh, landed)
+    return _summary(wh)
+
+
+def silver_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean tables replaced by the cleaned rows of the latest landed batch; returns their sizes."""
+    wh, landed = _bootstrap(spark, folder, RUN_TIME, layers=("bronze", "silver"))
+    _scheduled(wh, landed, layers=("bronze", "silver"))
+    return _summary(wh, ["silver"])
+
+
+def gold_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed load merged into the star schema by one catch-up run; returns the table sizes."""
+    wh = _warehouse(spark, "warehouse")
+    loads.run_load(wh, run_time=END_OF_HISTORY, landed=loads.landed_sources(spark, folder))
+    return _summary(wh, ["gold"])
+
+
+def create_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Bootstrap the 24 typed tables; a second bootstrap over loaded data leaves every table alone."""
+    wh = _warehouse(spark, "warehouse")
+    loads.create_layers(wh)
+    loads.run_load(wh, run_time=RUN_TIME, landed=loads.landed_sources(spark, folder, ["category"]))
+    before = wh.catalog()["tables"]
+    loads.create_layers(wh)
+    if wh.catalog()["tables"] != before:
+        raise RuntimeError("bootstrap changed existing tables")
+    return _summary(wh)
+
+
+def publish_or_discard(spark: SparkSession, folder: str) -> DataFrame:
+    """A load that fails before publishing changes nothing; the retried load then publishes everything."""
+    wh, landed = _bootstrap(spark, folder, RUN_TIME)
+    v0, cat0 = wh.version(), wh.catalog()
+    outcome = "published"
+    try:
+        _scheduled(wh, landed, fail_after="gold")
+    except loads.InjectedFailure:
+        outcome = "discarded"
+    if wh.version() != v0 or wh.catalog() != cat0:
+        raise RuntimeError("a failed load changed the published state")
+    result = _scheduled(wh, landed)
+    steps = [("attempt", outcome, v0), ("retry", "published", result.version)]
+    fact_rows = wh.read("gold", "fact_review").agg(F.count(F.lit(1))).scalar()
+    return spark.createDataFrame(steps, "step string, outcome string, version bigint").withColumn("fact_rows", fact_rows)
+
+
+def restart_after_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """The review fact after a load that stopped midway (2012-01-02, after cleaning) was rerun.
+
+    Earlier loads are published by one catch-up run, the failing load is retried, and the later
+    loads follow; the final fact equals an uninterrupted run of the same loads.
+    """
+    wh = _warehouse(spark, "warehouse")
+    landed = loads.landed_sources(spark, folder, ["customer", "shadow_product", "review"])
+    loads.run_load(wh, run_time=RUN_TIME - _JUST_BEFORE, landed=landed)
+    v = wh.version()
+    try:
+        loads.run_load(wh, run_time=RUN_TIME, landed=landed, fail_after="silver")
+    except loads.InjectedFailure:
+        pass
+    if wh.version() != v:
+        raise RuntimeError("the failed attempt published something")
+    loads.run_load(wh, run_time=RUN_TIME, landed=landed)
+    loads.run_load(wh, run_time=END_OF_HISTORY, landed=landed)
+    return wh.read("gold", "fact_review")
+
+
+def layer_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Each layer of a load published as a unit; a failure in a later layer keeps earlier layers."""
+    wh = _warehouse(spark, "warehouse")
+    landed = loads.landed_sources(spark, folder)
+    steps = []
+    try:
+        loads.run_load(wh, run_time=RUN_TIME - _JUST_BEFORE, landed=landed, publish_each_layer=True,
+                       fail_after="gold")
+    except loads.InjectedFailure:
+        steps.append(("first run", "raw and clean published, star discarded", wh.version()))
+    result = loads.run_load(wh, run_time=END_OF_HISTORY, landed=landed, publish_each_layer=True)
+    steps.append(("second run", "all layers published", result.version))
+    if len(steps) != 2:
+        raise RuntimeError("the first run was expected to stop after the clean layer")
+    return _summary(wh).withColumn("version", F.lit(result.version).cast("long"))
+
+
+DEFAULT_SQL = """
+SELECT c.category_name, d.year, count(*) AS reviews, avg(f.star_rating) AS avg_rating
+FROM fact_review f
+JOIN dim_date d ON f.date_key = d.date_key
+JOIN bridge_product_category b ON f.product_key = b.product_key
+JOIN dim_category c ON b.category_key = c.category_key
+WHERE f.is_current
+GROUP BY c.category_name, d.year
+"""
+
+
+def published_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_SQL) -> DataFrame:
+    """Ad-hoc SQL over the published star-schema tables, addressed by name."""
+    wh = _warehouse(spark, "warehouse")
+    loads.run_load(wh, run_time=END_OF_HISTORY,
+                   landed=loads.landed_sources(spark, folder, ["customer", "shadow_product", "review", "category",
+                                                               "product_category"]))
+    wh.register_views("gold")
+    return spark.sql(sql)
+
+
+def materialized_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly category summary stored partitioned by year, read back from storage."""
+    path = scratch_path(spark, "monthly-category-summary")
+    reports.store_by_year(reports.monthly_category_ratings(star_from_landed(spark, folder, _CATEGORY_TABLES)), path)
+    return spark.read.parquet(path).select("year", "month", "category_name", "review_count", "avg_rating")
+
+
+def full_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shopper row reloaded (no date filter) and stamped for the run, replacing the last copy."""
+    wh = _warehouse(spark, "warehouse")
+    source = landing.source_rows(read_landed(spark, folder, "shoppers"))
+    for _ in range(2):
+        run = wh.begin()
+        run.replace("bronze_full", "customer", landing.full_reload(source, FULL_LOAD_TIME,
+                                                                   batch_id("customer", FULL_LOAD_TIME)))
+        run.publish()
+    return wh.read("bronze_full", "customer")
+
+
+def stringify_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed reviews with every column as text."""
+    return files.stringify(landing.source_rows(read_landed(spark, folder, "reviews")))

@@ -215,3 +215,14 @@ def review_product_as_of(star: StarBuild) -> DataFrame:
                                                  F.col("product_key_at_review").desc_nulls_last())
     return (facts.join(versions, cond, "left").withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1)
             .select("review_key", "review_id", "full_date", "product_id", "product_key_at_review", "price_at_review"))
+
+
+def store_by_year(summary: DataFrame, path: str, years=None) -> None:
+    """Store a summary partitioned by year; with `years`, rewrite only those partitions.
+
+    Dynamic partition overwrite replaces exactly the year folders present in the written rows,
+    so a refresh after a load touches only the years that gained or lost current facts.
+    """
+    rows = summary if years is None else summary.where(F.col("year").isin(list(years)))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(path))

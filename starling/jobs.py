@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from starling import schemas
 from starling.functions import vocab
 from starling.functions.calendar import build_calendar
-from starling.operators import approx, graph, history, quality
+from starling.operators import approx, classify, graph, history, quality
 from starling.operators.cleanse import CLEAN_SOURCES, STEPS, clean_table
 from starling.operators.history import LOAD
 from starling.plans import loads, reports
@@ -543,3 +543,12 @@ def full_load(spark: SparkSession, folder: str) -> DataFrame:
 def stringify_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Landed reviews with every column as text."""
     return files.stringify(landing.source_rows(read_landed(spark, folder, "reviews")))
+
+
+# ---------------------------------------------------------------- rating model
+def review_rating_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted star ratings of held-out cleaned reviews (ids ending A-F) from headline and body."""
+    rows = silver_review(spark, folder).distinct()
+    train, held = classify.holdout_split(rows)
+    model = classify.rating_model(train)
+    return classify.predict_ratings(model, held.drop("star_rating")).select("review_id", "predicted_rating")

@@ -172,11 +172,36 @@ class StarBuild:
         return schemas.conform(self[name], schemas.GOLD[name])
 
 
+_BUILT: dict[tuple, StarBuild] = {}
+
+
+def _fingerprint(spark: SparkSession, folder: str, names) -> tuple:
+    """Names, sizes and modification times of the landed files, so changed inputs rebuild."""
+    jvm = spark.sparkContext._jvm
+    out = []
+    for n in sorted(names):
+        p = jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}.parquet")
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for st in fs.listStatus(p):
+            out.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(out)
+
+
 def star_from_landed(spark: SparkSession, folder: str, tables: tuple[str, ...] | None = None) -> StarBuild:
-    """A StarBuild over every load of the landed tables in `folder` (one Parquet file per table)."""
-    wanted = tables or tuple(CLEAN_SOURCES)
+    """A StarBuild over every load of the landed tables in `folder` (one Parquet file per table).
+
+    Within one session the built star is reused while the landed files are unchanged, so reports
+    share one build of the dimensions and the fact instead of each replaying every load.
+    """
+    wanted = tuple(sorted(tables or tuple(CLEAN_SOURCES)))
+    key = (id(spark), folder, _fingerprint(spark, folder, [CLEAN_SOURCES[t] for t in CLEAN_SOURCES]))
+    for (sid, fold, fp, have), built in _BUILT.items():
+        if (sid, fold, fp) == key and set(wanted) <= set(have):
+            return built
     batches = {t: clean_batches(read_landed(spark, folder, CLEAN_SOURCES[t]), t) for t in wanted}
-    return StarBuild(spark, batches)
+    built = StarBuild(spark, batches)
+    _BUILT[key + (wanted,)] = built
+    return built
 
 
 def current_facts(star: StarBuild) -> DataFrame:

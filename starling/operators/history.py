@@ -26,7 +26,7 @@ SINCE = "_since"
 CUR_FROM, CUR_TO = "_cur_from", "_cur_to"
 LINEAGE = (SINCE, CUR_FROM, CUR_TO)
 # Lower bound used as "current since before any load" for rows of an existing target.
-EARLIEST = "0001-01-01 00:00:00"
+EARLIEST = "1900-01-01 00:00:00"
 
 
 def drop_lineage(df: DataFrame) -> DataFrame:

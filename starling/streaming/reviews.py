@@ -100,9 +100,20 @@ def upsert_groups(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
         (rows.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("week_start").parquet(table_dir))
 
-    q = (stream.writeStream.foreachBatch(merge).outputMode("update").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    # Judge late rows against the watermark of the current micro-batch (the greatest event time of
+    # all earlier micro-batches minus the allowance), not the one of the micro-batch before it.
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        q = (stream.writeStream.foreachBatch(merge).outputMode("update").option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def weekly_totals(groups: DataFrame) -> DataFrame:

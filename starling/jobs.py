@@ -27,17 +27,6 @@ from starling.sources import files, landing
 from starling.plans.star import StarBuild, read_landed, review_lookups, star_from_landed
 from starling.session import scratch_path
 
-_DIMS = {
-    "dim_customer": ("customer",),
-    "dim_location": ("location",),
-    "dim_category": ("category",),
-    "dim_product": ("product",),
-    "bridge_customer_location": ("customer", "location", "customer_location"),
-    "bridge_product_category": ("product", "category", "product_category"),
-    "fact_review": ("customer", "product", "review"),
-}
-_FACT_TABLES = ("customer", "product", "review")
-_CATEGORY_TABLES = ("customer", "product", "review", "category", "product_category")
 
 
 def _silver(table: str):
@@ -59,7 +48,7 @@ silver_review = _silver("review")
 
 def _gold(name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return star_from_landed(spark, folder, _DIMS[name]).table(name)
+        return star_from_landed(spark, folder).table(name)
     job.__name__ = name
     job.__doc__ = f"The {name} table after applying every landed load in load-time order."
     return job
@@ -79,42 +68,42 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return build_calendar(spark)
 
 
-def _report(fn, tables):
+def _report(fn):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(star_from_landed(spark, folder, tables))
+        return fn(star_from_landed(spark, folder))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-ratings_by_quarter_and_sex = _report(reports.ratings_by_quarter_and_sex, _FACT_TABLES)
-weekly_review_summary = _report(reports.weekly_review_summary, _FACT_TABLES)
-monthly_category_ratings = _report(reports.monthly_category_ratings, _CATEGORY_TABLES)
-marketplace_summary = _report(reports.marketplace_summary, _FACT_TABLES)
-rating_drill_down = _report(reports.rating_drill_down, _FACT_TABLES)
-product_abc_class = _report(reports.product_abc_class, _FACT_TABLES)
-customer_segments = _report(reports.customer_segments, _FACT_TABLES)
-rating_histogram_per_product = _report(reports.rating_histogram_per_product, _FACT_TABLES)
-verified_rating_gap = _report(reports.verified_rating_gap, _FACT_TABLES)
-monthly_new_reviewers = _report(reports.monthly_new_reviewers, _FACT_TABLES)
-signup_cohort_activity = _report(reports.signup_cohort_activity, _FACT_TABLES)
-top_products_per_category = _report(reports.top_products_per_category, _CATEGORY_TABLES)
-customer_current_locations = _report(reports.customer_current_locations, ("customer", "location", "customer_location"))
-review_wide = _report(reports.review_wide, tuple(CLEAN_SOURCES))
-review_product_as_of = _report(reports.review_product_as_of, _FACT_TABLES)
+ratings_by_quarter_and_sex = _report(reports.ratings_by_quarter_and_sex)
+weekly_review_summary = _report(reports.weekly_review_summary)
+monthly_category_ratings = _report(reports.monthly_category_ratings)
+marketplace_summary = _report(reports.marketplace_summary)
+rating_drill_down = _report(reports.rating_drill_down)
+product_abc_class = _report(reports.product_abc_class)
+customer_segments = _report(reports.customer_segments)
+rating_histogram_per_product = _report(reports.rating_histogram_per_product)
+verified_rating_gap = _report(reports.verified_rating_gap)
+monthly_new_reviewers = _report(reports.monthly_new_reviewers)
+signup_cohort_activity = _report(reports.signup_cohort_activity)
+top_products_per_category = _report(reports.top_products_per_category)
+customer_current_locations = _report(reports.customer_current_locations)
+review_wide = _report(reports.review_wide)
+review_product_as_of = _report(reports.review_product_as_of)
 
 SNAPSHOT_DAY = dt.date(2012, 6, 30)
 
 
 def product_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Product versions valid on 2012-06-30, one per product."""
-    return reports.product_snapshot_as_of(star_from_landed(spark, folder, ("product",)).table("dim_product"),
+    return reports.product_snapshot_as_of(star_from_landed(spark, folder).table("dim_product"),
                                           SNAPSHOT_DAY)
 
 
 def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Price movement between consecutive versions of each product."""
-    return reports.product_price_changes(star_from_landed(spark, folder, ("product",)).table("dim_product"))
+    return reports.product_price_changes(star_from_landed(spark, folder).table("dim_product"))
 
 
 def star(spark: SparkSession, folder: str) -> StarBuild:
@@ -211,7 +200,7 @@ def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per fact load, cleaned reviews dropped because a customer, product or calendar day is missing."""
-    st = star_from_landed(spark, folder, _FACT_TABLES)
+    st = star_from_landed(spark, folder)
     keyed = review_lookups(st.batch("review"), st["dim_customer"], st["dim_product"], st.calendar, how="left")
     per = keyed.groupBy(LOAD).agg(
         F.count(F.lit(1)).alias("cleaned_rows"),
@@ -303,7 +292,7 @@ def household_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrichment_join(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned reviews with their product's current title, currency and price (NULL when none)."""
-    current = (star_from_landed(spark, folder, ("product",)).table("dim_product").where(F.col("is_current"))
+    current = (star_from_landed(spark, folder).table("dim_product").where(F.col("is_current"))
                .select("product_id", "product_title", "currency", "price"))
     return silver_review(spark, folder).join(current, "product_id", "left").select(
         *schemas.SILVER["review"].fieldNames(), "product_title", "currency", "price")
@@ -524,7 +513,7 @@ def published_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_SQL) -> D
 def materialized_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly category summary stored partitioned by year, read back from storage."""
     path = scratch_path(spark, "monthly-category-summary")
-    reports.store_by_year(reports.monthly_category_ratings(star_from_landed(spark, folder, _CATEGORY_TABLES)), path)
+    reports.store_by_year(reports.monthly_category_ratings(star_from_landed(spark, folder)), path)
     return spark.read.parquet(path).select("year", "month", "category_name", "review_count", "avg_rating")
 
 

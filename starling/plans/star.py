@@ -187,21 +187,18 @@ def _fingerprint(spark: SparkSession, folder: str, names) -> tuple:
     return tuple(out)
 
 
-def star_from_landed(spark: SparkSession, folder: str, tables: tuple[str, ...] | None = None) -> StarBuild:
+def star_from_landed(spark: SparkSession, folder: str) -> StarBuild:
     """A StarBuild over every load of the landed tables in `folder` (one Parquet file per table).
 
-    Within one session the built star is reused while the landed files are unchanged, so reports
-    share one build of the dimensions and the fact instead of each replaying every load.
+    Gold tables are built on first use only. Within one session the build is reused while the
+    landed files are unchanged, so all reports share one build of the dimensions and the fact
+    instead of each replaying every load.
     """
-    wanted = tuple(sorted(tables or tuple(CLEAN_SOURCES)))
-    key = (id(spark), folder, _fingerprint(spark, folder, [CLEAN_SOURCES[t] for t in CLEAN_SOURCES]))
-    for (sid, fold, fp, have), built in _BUILT.items():
-        if (sid, fold, fp) == key and set(wanted) <= set(have):
-            return built
-    batches = {t: clean_batches(read_landed(spark, folder, CLEAN_SOURCES[t]), t) for t in wanted}
-    built = StarBuild(spark, batches)
-    _BUILT[key + (wanted,)] = built
-    return built
+    key = (id(spark), folder, _fingerprint(spark, folder, list(CLEAN_SOURCES.values())))
+    if key not in _BUILT:
+        batches = {t: clean_batches(read_landed(spark, folder, CLEAN_SOURCES[t]), t) for t in CLEAN_SOURCES}
+        _BUILT[key] = StarBuild(spark, batches)
+    return _BUILT[key]
 
 
 def current_facts(star: StarBuild) -> DataFrame:

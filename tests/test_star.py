@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from starling.functions.calendar import CALENDAR_END, CALENDAR_START
-from starling.plans.star import review_lookups, star_from_landed
+from starling.plans.star import star_from_landed
 
 import sequential
 
@@ -30,7 +30,7 @@ def expected(folder):
 
 @pytest.fixture(scope="module")
 def star(spark, folder):
-    return star_from_landed(spark, folder, ("customer", "product", "review"))
+    return star_from_landed(spark, folder)
 
 
 def _rows(df):

@@ -100,7 +100,7 @@ def upsert_groups(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
         (rows.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("week_start").parquet(table_dir))
 
-    # Judge late rows against the watermark of the current micro-batch (the greatest event time of
+    # Test late rows against the watermark of the current micro-batch (the greatest event time of
     # all earlier micro-batches minus the allowance), not the one of the micro-batch before it.
     key = "spark.sql.streaming.statefulOperator.allowMultiple"
     previous = spark.conf.get(key, None)

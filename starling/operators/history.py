@@ -117,12 +117,13 @@ def scd2_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, ts: str, v
 
 
 def fact_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, values: Sequence[str],
-               load: str = LOAD) -> DataFrame:
+               load: str = LOAD, base_key: Column | None = None) -> DataFrame:
     """Versioned append of one or more loads.
 
     Per load, rows are numbered in (bk, values) order from one more than the largest key so far
     and appended; a row is current only if no later load holds its bk, and target rows whose bk is
-    in the batch stop being current. Two rows for one bk in one load fail the job.
+    in the batch stop being current. Two rows for one bk in one load fail the job. `base_key`
+    (default: the target's largest key) lets a caller merge into part of a larger table.
     Output: sk, bk, *values, is_current.
     """
     values = list(values)
@@ -130,7 +131,8 @@ def fact_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, values: Se
     b = raise_on_duplicates(b, [bk, load], f"fact_merge: two rows for one {bk} in one load")
     nb = materialize(number_rows(b, [bk, *values], "_r", group=load))
     per_load = nb.groupBy(load).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = running_offsets(per_load, load, "_n", base=max_key(target, sk).scalar())
+    base = base_key if base_key is not None else max_key(target, sk).scalar()
+    offsets = running_offsets(per_load, load, "_n", base=base)
     new = nb.join(F.broadcast(offsets), load).select(
         (F.col("_offset") + F.col("_r")).cast("long").alias(sk), bk, *values,
         (F.col(load) == F.col("_last")).alias("is_current"))

@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 from starling import schemas
 from starling.functions.calendar import CALENDAR_END, CALENDAR_START, add_missing_days, build_calendar
 from starling.operators.cleanse import SPECS, cleanse
+from starling.operators import history
 from starling.operators.history import LOAD
-from starling.plans.star import GOLD_ORDER, StarBuild
+from starling.operators.keys import max_key
+from starling.plans.star import FACT_VALUES, GOLD_ORDER, StarBuild, review_lookups
+from starling.session import materialize
 from starling.plans.warehouse import Run, Warehouse
 from starling.sources.landing import incremental_extract
 
@@ -144,9 +147,13 @@ def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None =
             calendar = run.read("gold", "dim_date")
         star = StarBuild(wh.spark, cleaned, targets, calendar)
         for g in GOLD_ORDER:
-            if any(c in cleaned for c in GOLD_INPUTS[g]):
+            if not any(c in cleaned for c in GOLD_INPUTS[g]):
+                continue
+            if g == "fact_review":
+                _merge_fact_by_year(run, star, calendar)
+            else:
                 run.replace("gold", g, star.table(g))
-                result.written.append(f"gold.{g}")
+            result.written.append(f"gold.{g}")
         _stage_done(run, "gold", fail_after, False, result)
         return _finish(run, result)
     except BaseException:
@@ -154,6 +161,29 @@ def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None =
         raise
 
 
+def _fact_year(col: str = "date_key"):
+    return (F.col(col) / 10000).cast("int")
+
+
+def _merge_fact_by_year(run: Run, star: StarBuild, calendar: DataFrame) -> None:
+    """Merge the run's reviews into the fact, rewriting only the years that gain facts or whose
+    facts stop being current; the fact is stored as one folder per year of the review date."""
+    target = run.read("gold", "fact_review")
+    keyed = materialize(review_lookups(star.batch("review"), star["dim_customer"], star["dim_product"], calendar))
+    hits = keyed.select("review_id").distinct()
+    superseded = target.where(F.col("is_current")).join(hits, "review_id", "left_semi")
+    years = sorted({r[0] for r in keyed.select(_fact_year().alias("y")).unionByName(
+        superseded.select(_fact_year().alias("y"))).distinct().collect()})
+    # `years` has at most one entry per calendar year.
+    if not years:
+        return
+    part = target.where(_fact_year().isin(years))
+    merged = history.fact_merge(part, keyed, "review_id", "review_key", FACT_VALUES,
+                                base_key=max_key(target, "review_key").scalar())
+    rows = schemas.conform(merged, schemas.GOLD["fact_review"]).withColumn("year", _fact_year())
+    run.replace_partitions("gold", "fact_review", rows, "year", years)
+
+
 def _stage_done(run: Run, stage: str, fail_after: str | None, publish_each: bool, result: LoadResult) -> None:
     if fail_after == stage:
         raise InjectedFailure(f"stopped after the {stage} stage")

@@ -131,6 +131,23 @@ class Run:
         self.staged[f"{layer}.{table}"] = {"paths": prev["paths"] + [path], "schema": widened.json()}
         return path
 
+    def replace_partitions(self, layer: str, table: str, df: DataFrame, column: str, values) -> None:
+        """Stage new contents for the partitions `values` of `column`; other partitions keep their
+        published folders. `df` holds exactly the rows of those partitions (and the column)."""
+        prev = self._entry(layer, table) or {}
+        parts = dict(prev.get("partitions", {}))
+        path = self._folder(layer, table)
+        self._written.append(path)
+        df.write.partitionBy(column).parquet(path)
+        for v in values:
+            parts.pop(str(v), None)
+        for name in fs.list_names(self.spark, path):
+            if name.startswith(f"{column}="):
+                parts[name.split("=", 1)[1]] = f"{path}/{name}"
+        schema = df.drop(column).schema
+        self.staged[f"{layer}.{table}"] = {"paths": [parts[k] for k in sorted(parts)], "schema": schema.json(),
+                                           "partitions": parts}
+
     def create_empty(self, layer: str, table: str, schema: T.StructType) -> None:
         """Stage an empty typed table unless one is already published."""
         if self._entry(layer, table) is None:

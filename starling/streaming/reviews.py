@@ -85,28 +85,23 @@ def weekly_change_counts(stream: DataFrame, ts: str = "updated_at", key: str = "
 
 
 def upsert_groups(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Store an updating (week, id) aggregate partitioned by week: each micro-batch rewrites only
-    the weeks it updated, replacing their changed groups."""
-    spark = stream.sparkSession
+    """Record an updating (week, id) aggregate: each micro-batch writes the groups it updated to its
+    own folder (rewritten whole if the micro-batch is replayed); the newest update of a group is
+    its value. Nothing stored is read back while the stream runs."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         start_day = F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int")
         rows = batch.select(F.date_from_unix_date(start_day).alias("week_start"), "id", "rows")
-        if fs.exists(spark, table_dir):
-            weeks = rows.select("week_start").distinct()
-            old = (spark.read.parquet(table_dir).join(weeks, "week_start", "left_semi")
-                   .join(rows.select("week_start", "id"), ["week_start", "id"], "left_anti"))
-            rows = old.unionByName(rows)
-        (rows.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("week_start").parquet(table_dir))
+        rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:012d}")
 
     # Test late rows against the watermark of the current micro-batch (the greatest event time of
     # all earlier micro-batches minus the allowance), not the one of the micro-batch before it.
+    spark = stream.sparkSession
     key = "spark.sql.streaming.statefulOperator.allowMultiple"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, "false")
     try:
-        q = (stream.writeStream.foreachBatch(merge).outputMode("update").option("checkpointLocation", checkpoint)
+        q = (stream.writeStream.foreachBatch(write).outputMode("update").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
         q.awaitTermination()
     finally:
@@ -116,6 +111,12 @@ def upsert_groups(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
             spark.conf.set(key, previous)
 
 
+def latest_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current value of every (week, id) group: its update from the newest micro-batch."""
+    updates = spark.read.parquet(table_dir)
+    return updates.groupBy("week_start", "id").agg(F.max_by("rows", "batch").alias("rows"))
+
+
 def weekly_totals(groups: DataFrame) -> DataFrame:
     return groups.groupBy("week_start").agg(F.sum("rows").cast("long").alias("review_rows"),
                                             F.count(F.lit(1)).cast("long").alias("distinct_reviews"))

@@ -65,7 +65,7 @@ def test_weekly_counts_follow_lateness_rule(spark, inbox, scratch_dir):
     table, ckpt = os.path.join(scratch_dir, "weeks"), os.path.join(scratch_dir, "weeks-ckpt")
     streams.upsert_groups(streams.weekly_change_counts(_stream(spark, inbox)), table, ckpt)
     got = {r.week_start: (r.review_rows, r.distinct_reviews)
-           for r in streams.weekly_totals(spark.read.parquet(table)).collect()}
+           for r in streams.weekly_totals(streams.latest_groups(spark, table)).collect()}
     assert got == weekly_model()
 
 

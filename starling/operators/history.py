@@ -33,7 +33,7 @@ def drop_lineage(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in LINEAGE if c in df.columns])
 
 
-def _col_or_null(df: DataFrame, name: str, like: Column | None = None, dtype: str = "timestamp") -> Column:
+def _col_or_null(df: DataFrame, name: str, dtype: str = "timestamp") -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype).alias(name)
 
 

@@ -100,7 +100,7 @@ GOLD = {
 }
 
 LAYERS = {
-    "bronze": {s: raw_schema(s) for s in SOURCE if s != "product"},
+    "bronze": {s: raw_schema(s) for s in SOURCE},
     "silver": SILVER,
     "gold": GOLD,
 }

@@ -511,9 +511,17 @@ def published_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_SQL) -> D
 
 
 def materialized_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly category summary stored partitioned by year, read back from storage."""
+    """The monthly category summary stored partitioned by year and refreshed after each load.
+
+    Loads before 2012-01-02 are published and summarised; the later loads follow in one run, after
+    which only the affected years are rewritten. The result is read back from storage.
+    """
+    wh = _warehouse(spark, "warehouse")
     path = scratch_path(spark, "monthly-category-summary")
-    reports.store_by_year(reports.monthly_category_ratings(star_from_landed(spark, folder)), path)
+    landed = loads.landed_sources(spark, folder)
+    loads.run_load(wh, run_time=RUN_TIME - _JUST_BEFORE, landed=landed)
+    loads.refresh_monthly_summary(wh, path)
+    loads.refresh_monthly_summary(wh, path, loads.run_load(wh, run_time=END_OF_HISTORY, landed=landed))
     return spark.read.parquet(path).select("year", "month", "category_name", "review_count", "avg_rating")
 
 

@@ -30,6 +30,7 @@ from starling.operators.cleanse import SPECS, cleanse
 from starling.operators import history
 from starling.operators.history import LOAD
 from starling.operators.keys import max_key
+from starling.plans import reports
 from starling.plans.star import FACT_VALUES, GOLD_ORDER, StarBuild, review_lookups
 from starling.session import materialize
 from starling.plans.warehouse import Run, Warehouse
@@ -59,6 +60,7 @@ class LoadResult:
     new_rows: dict[str, int] = field(default_factory=dict)
     version: int | None = None
     written: list[str] = field(default_factory=list)
+    fact_years: list[int] = field(default_factory=list)
 
     def skipped(self, raw_table: str) -> bool:
         return self.new_rows.get(raw_table, 0) == 0
@@ -150,7 +152,7 @@ def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None =
             if not any(c in cleaned for c in GOLD_INPUTS[g]):
                 continue
             if g == "fact_review":
-                _merge_fact_by_year(run, star, calendar)
+                result.fact_years = _merge_fact_by_year(run, star, calendar)
             else:
                 run.replace("gold", g, star.table(g))
             result.written.append(f"gold.{g}")
@@ -165,7 +167,7 @@ def _fact_year(col: str = "date_key"):
     return (F.col(col) / 10000).cast("int")
 
 
-def _merge_fact_by_year(run: Run, star: StarBuild, calendar: DataFrame) -> None:
+def _merge_fact_by_year(run: Run, star: StarBuild, calendar: DataFrame) -> list[int]:
     """Merge the run's reviews into the fact, rewriting only the years that gain facts or whose
     facts stop being current; the fact is stored as one folder per year of the review date."""
     target = run.read("gold", "fact_review")
@@ -176,12 +178,38 @@ def _merge_fact_by_year(run: Run, star: StarBuild, calendar: DataFrame) -> None:
         superseded.select(_fact_year().alias("y"))).distinct().collect()})
     # `years` has at most one entry per calendar year.
     if not years:
-        return
+        return []
     part = target.where(_fact_year().isin(years))
     merged = history.fact_merge(part, keyed, "review_id", "review_key", FACT_VALUES,
                                 base_key=max_key(target, "review_key").scalar())
     rows = schemas.conform(merged, schemas.GOLD["fact_review"]).withColumn("year", _fact_year())
     run.replace_partitions("gold", "fact_review", rows, "year", years)
+    return years
+
+
+class PublishedStar:
+    """The published star schema of a warehouse, readable by the reports."""
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+        self.calendar = wh.read("gold", "dim_date")
+
+    def table(self, name: str) -> DataFrame:
+        return self.wh.read("gold", name)
+
+
+def refresh_monthly_summary(wh: Warehouse, path: str, result: LoadResult | None = None) -> None:
+    """Store the monthly category summary by year after a load.
+
+    Only the years whose facts changed are rewritten, unless the load changed products, categories
+    or their links, which can move facts of any year between categories.
+    """
+    summary = reports.monthly_category_ratings(PublishedStar(wh))
+    if result is None or any(t in result.written for t in
+                             ("gold.dim_product", "gold.dim_category", "gold.bridge_product_category")):
+        reports.store_by_year(summary, path)
+    elif result.fact_years:
+        reports.store_by_year(summary, path, result.fact_years)
 
 
 def _stage_done(run: Run, stage: str, fail_after: str | None, publish_each: bool, result: LoadResult) -> None:

@@ -34,6 +34,20 @@ def checkpoint_ready(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/starling/checkpoints")
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet under the shared folder and return the stored table.
+
+    Later steps read only the columns they use, with filters pushed to the files, and a lost executor
+    costs a re-read instead of a recomputation. The folder goes when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared checkpoint folder and cut its lineage.
 

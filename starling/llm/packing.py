@@ -1,9 +1,10 @@
 """Best-fit packing of tokenised documents into fixed-length training sequences.
 
-Pieces are dealt to partitions of bounded size. Each is packed by best-fit decreasing and gets a
-lower bound on its number of sequences from dual feasible functions. Where the packing meets the
-bound it is proven optimal and stays. The other partitions exchange the pieces of their sequences
-that have room left, and are packed again, as long as that saves sequences.
+Pieces are dealt to partitions of bounded size and alike lengths. Each is packed by best-fit decreasing
+and gets a lower bound on its number of sequences from dual feasible functions. A packing that meets the
+bound is proven optimal and stays, but for its emptiest sequence. The other partitions exchange the
+pieces of all sequences that have room left. What is exchanged is packed again, as long as that
+saves sequences.
 """
 
 from __future__ import annotations
@@ -104,11 +105,13 @@ def _pack_partition(capacity: int, pass_number: int):
         part = part.sort_values(["doc_id", "piece", "start"], ignore_index=True)
         lengths = part["length"].to_numpy()
         sequence, offset = best_fit_decreasing(lengths, capacity)
-        full = np.bincount(sequence, weights=lengths)[sequence] == capacity
-        proven = sequence.max() + 1 == fewest_sequences(lengths, capacity)
+        filled = np.bincount(sequence, weights=lengths)
+        settled = filled == capacity
+        if len(filled) == fewest_sequences(lengths, capacity):
+            settled = np.arange(len(filled)) != filled.argmin()
         first_id = (pass_number << 56) + (int(part["_part"].iloc[0]) << 20)
         return part.drop(columns="_part").assign(
-            sequence_id=first_id + sequence, offset=offset, _settled=full | proven)
+            sequence_id=first_id + sequence, offset=offset, _settled=settled[sequence])
     return pack
 
 
@@ -116,11 +119,13 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
          rounds: int = ROUNDS) -> DataFrame:
     """Add sequence_id and offset to pieces (doc_id, piece, start, length, ...) of 1..capacity tokens.
 
-    Sequences are filled without gaps from offset 0. The same rows give the same packing, ids included.
+    Sequences are filled without gaps from offset 0.
     """
     def deal(rows: DataFrame, number: int) -> DataFrame:
         parts = -(-rows.count() // partition_pieces) or 1
-        dealt = rows.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(number)), F.lit(parts)))
+        # Neighbours in order of length go to different partitions, so all get the same mix.
+        in_order = rows.repartitionByRange("length", "doc_id", "piece").sortWithinPartitions("length", "doc_id", "piece")
+        dealt = in_order.withColumn("_part", F.monotonically_increasing_id() % parts)
         schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rows.schema)}, " \
                  "sequence_id long, offset long, _settled boolean"
         return store(dealt.groupBy("_part").applyInPandas(_pack_partition(capacity, number), schema), "packed")

@@ -26,6 +26,7 @@ CONFIDENT = 0.95
 LABELLED_ROWS = 20_000
 UNLABELLED_ROWS = 20_000
 NAMES = 16  # sources and languages are hashed into so many columns each
+WORD_COLUMNS, PAGE_COLUMNS = 7, 7 + 2 * NAMES
 _CLASSES = np.zeros((256, 4))
 _CLASSES[ord("A"):ord("Z") + 1, 0] = 1
 _CLASSES[ord("0"):ord("9") + 1, 1] = 1
@@ -106,10 +107,13 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.joint.log_odds(odds), -30, 30)))
 
 
+def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
+    return np.array(column.flatten(), np.float64).reshape(-1, width)
+
+
 def _matrices(rows: DataFrame, *more: str) -> list[np.ndarray]:
     table = rows.select("words", "page", *more).toArrow()
-    views = [np.array(table[v].combine_chunks().flatten(), np.float64).reshape(table.num_rows, -1)
-             for v in ("words", "page")]
+    views = [_matrix(table[v].combine_chunks(), width) for v, width in (("words", WORD_COLUMNS), ("page", PAGE_COLUMNS))]
     return views + [table[m].to_numpy() for m in more]
 
 
@@ -154,8 +158,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            views = tuple(np.array(part.column(k).flatten(), np.float64).reshape(part.num_rows, -1) for k in (1, 2))
-            scores = model.score(views) if model and part.num_rows else np.ones(part.num_rows)
+            views = (_matrix(part.column(1), WORD_COLUMNS), _matrix(part.column(2), PAGE_COLUMNS))
+            scores = model.score(views) if model else np.ones(part.num_rows)
             yield pa.record_batch([part.column(0), pa.array(scores)], names=["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -25,7 +25,7 @@ from starling.llm.labelled import with_labels
 
 BUCKETS = 1 << 18       # word features are hashed, so that a model has a fixed size
 PRIOR = 0.5             # Dirichlet pseudo-count of every feature in either class
-DOUBT = 3.0             # standard errors taken off a log-odds
+DOUBT = 2.0             # standard errors taken off a log-odds
 DRIFT = 0.5             # taken off every word's score
 SIGNIFICANCE = 0.01     # chance in clean text at which a document scores 0.5
 LABELLED_ROWS = 100_000

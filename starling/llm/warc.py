@@ -173,7 +173,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
         F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"), "size", "digest", "refers_to")
     spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(
         spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder))
-    written = store(marked.repartition(len(cuts) + 1, "shard").sortWithinPartitions("shard", "page_id", "url")
+    # With four partitions a shard, few tasks get more than one.
+    written = store(marked.repartition(4 * len(cuts) + 4, "shard").sortWithinPartitions("shard", "page_id", "url")
                     .mapInArrow(_write_shards(folder, file_bytes, level, date), MANIFEST), "written-archives")
     manifest = f"{folder.rstrip('/')}/manifest"
     written.repartition("file").mapInArrow(_publish(folder), MANIFEST).write.parquet(manifest)
@@ -228,7 +229,7 @@ def read_archives(manifest: DataFrame, folder: str, payloads: bool = True) -> Da
                             rows, held = [], 0
                 yield _page_batch(rows)
 
-    return manifest.select("file").repartition("file").mapInArrow(read, PAGES)
+    return manifest.select("file").repartition(4 * manifest.count() + 1, "file").mapInArrow(read, PAGES)
 
 
 def _page_batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -23,7 +23,7 @@ Q = 8
 EDIT_RATE = 0.1
 BLOCK_CHARS = 2_000_000    # benchmark text that a task holds at a time
 SEGMENT_CHARS = 1_000_000  # longer documents are scanned in overlapping segments
-FILTER_BITS = 20
+SLOT_BITS = 21
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,10 +61,13 @@ class Passages:
     q: int
     edits: np.ndarray
     least: np.ndarray   # q-grams that an occurrence shares at least
-    grams: np.ndarray
+    distinct: np.ndarray  # q-grams in order
+    first: np.ndarray   # for each, where its entries in item and place begin
     item: np.ndarray
     place: np.ndarray
-    present: np.ndarray  # by the top bits of a q-gram, whether any item may hold it
+    slots: np.ndarray   # by the top bits of a q-gram, the first in `distinct` that has them, or -1
+    run: int            # most q-grams in a slot
+    stretch: int        # characters that hold any occurrence
 
     @classmethod
     def index(cls, items: list[tuple[int, str]], q: int, edit_rate: float) -> Passages:
@@ -77,31 +80,58 @@ class Passages:
         grams = [q_grams(c, q) for _, c in known]
         joined = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(joined, kind="stable")
-        present = np.zeros(1 << FILTER_BITS, bool)
-        present[joined >> np.uint64(64 - FILTER_BITS)] = True
         counts = np.array([len(g) for g in grams], np.int64)
         item = np.repeat(np.arange(len(grams)), counts)
         place = np.arange(len(joined)) - np.repeat(np.cumsum(counts) - counts, counts)
+        distinct, first = np.unique(joined[order], return_index=True)
+        used, start, run = np.unique(distinct >> np.uint64(64 - SLOT_BITS), return_index=True, return_counts=True)
+        slots = np.full(1 << SLOT_BITS, -1, np.int32)
+        slots[used.astype(np.int64)] = start
         return cls([i for i, _ in known], [c for _, c in known], q, edits, size + 1 - q - edits * q,
-                   joined[order], item[order], place[order], present)
+                   np.r_[distinct, ~np.uint64(0)], np.r_[first, len(joined), len(joined)], item[order], place[order],
+                   slots, int(run.max(initial=1)), max(1024, int((size + edits).max(initial=0))))
+
+    def shared(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(item, place in it, place in the text) of shared q-grams, where an item may have enough of them.
+
+        An occurrence lies within two neighbouring stretches of text, so items are first counted by stretch.
+        """
+        grams = q_grams(text, self.q)
+        known = self.slots[(grams >> np.uint64(64 - SLOT_BITS)).view(np.int64)]
+        at = np.flatnonzero(known >= 0)
+        grams, known = grams[at], known[at]
+        for _ in range(self.run - 1):  # q-grams that share a slot follow each other
+            known += self.distinct[known] < grams
+        same = self.distinct[known] == grams
+        at, known = at[same], known[same]
+        first = self.first[known]
+        n = self.first[known + 1] - first
+        entry = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        at, item = np.repeat(at, n), self.item[entry]
+        stretch = at // self.stretch
+        counts = np.bincount(item * (len(text) // self.stretch + 2) + stretch,
+                             minlength=len(self.ids) * (len(text) // self.stretch + 2)).reshape(len(self.ids), -1)
+        both = counts[:, :-1] + counts[:, 1:] >= self.least[:, None]
+        enough = np.pad(both, ((0, 0), (0, 1))) | np.pad(both, ((0, 0), (1, 0)))
+        kept = enough[item, stretch]
+        return item[kept], self.place[entry[kept]], at[kept]
 
     def bands(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(item, first diagonal, diagonals) of the bands in which enough q-grams are shared."""
-        grams = q_grams(text, self.q)
-        at = np.flatnonzero(self.present[grams >> np.uint64(64 - FILTER_BITS)])
-        low = np.searchsorted(self.grams, grams[at], "left")
-        shared = np.searchsorted(self.grams, grams[at], "right") - low
-        at, low, shared = at[shared > 0], low[shared > 0], shared[shared > 0]
+        if not len(self.ids):
+            return
+        item, place, at = self.shared(text)
         if not len(at):
             return
-        entry = np.arange(shared.sum()) - np.repeat(np.cumsum(shared) - shared, shared) + np.repeat(low, shared)
-        item = self.item[entry]
         # Bands start every (edits + 1) diagonals and reach over the next band's start by as many less one.
         step = self.edits[item] + 1
-        band, within = np.divmod(np.repeat(at, shared) - self.place[entry], step)
+        band, within = np.divmod(at - place, step)
         overlapped = within < step - 1
         low_band, span = band.min() - 1, band.max() - band.min() + 2
         keys = np.r_[item * span + band - low_band, (item * span + band - low_band - 1)[overlapped]]
+        # Each place of an item counts once in a band.
+        longest = int(place.max()) + 1
+        keys = np.unique(keys * longest + np.r_[place, place[overlapped]]) // longest
         keys, counts = np.unique(keys, return_counts=True)
         for key in keys[counts >= self.least[keys // span]]:
             i = int(key // span)
@@ -127,6 +157,9 @@ def align(item: np.ndarray, text: np.ndarray, diagonal: int, width: int, edits:
     Returns (start, stop, edits), or None beyond `edits`. A cell holds the edits so far and, to break
     ties and recover the start, the diagonal on which its path began.
     """
+    for start in range(max(0, diagonal), min(diagonal + width, len(text) - len(item) + 1)):
+        if text[start] == item[0] and np.array_equal(text[start:start + len(item)], item):
+            return start, start + len(item), 0
     unit = 4 * width
     column = np.arange(width)
     outside = unit * (len(item) + width + 1)

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from starling.llm import decontaminate, packing, quality, simhash, toxicity
 from starling.llm.encoding import default_tokenizer
+from starling.llm.joins import beside_texts
 from starling.session import store
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`docs` without those whose doc_id is in `rejected`. The ids are stored first, so Spark knows their size."""
-    return docs.join(store(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    """`docs` without those whose doc_id is in `rejected`."""
+    return docs.join(beside_texts(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.encoding import load_encoder, texts_of, tokenizer_version
+from starling.llm.joins import beside_texts
 from starling.session import store
 from starling.sources.fs import exists
 
-BROADCAST_MISSES = 1_000_000  # ids, 16 bytes each
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
 
 
@@ -35,11 +35,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
         spark.createDataFrame([], CACHE_SCHEMA)
     known = cached.where(F.col("tokenizer") == version).select("digest", "n_tokens")
     # One document stands for all with its content, so copies meet only as digests.
-    misses = store(sizes.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-                   .join(known, "digest", "left_anti").select("doc_id"), "misses")
-
-    # Up to a bounded number of misses, their ids go to where the texts are read; beyond it the texts are shuffled.
-    wanted = F.broadcast(misses) if misses.count() <= BROADCAST_MISSES else misses
+    misses = beside_texts(sizes.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+                          .join(known, "digest", "left_anti").select("doc_id"), "misses")
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
@@ -48,7 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
             yield pa.record_batch([part.column(0), pa.array([version] * len(counts), pa.string()),
                                    pa.array(counts, pa.int64())], names=["digest", "tokenizer", "n_tokens"])
 
-    (marked.join(wanted, "doc_id", "left_semi").select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
+    (marked.join(misses, "doc_id", "left_semi").select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
      .write.mode("append").parquet(cache))
     counts = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
     # Two runs at the same time may both add a text; its counts are equal.

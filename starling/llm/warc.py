@@ -21,6 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starling.llm.joins import beside_texts
 from starling.llm.labelled import sample
 from starling.session import store
 
@@ -162,7 +163,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     originals = store(facts.where(F.col("size") >= least_revisit_bytes).groupBy("digest")
                       .agg(F.max("page_id").alias("original"), F.min("page_id").alias("least"))
                       .where("original > least").select("digest", "original"), "originals")
-    revisits = store(facts.join(originals, "digest").where("page_id < original")
+    revisits = beside_texts(facts.join(originals, "digest").where("page_id < original")
                      .select("page_id", F.col("original").alias("refers_to")).distinct(), "revisits")
     total, shards = facts.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0], 1
     shards = max(1, -(-total // shard_bytes))

@@ -156,17 +156,8 @@ def business_rules(spark: SparkSession, folder: str) -> DataFrame:
     checked = quality.apply_rules(silver_review(spark, folder), quality.review_rules())
     path = scratch_path(spark, "business-rules")
     checked.write.partitionBy("passed").parquet(path)
-    onward = spark.read.parquet(f"{path}/passed=true").withColumn("passed", F.lit(True))
-    quarantine = spark.read.parquet(f"{path}/passed=false").withColumn("passed", F.lit(False)) \
-        if _exists(spark, f"{path}/passed=false") else None
-    out = onward if quarantine is None else onward.unionByName(quarantine)
-    return out.select(*schemas.SILVER["review"].fieldNames(), "failed_rules", "passed")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    stored = spark.read.schema(checked.schema).parquet(path)
+    return stored.select(*schemas.SILVER["review"].fieldNames(), "failed_rules", "passed")
 
 
 def quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,7 +374,7 @@ def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def skip_unchanged(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed table, new rows of the 2012-01-02 run and whether its downstream tables were left alone."""
-    wh, landed = _bootstrap(spark, folder, RUN_TIME, layers=("bronze",))
+    wh, landed = _bootstrap(spark, folder, RUN_TIME)
     before = wh.catalog()["tables"]
     result = _scheduled(wh, landed)
     after = wh.catalog()["tables"]

@@ -97,6 +97,24 @@ def _raw_batches_replay(run: Run, landed: Mapping[str, DataFrame], upto: dt.date
     return out
 
 
+def _behind(run: Run, layer: str, raw: str) -> bool:
+    """Whether the raw table holds loads that `layer` has not taken in yet."""
+    return run.marks.get(f"landed.{raw}") != run.marks.get(f"{layer}.{raw}")
+
+
+def _pending(run: Run, layer: str, raw: str) -> DataFrame:
+    """Raw rows of the loads that `layer` has not taken in yet, also those of runs in which it failed."""
+    rows, since = run.read("bronze", raw), run.marks.get(f"{layer}.{raw}")
+    return rows if since is None else rows.where(F.col("_ingested_at") > F.lit(dt.datetime.fromisoformat(str(since))))
+
+
+def _caught_up(run: Run, layer: str) -> None:
+    """Move the layer's cursors to the newest landed loads; they are published with the layer's tables."""
+    for raw in set(CLEAN_FROM_RAW.values()):
+        if (landed := run.marks.get(f"landed.{raw}")) is not None:
+            run.mark(f"{layer}.{raw}", landed)
+
+
 def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None = None,
              sources: Mapping[str, DataFrame] | None = None, landed: Mapping[str, DataFrame] | None = None,
              batch_ids: Mapping[str, str] | None = None, layers: Sequence[str] = ("bronze", "silver", "gold"),
@@ -116,31 +134,35 @@ def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None =
             raw = _raw_batches_extract(run, sources, run_date or run_time.date(), run_time, batch_ids or {})
         else:
             raw = _raw_batches_replay(run, landed or {}, run_time)
-        new: dict[str, DataFrame] = {}
         for table, batch in raw.items():
             if batch.isEmpty():
                 result.new_rows[table] = 0
                 continue
             path = run.append("bronze", table, batch)
             result.written.append(f"bronze.{table}")
-            new[table] = wh.spark.read.schema(batch.schema).parquet(path)
-            result.new_rows[table] = int(new[table].count())
+            result.new_rows[table] = int(wh.spark.read.schema(batch.schema).parquet(path).count())
+            run.mark(f"landed.{table}", run_time.isoformat())
         _stage_done(run, "bronze", fail_after, publish_each_layer, result)
         if "silver" not in layers:
             return _finish(run, result)
 
-        cleaned: dict[str, DataFrame] = {}
         for clean, raw_name in CLEAN_FROM_RAW.items():
-            if raw_name not in new:
+            if not _behind(run, "silver", raw_name):
                 continue
-            rows = cleanse(new[raw_name].withColumn(LOAD, F.col("_ingested_at")), SPECS[clean], carry=[LOAD])
-            run.replace("silver", clean, rows)
+            rows = _pending(run, "silver", raw_name)
+            newest = rows.agg(F.max("_ingested_at").alias("_ingested_at"))
+            latest = cleanse(rows.join(F.broadcast(newest), "_ingested_at", "left_semi"), SPECS[clean])
+            run.replace("silver", clean, schemas.conform(latest, schemas.SILVER[clean]))
             result.written.append(f"silver.{clean}")
-            cleaned[clean] = run.read("silver", clean)
+        _caught_up(run, "silver")
         _stage_done(run, "silver", fail_after, publish_each_layer, result)
         if "gold" not in layers:
             return _finish(run, result)
 
+        cleaned = {
+            clean: materialize(cleanse(_pending(run, "gold", raw_name).withColumn(LOAD, F.col("_ingested_at")),
+                                       SPECS[clean], carry=[LOAD]))
+            for clean, raw_name in CLEAN_FROM_RAW.items() if _behind(run, "gold", raw_name)}
         targets = {g: run.read("gold", g) for g in GOLD_ORDER}
         calendar = run.read("gold", "dim_date")
         if calendar.isEmpty():
@@ -156,6 +178,7 @@ def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None =
             else:
                 run.replace("gold", g, star.table(g))
             result.written.append(f"gold.{g}")
+        _caught_up(run, "gold")
         _stage_done(run, "gold", fail_after, False, result)
         return _finish(run, result)
     except BaseException:

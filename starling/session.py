@@ -28,12 +28,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/starling/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint_ready(spark: SparkSession) -> None:
-    """Make `DataFrame.checkpoint()` write under the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/starling/checkpoints")
-
-
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once as Parquet under the shared folder and return the stored table.
 
@@ -49,10 +43,5 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared checkpoint folder and cut its lineage.
-
-    Used between the steps of a merge so that later plans read stored rows instead of re-planning
-    (and re-running) every earlier step; a lost executor only recomputes from the checkpoint.
-    """
-    checkpoint_ready(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute `df` once and cut its lineage, between the steps of a merge."""
+    return store(df, "step")

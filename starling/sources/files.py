@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,10 +73,13 @@ def land_formats(spark: SparkSession, folder: str, schema: T.StructType,
     """Land every file of several formats under `folder` into one table, tagging each row's format.
 
     Files are grouped by extension (.csv, .json, .parquet, .orc, .avro); each format is read with
-    the declared schema and the results are unioned. Avro is read only where its module loads.
+    the declared schema and the results are unioned. A file of any other kind, or of one that this
+    Spark cannot read (Avro needs its module), raises an error; no file is left out silently.
     """
     parts = []
-    present = fs.list_names(spark, folder)
+    present = [n for n in fs.list_names(spark, folder) if n[0] not in "._"]
+    if unknown := [n for n in present if n.rsplit(".", 1)[-1] not in formats]:
+        raise ValueError(f"files of unknown formats under {folder}: {', '.join(unknown)}")
     for fmt in formats:
         glob = f"{folder}/*.{fmt}"
         if not any(n.endswith(f".{fmt}") for n in present):
@@ -87,12 +89,7 @@ def land_formats(spark: SparkSession, folder: str, schema: T.StructType,
         elif fmt == "json":
             df = spark.read.schema(schema).json(glob)
         else:
-            try:
-                df = spark.read.schema(schema).format(fmt).load(glob)
-            except AnalysisException:
-                if fmt == "avro":
-                    continue
-                raise
+            df = spark.read.schema(schema).format(fmt).load(glob)
         parts.append(df.select(*schema.fieldNames()).withColumn("source_format", F.lit(fmt)))
     if not parts:
         raise FileNotFoundError(f"no landable files under {folder}")

@@ -7,9 +7,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from starling import jobs
+from starling import jobs, schemas
 from starling.plans import loads
 from starling.plans.warehouse import Warehouse
+from starling.sources import files
 
 LANDED = ("shoppers", "addresses", "shopper_addresses", "phones", "shopper_phones", "categories",
           "product_versions", "product_categories", "reviews")
@@ -67,3 +68,44 @@ def test_repeating_a_run_changes_nothing(spark, tiny, scratch_dir):
     fact = sorted(map(tuple, wh.read("gold", "fact_review").collect()))
     loads.run_load(wh, run_time=t, landed=landed)
     assert sorted(map(tuple, wh.read("gold", "fact_review").collect())) == fact
+
+
+@pytest.fixture(scope="module")
+def straight(spark, tiny, scratch_dir):
+    """Star tables after one catch-up run without failures."""
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh-straight"))
+    loads.run_load(wh, run_time=jobs.END_OF_HISTORY, landed=loads.landed_sources(spark, tiny))
+    return {g: sorted(map(repr, wh.read("gold", g).collect())) for g in loads.GOLD_ORDER}
+
+
+@pytest.mark.parametrize("stage", ["silver", "gold"])
+def test_no_load_is_lost_when_a_layer_fails(spark, tiny, scratch_dir, straight, stage):
+    wh = Warehouse(spark, os.path.join(scratch_dir, f"wh-layers-{stage}"))
+    landed = loads.landed_sources(spark, tiny)
+    with pytest.raises(loads.InjectedFailure):
+        loads.run_load(wh, run_time=jobs.RUN_TIME, landed=landed, publish_each_layer=True, fail_after=stage)
+    loads.run_load(wh, run_time=jobs.END_OF_HISTORY, landed=landed, publish_each_layer=True)
+    for g in loads.GOLD_ORDER:
+        assert sorted(map(repr, wh.read("gold", g).collect())) == straight[g], g
+
+
+def test_clean_tables_hold_the_latest_batch(spark, tiny, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh-clean"))
+    landed = loads.landed_sources(spark, tiny, ["customer"])
+    loads.run_load(wh, run_time=jobs.END_OF_HISTORY, landed=landed, layers=("bronze", "silver"))
+    last = landed["customer"].agg(F.max("_ingested_at")).first()[0]
+    clean = wh.read("silver", "customer")
+    assert clean.columns == schemas.SILVER["customer"].fieldNames()
+    assert 0 < clean.count() <= landed["customer"].where(F.col("_ingested_at") == last).count()
+
+
+def test_unreadable_files_are_named(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "formats")
+    os.makedirs(folder)
+    spark.range(3).toPandas().to_parquet(f"{folder}/a.parquet")
+    schema = spark.range(3).schema
+    assert files.land_formats(spark, folder, schema).count() == 3
+    with open(f"{folder}/b.tsv", "w") as f:
+        f.write("1\n")
+    with pytest.raises(ValueError, match="b.tsv"):
+        files.land_formats(spark, folder, schema)

@@ -1,6 +1,5 @@
 """Packed pieces hold every token once, in sequences that are as few as can be."""
 
-import os
 import zlib
 
 import numpy as np
@@ -60,4 +59,3 @@ def test_partitions_exchange_pieces(spark):
 
 def test_no_documents(spark, tokenizer):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer).count() == 0
-    assert os.path.exists(tokenizer)

@@ -6,8 +6,8 @@ from starling.llm import jobs
 
 
 def test_stages_over_given_tables(spark, data_dir):
-    for size in ("sf0.01", "odd"):
-        folder = f"{data_dir}/{size}" if size != "odd" else f"{data_dir}/sf0.001"
+    for size in ("sf0.001", "sf0.01"):
+        folder = f"{data_dir}/{size}"
         docs = given = spark.read.parquet(f"{folder}/documents.parquet")
         for name, stage in corpus_pipeline.STAGES[:-1]:
             kept = stage(spark, docs, folder)

@@ -24,7 +24,7 @@ from starling.operators.history import LOAD
 from starling.plans import loads, reports
 from starling.plans.warehouse import Warehouse
 from starling.sources import files, landing
-from starling.plans.star import StarBuild, read_landed, review_lookups, star_from_landed
+from starling.plans.star import GOLD_INPUT, StarBuild, dimension_history, read_landed, star_from_landed
 from starling.session import scratch_path
 
 
@@ -47,8 +47,8 @@ silver_review = _silver("review")
 
 
 def _gold(name: str):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return star_from_landed(spark, folder).table(name)
+    def job(spark: SparkSession, folder: str, star: StarBuild | None = None) -> DataFrame:
+        return (star or star_from_landed(spark, folder)).table(name)
     job.__name__ = name
     job.__doc__ = f"The {name} table after applying every landed load in load-time order."
     return job
@@ -69,8 +69,8 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report(fn):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(star_from_landed(spark, folder))
+    def job(spark: SparkSession, folder: str, star: StarBuild | None = None) -> DataFrame:
+        return fn(star or star_from_landed(spark, folder))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
@@ -91,24 +91,26 @@ top_products_per_category = _report(reports.top_products_per_category)
 customer_current_locations = _report(reports.customer_current_locations)
 review_wide = _report(reports.review_wide)
 review_product_as_of = _report(reports.review_product_as_of)
+product_category_drift = _report(reports.product_category_drift)
 
 SNAPSHOT_DAY = dt.date(2012, 6, 30)
 
 
-def product_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
+def product_snapshot_as_of(spark: SparkSession, folder: str, star: StarBuild | None = None) -> DataFrame:
     """Product versions valid on 2012-06-30, one per product."""
-    return reports.product_snapshot_as_of(star_from_landed(spark, folder).table("dim_product"),
-                                          SNAPSHOT_DAY)
+    return reports.product_snapshot_as_of(dim_product(spark, folder, star), SNAPSHOT_DAY)
 
 
-def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+def product_price_changes(spark: SparkSession, folder: str, star: StarBuild | None = None) -> DataFrame:
     """Price movement between consecutive versions of each product."""
-    return reports.product_price_changes(star_from_landed(spark, folder).table("dim_product"))
+    return reports.product_price_changes(dim_product(spark, folder, star))
 
 
-def star(spark: SparkSession, folder: str) -> StarBuild:
-    """The whole star schema over every landed load (lazy)."""
-    return star_from_landed(spark, folder)
+def dim_customer_history(spark: SparkSession, folder: str, star: StarBuild | None = None) -> DataFrame:
+    """Every customer as the customer dimension held them after each load, to audit overwritten values."""
+    loads = read_landed(spark, folder, "shoppers").select(F.col("_ingested_at").alias("ingested_at"))
+    return dimension_history(star or star_from_landed(spark, folder), "dim_customer", loads, "customer_id",
+                             "customer_key")
 
 
 # ---------------------------------------------------------------- data quality
@@ -189,21 +191,11 @@ def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, step string, row_count bigint")
 
 
-def lookup_drop_report(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_drop_report(spark: SparkSession, folder: str, star: StarBuild | None = None) -> DataFrame:
     """Per fact load, cleaned reviews dropped because a customer, product or calendar day is missing."""
-    st = star_from_landed(spark, folder)
-    keyed = review_lookups(st.batch("review"), st["dim_customer"], st["dim_product"], st.calendar, how="left")
-    per = keyed.groupBy(LOAD).agg(
-        F.count(F.lit(1)).alias("cleaned_rows"),
-        F.count_if(F.col("customer_key").isNull()).alias("missing_customer"),
-        F.count_if(F.col("product_key").isNull()).alias("missing_product"),
-        F.count_if(F.col("date_key").isNull()).alias("missing_date"),
-        F.count_if(F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()
-                   & F.col("date_key").isNotNull()).alias("kept_rows"))
+    per = (star or star_from_landed(spark, folder)).lookup_counts("fact_review")
     loads = read_landed(spark, folder, "reviews").select(F.col("_ingested_at").alias(LOAD)).distinct()
-    cols = ["cleaned_rows", "missing_customer", "missing_product", "missing_date", "kept_rows"]
-    return loads.join(per, LOAD, "left").select(
-        F.col(LOAD).alias("ingested_at"), *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+    return loads.join(per, LOAD, "left").fillna(0).withColumnRenamed(LOAD, "ingested_at")
 
 
 # ---------------------------------------------------------------- change history
@@ -281,9 +273,9 @@ def household_components(spark: SparkSession, folder: str) -> DataFrame:
     return member.join(sizes, "household_id").select("customer_id", "household_id", "household_size")
 
 
-def enrichment_join(spark: SparkSession, folder: str) -> DataFrame:
+def enrichment_join(spark: SparkSession, folder: str, star: StarBuild | None = None) -> DataFrame:
     """Cleaned reviews with their product's current title, currency and price (NULL when none)."""
-    current = (star_from_landed(spark, folder).table("dim_product").where(F.col("is_current"))
+    current = (dim_product(spark, folder, star).where(F.col("is_current"))
                .select("product_id", "product_title", "currency", "price"))
     return silver_review(spark, folder).join(current, "product_id", "left").select(
         *schemas.SILVER["review"].fieldNames(), "product_title", "currency", "price")
@@ -323,6 +315,18 @@ def batch_id(table: str, run_time: dt.datetime) -> str:
     return str(uuid.uuid5(uuid.NAMESPACE_URL, f"starling:{table}:{run_time.isoformat()}"))
 
 
+class Stopped(RuntimeError):
+    """A recovery drill stopped its load on purpose."""
+
+
+def stop_after(stage: str):
+    """A load's `after_stage` that fails once `stage` is staged, before it is published."""
+    def check(done: str) -> None:
+        if done == stage:
+            raise Stopped(f"stopped after the {stage} stage")
+    return check
+
+
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, name))
 
@@ -337,12 +341,12 @@ def _bootstrap(spark: SparkSession, folder: str, upto: dt.datetime, layers=("bro
 
 
 def _scheduled(wh: Warehouse, landed: Mapping[str, DataFrame], layers=("bronze", "silver", "gold"),
-               fail_after: str | None = None) -> loads.LoadResult:
+               after_stage=None) -> loads.LoadResult:
     """The 2012-01-02 run: extract changed rows from the sources by change-date cursor."""
     sources = {r: landing.source_rows(df) for r, df in landed.items()}
     return loads.run_load(wh, run_time=RUN_TIME, run_date=RUN_DATE, sources=sources,
                           batch_ids={r: batch_id(r, RUN_TIME) for r in sources}, layers=layers,
-                          fail_after=fail_after)
+                          after_stage=after_stage)
 
 
 def _summary(wh: Warehouse, layer_names: Sequence[str] | None = None) -> DataFrame:
@@ -383,8 +387,7 @@ def skip_unchanged(spark: SparkSession, folder: str) -> DataFrame:
         skipped = result.skipped(raw)
         if skipped:
             downstream = [f"silver.{c}" for c, r in loads.CLEAN_FROM_RAW.items() if r == raw]
-            downstream += [f"gold.{g}" for g, ins in loads.GOLD_INPUTS.items()
-                           if any(f"silver.{c}" in downstream for c in ins)]
+            downstream += [f"gold.{g}" for g, c in GOLD_INPUT.items() if f"silver.{c}" in downstream]
             changed = [t for t in downstream if before.get(t) != after.get(t)]
             if changed:
                 raise RuntimeError(f"skipped source {name} changed {changed}")
@@ -431,8 +434,8 @@ def publish_or_discard(spark: SparkSession, folder: str) -> DataFrame:
     v0, cat0 = wh.version(), wh.catalog()
     outcome = "published"
     try:
-        _scheduled(wh, landed, fail_after="gold")
-    except loads.InjectedFailure:
+        _scheduled(wh, landed, after_stage=stop_after("gold"))
+    except Stopped:
         outcome = "discarded"
     if wh.version() != v0 or wh.catalog() != cat0:
         raise RuntimeError("a failed load changed the published state")
@@ -453,8 +456,8 @@ def restart_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     loads.run_load(wh, run_time=RUN_TIME - _JUST_BEFORE, landed=landed)
     v = wh.version()
     try:
-        loads.run_load(wh, run_time=RUN_TIME, landed=landed, fail_after="silver")
-    except loads.InjectedFailure:
+        loads.run_load(wh, run_time=RUN_TIME, landed=landed, after_stage=stop_after("silver"))
+    except Stopped:
         pass
     if wh.version() != v:
         raise RuntimeError("the failed attempt published something")
@@ -470,8 +473,8 @@ def layer_staging(spark: SparkSession, folder: str) -> DataFrame:
     steps = []
     try:
         loads.run_load(wh, run_time=RUN_TIME - _JUST_BEFORE, landed=landed, publish_each_layer=True,
-                       fail_after="gold")
-    except loads.InjectedFailure:
+                       after_stage=stop_after("gold"))
+    except Stopped:
         steps.append(("first run", "raw and clean published, star discarded", wh.version()))
     result = loads.run_load(wh, run_time=END_OF_HISTORY, landed=landed, publish_each_layer=True)
     steps.append(("second run", "all layers published", result.version))
@@ -484,8 +487,11 @@ DEFAULT_SQL = """
 SELECT c.category_name, d.year, count(*) AS reviews, avg(f.star_rating) AS avg_rating
 FROM fact_review f
 JOIN dim_date d ON f.date_key = d.date_key
-JOIN bridge_product_category b ON f.product_key = b.product_key
-JOIN dim_category c ON b.category_key = c.category_key
+JOIN dim_product p ON f.product_key = p.product_key
+JOIN (SELECT DISTINCT v.product_id, k.category_name  -- a link may name another version of the product
+      FROM bridge_product_category b
+      JOIN dim_product v ON b.product_key = v.product_key
+      JOIN dim_category k ON b.category_key = k.category_key) c ON p.product_id = c.product_id
 WHERE f.is_current
 GROUP BY c.category_name, d.year
 """
@@ -502,18 +508,16 @@ def published_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_SQL) -> D
 
 
 def materialized_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly category summary stored partitioned by year and refreshed after each load.
+    """The monthly category summary, stored by year and refreshed after each load, as read back.
 
-    Loads before 2012-01-02 are published and summarised; the later loads follow in one run, after
-    which only the affected years are rewritten. The result is read back from storage.
+    The first run catches up on the loads before 2012-01-02, the second on the later ones; its
+    refresh rewrites only the years whose rows changed.
     """
     wh = _warehouse(spark, "warehouse")
-    path = scratch_path(spark, "monthly-category-summary")
     landed = loads.landed_sources(spark, folder)
-    loads.run_load(wh, run_time=RUN_TIME - _JUST_BEFORE, landed=landed)
-    loads.refresh_monthly_summary(wh, path)
-    loads.refresh_monthly_summary(wh, path, loads.run_load(wh, run_time=END_OF_HISTORY, landed=landed))
-    return spark.read.parquet(path).select("year", "month", "category_name", "review_count", "avg_rating")
+    for upto in (RUN_TIME - _JUST_BEFORE, END_OF_HISTORY):
+        loads.refresh_monthly_summary(wh, loads.run_load(wh, run_time=upto, landed=landed))
+    return wh.read(*loads.MONTHLY_SUMMARY)
 
 
 def full_load(spark: SparkSession, folder: str) -> DataFrame:

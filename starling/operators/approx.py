@@ -11,14 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketch for distinct counts.
-DISTINCT_RSD = 0.01
+# Log2 of a full distinct-count sketch's registers: a standard error of about 0.8%.
+DISTINCT_LOG2_REGISTERS = 14
 # Accuracy of the percentile sketch (1 / accuracy is the relative rank error).
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct(df: DataFrame, groups: Sequence, col: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return df.groupBy(*groups).agg(F.approx_count_distinct(col, rsd).cast("long").alias(out))
+def approx_distinct(df: DataFrame, groups: Sequence, col: str, out: str,
+                    log2_registers: int = DISTINCT_LOG2_REGISTERS) -> DataFrame:
+    """Distinct values per group by sketches that start small and grow with the group."""
+    sketch = F.hll_sketch_agg(col, log2_registers)
+    return df.groupBy(*groups).agg(F.hll_sketch_estimate(sketch).cast("long").alias(out))
 
 
 def approx_quantiles(df: DataFrame, group: str, col: str, probs: Sequence[float], names: Sequence[str],

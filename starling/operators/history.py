@@ -19,20 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.operators.keys import max_key, number_rows, raise_on_duplicates, running_offsets
-from starling.session import materialize
 
 LOAD = "_load"
 SINCE = "_since"
 CUR_FROM, CUR_TO = "_cur_from", "_cur_to"
-LINEAGE = (SINCE, CUR_FROM, CUR_TO)
 # Lower bound used as "current since before any load" for rows of an existing target.
 EARLIEST = "1900-01-01 00:00:00"
 
 
-def drop_lineage(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in LINEAGE if c in df.columns])
-
-
 def _col_or_null(df: DataFrame, name: str, dtype: str = "timestamp") -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype).alias(name)
 
@@ -41,17 +35,16 @@ def scd1_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, values: Se
                load: str = LOAD) -> DataFrame:
     """Type 1 upsert of one or more loads.
 
-    Per load, rows are numbered in (bk, values) order from one more than the largest key so far.
+    Per load, rows are numbered in bk order from one more than the largest key so far.
     A bk already present keeps its key and takes every batch value, NULLs included; its number is
     spent. New bks are inserted with their numbers. Nothing is deleted. Two rows for one bk in one
     load fail the job. Output: sk, bk, *values, _since.
     """
     values = list(values)
-    b = raise_on_duplicates(batch.select(load, bk, *values), [load, bk],
-                            f"scd1_merge: two rows for one {bk} in one load")
-    nb = number_rows(b, [bk, *values], "_r", group=load)
     w = Window.partitionBy(bk)
-    nb = materialize(nb.select("*", F.min(load).over(w).alias("_first"), F.max(load).over(w).alias("_last")))
+    b = batch.select(load, bk, *values, F.min(load).over(w).alias("_first"), F.max(load).over(w).alias("_last"))
+    b = raise_on_duplicates(b, [bk, load], f"scd1_merge: two rows for one {bk} in one load")
+    nb = number_rows(b, [bk], "_r", group=load)
 
     tkeys = target.select(bk, F.col(sk).alias("_tsk"), _col_or_null(target, SINCE).alias("_tsince"))
     inserts = nb.where(F.col(load) == F.col("_first")).join(tkeys.select(bk), bk, "left_anti")
@@ -84,28 +77,26 @@ def scd2_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, ts: str, v
     is_current, _cur_from, _cur_to.
     """
     values, order_extra = list(values), list(order_extra)
-    nb = materialize(number_rows(batch.select(load, bk, ts, *values, *order_extra),
-                                 [bk, ts, *values, *order_extra], "_r", group=load))
+    nb = number_rows(batch.select(load, bk, ts, *values, *order_extra), [bk, ts, *values, *order_extra], "_r",
+                     group=load)
     per_load = nb.groupBy(load).agg(F.count(F.lit(1)).alias("_n"))
     offsets = running_offsets(per_load, load, "_n", base=max_key(target, sk).scalar())
     new = nb.join(F.broadcast(offsets), load).select(
         (F.col("_offset") + F.col("_r")).cast("long").alias(sk), bk, *values,
-        F.col(ts).alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
-        F.col(load).alias("_ord_load"), F.col(ts).alias("_ord_ts"), *order_extra)
+        F.col(ts).alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.col(load).alias("_ord_load"))
 
     current = target.where(F.col("is_current")).select(
         F.col(sk).cast("long"), bk, *values, "valid_from", "valid_to",
-        F.lit(None).cast(batch.schema[load].dataType).alias("_ord_load"), F.col("valid_from").alias("_ord_ts"),
-        *[F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in order_extra])
+        F.lit(None).cast(batch.schema[load].dataType).alias("_ord_load"))
     closed = target.where(~F.col("is_current")).select(
         F.col(sk).cast("long"), bk, *values, "valid_from", "valid_to", F.lit(False).alias("is_current"),
         F.lit(None).cast("timestamp").alias(CUR_FROM), F.lit(None).cast("timestamp").alias(CUR_TO))
 
-    w = Window.partitionBy(bk).orderBy(F.col("_ord_load").asc_nulls_first(), "_ord_ts", *values, *order_extra)
+    w = Window.partitionBy(bk).orderBy(F.col("_ord_load").asc_nulls_first(), sk)
     has_next = F.lead(F.lit(1)).over(w).isNotNull()
     next_load = F.lead("_ord_load").over(w)
     moving = current.unionByName(new).select(
-        "*", has_next.alias("_has_next"), F.lead("_ord_ts").over(w).alias("_next_ts"), next_load.alias("_next_load"))
+        "*", has_next.alias("_has_next"), F.lead("valid_from").over(w).alias("_next_ts"), next_load.alias("_next_load"))
     current_after_load = ~F.col("_has_next") | ~F.col("_next_load").eqNullSafe(F.col("_ord_load"))
     merged = moving.select(
         sk, bk, *values, "valid_from",
@@ -120,7 +111,7 @@ def fact_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, values: Se
                load: str = LOAD, base_key: Column | None = None) -> DataFrame:
     """Versioned append of one or more loads.
 
-    Per load, rows are numbered in (bk, values) order from one more than the largest key so far
+    Per load, rows are numbered in bk order from one more than the largest key so far
     and appended; a row is current only if no later load holds its bk, and target rows whose bk is
     in the batch stop being current. Two rows for one bk in one load fail the job. `base_key`
     (default: the target's largest key) lets a caller merge into part of a larger table.
@@ -129,7 +120,7 @@ def fact_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, values: Se
     values = list(values)
     b = batch.select(load, bk, *values).withColumn("_last", F.max(load).over(Window.partitionBy(bk)))
     b = raise_on_duplicates(b, [bk, load], f"fact_merge: two rows for one {bk} in one load")
-    nb = materialize(number_rows(b, [bk, *values], "_r", group=load))
+    nb = number_rows(b, [bk], "_r", group=load)
     per_load = nb.groupBy(load).agg(F.count(F.lit(1)).alias("_n"))
     base = base_key if base_key is not None else max_key(target, sk).scalar()
     offsets = running_offsets(per_load, load, "_n", base=base)

@@ -1,10 +1,8 @@
-"""Surrogate keys and key lookups.
+"""Surrogate keys and running totals without a global window.
 
-`number_rows` gives rows consecutive numbers 1..n in a sort order, per group (e.g. per load),
-without a global window. A global `row_number()` moves every row to one task; here rows are cut
-into order-preserving range buckets, numbered inside each bucket in parallel, and shifted by the
-row counts of earlier buckets. Only the bucket counts (#groups x #buckets rows) and a bounded list
-of cut points ever reach the driver.
+A global `row_number()` moves every row to one task. Here rows are range-partitioned over the whole
+sort order, sorted inside each range and stored once; a row's number is its place in its range plus
+the row counts of earlier ranges. Rows that share leading values still spread over ranges.
 """
 
 from __future__ import annotations
@@ -13,86 +11,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Accuracy of the percentile sketch used for bucket cut points.
-_CUT_ACCURACY = 10000
+from starling.session import store
 
+# monotonically_increasing_id() holds the partition above this bit and the row's place below it.
+_PLACE_BITS = 33
 
-def order_value(df: DataFrame, name: str) -> Column:
-    """A DOUBLE that never decreases as `name` increases in Spark's sort order.
 
-    Strings use their first seven UTF-8 bytes read as a big-endian number, which respects Spark's
-    binary string order; numbers, dates and timestamps are cast. NULL stays NULL (sorted first).
-    """
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, T.StringType):
-        hex7 = F.rpad(F.substring(F.hex(c), 1, 14), 14, "0")
-        return F.conv(hex7, 16, 10).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dtype, T.BooleanType):
-        return c.cast("int").cast("double")
-    return c.cast("double")
-
-
-def _bucket_count(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+def _in_order(df: DataFrame, by: Sequence[str | Column], ranges: int | None) -> DataFrame:
+    """`df` stored once, with `_place` increasing in the order `by` and `_range` naming its range."""
+    ranged = df.repartitionByRange(ranges, *by) if ranges else df.repartitionByRange(*by)
+    placed = ranged.sortWithinPartitions(*by).withColumn("_place", F.monotonically_increasing_id())
+    return store(placed, "ordered").withColumn("_range", F.shiftright("_place", _PLACE_BITS))
 
 
-def with_range_bucket(df: DataFrame, first: str, k: int, out: str = "_bucket") -> DataFrame:
-    """Add an INT bucket that never decreases as `first` increases, cutting rows into about k ranges.
+def _with_earlier(placed: DataFrame, keys: Sequence[str], amount: Column) -> DataFrame:
+    """Add `_earlier`, the `amount` of the group's earlier ranges, and `_start`, its first place in this range.
 
-    The k - 1 cut points come from one percentile sketch over the column, evaluated as a scalar
-    subquery inside the same query, so no rows and no extra job round trip reach the driver.
+    A range holds neighbouring groups, so there are at most (groups + ranges) totals to broadcast.
     """
-    if k <= 1:
-        return df.withColumn(out, F.lit(0))
-    probs = [i / k for i in range(1, k)]
-    cuts = df.select(F.percentile_approx(order_value(df, first), probs, _CUT_ACCURACY)).scalar()
-    x = df.withColumn("_nk", order_value(df, first)).withColumn("_cuts", cuts)
-    bucket = F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_nk"))), F.lit(0))
-    return x.withColumn(out, bucket.cast("int")).drop("_nk", "_cuts")
-
-
-def prefix_sum(df: DataFrame, order: Sequence[str | Column], value: str | Column | None, out: str,
-               group: str | None = None, buckets: int | None = None) -> DataFrame:
-    """Add `out` = running total of `value` (inclusive) in `order`, within each `group`.
-
-    With value None the running total counts rows, i.e. numbers them 1..n. Rows are cut into
-    order-preserving range buckets, summed inside each bucket in parallel and shifted by the totals
-    of earlier buckets; the bucket totals (#groups x #buckets rows) are broadcast. The first order
-    column must be a column name. Ties in `order` are broken arbitrarily.
-    """
-    first = order[0] if isinstance(order[0], str) else None
-    if first is None:
-        raise ValueError("the first order column must be a column name")
-    amount = F.lit(1) if value is None else (F.col(value) if isinstance(value, str) else value)
-    keys = ([group] if group else []) + ["_bucket"]
-    with_b = with_range_bucket(df, first, buckets or _bucket_count(df)).withColumn("_amt", amount.cast("long"))
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) if value is None else F.sum("_amt").over(w)
-    summed = with_b.withColumn("_in", inner)
-    totals = with_b.groupBy(*keys).agg(F.sum("_amt").alias("_n"))
-    before = Window.partitionBy(*([group] if group else [])).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # offsets has one row per (group, bucket): bounded by #groups x #buckets, safe to broadcast.
-    return (summed.join(F.broadcast(offsets), keys)
-            .withColumn(out, (F.col("_off") + F.col("_in")).cast("long"))
-            .drop("_bucket", "_amt", "_in", "_off"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(*keys, "_range").agg(amount.alias("_total"), F.min("_place").alias("_start"))
+    earlier = totals.select(*keys, "_range", "_start", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_earlier"))
+    return placed.join(F.broadcast(earlier), [*keys, "_range"])
 
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], out: str, group: str | None = None,
-                buckets: int | None = None) -> DataFrame:
-    """Add `out` = 1..n in `order` within each `group` (or over all rows), without a global window.
+                ranges: int | None = None) -> DataFrame:
+    """Add `out` = 1..n in `order` within each `group` (or over all rows).
 
-    Pass an order that is total when the numbers must be repeatable.
+    Ties in `order` are numbered arbitrarily, once: the numbered rows are stored.
     """
-    return prefix_sum(df, order, None, out, group, buckets)
+    keys = [group] if group else []
+    placed = _with_earlier(_in_order(df, [*keys, *order], ranges), keys, F.count(F.lit(1)))
+    number = F.col("_earlier") + F.col("_place") - F.col("_start") + 1
+    return placed.select(*df.columns, number.cast("long").alias(out))
+
+
+def prefix_sum(df: DataFrame, order: Sequence[str | Column], value: str, out: str, group: str | None = None,
+               ranges: int | None = None) -> DataFrame:
+    """Add `out` = running total of the whole-number column `value` (inclusive) in `order`, within each `group`."""
+    keys = [group] if group else []
+    placed = _with_earlier(_in_order(df, [*keys, *order], ranges), keys, F.sum(value))
+    inside = F.sum(value).over(Window.partitionBy(*keys, "_range").orderBy("_place"))
+    return placed.select(*df.columns, (F.col("_earlier") + inside).cast("long").alias(out))
 
 
 def running_offsets(per_group: DataFrame, group: str, amount: str, base: Column | int = 0,
@@ -111,15 +73,6 @@ def max_key(target: DataFrame, sk: str) -> DataFrame:
     return target.agg(F.coalesce(F.max(sk), F.lit(0)).cast("long").alias("_max_sk"))
 
 
-def key_lookup(rows: DataFrame, dim: DataFrame, bk: str, sk: str, how: str = "inner") -> DataFrame:
-    """Replace business key `bk` by the dimension's surrogate key `sk` (inner join drops misses).
-
-    Spark chooses broadcast or sort-merge by the dimension's measured size; adaptive execution
-    splits skewed keys of the larger side.
-    """
-    return rows.join(dim.select(bk, sk), bk, how).drop(bk)
-
-
 def raise_on_duplicates(df: DataFrame, keys: Sequence[str], message: str) -> DataFrame:
     """Fail the job (lazily, inside the plan) when two rows share `keys`."""
     w = Window.partitionBy(*keys)

@@ -18,7 +18,7 @@ in load-time order, so the result equals running the loads one by one.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ from starling.operators import history
 from starling.operators.history import LOAD
 from starling.operators.keys import max_key
 from starling.plans import reports
-from starling.plans.star import FACT_VALUES, GOLD_ORDER, StarBuild, review_lookups
+from starling.plans.star import FACT_VALUES, GOLD_INPUT, GOLD_ORDER, LOOKUPS, StarBuild
 from starling.session import materialize
 from starling.plans.warehouse import Run, Warehouse
 from starling.sources.landing import incremental_extract
@@ -42,16 +42,8 @@ CLEAN_FROM_RAW = {
     "product": "shadow_product", "category": "category", "product_category": "product_category",
     "review": "review",
 }
-# Gold table -> clean tables whose new rows change it.
-GOLD_INPUTS = {
-    "dim_customer": ("customer",), "dim_location": ("location",), "dim_category": ("category",),
-    "dim_product": ("product",), "bridge_customer_location": ("customer_location",),
-    "bridge_product_category": ("product_category",), "fact_review": ("review",),
-}
-
-
-class InjectedFailure(RuntimeError):
-    """Raised by a load asked to stop after a stage (for recovery drills)."""
+# Layer and name of the stored monthly category summary.
+MONTHLY_SUMMARY = ("marts", "monthly_category_ratings")
 
 
 @dataclass
@@ -61,6 +53,8 @@ class LoadResult:
     version: int | None = None
     written: list[str] = field(default_factory=list)
     fact_years: list[int] = field(default_factory=list)
+    # Star table -> cleaned rows left out because a dimension key was missing.
+    dropped: dict[str, int] = field(default_factory=dict)
 
     def skipped(self, raw_table: str) -> bool:
         return self.new_rows.get(raw_table, 0) == 0
@@ -118,13 +112,14 @@ def _caught_up(run: Run, layer: str) -> None:
 def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None = None,
              sources: Mapping[str, DataFrame] | None = None, landed: Mapping[str, DataFrame] | None = None,
              batch_ids: Mapping[str, str] | None = None, layers: Sequence[str] = ("bronze", "silver", "gold"),
-             fail_after: str | None = None, publish_each_layer: bool = False,
+             after_stage: Callable[[str], None] | None = None, publish_each_layer: bool = False,
              run_id: str | None = None) -> LoadResult:
     """Run one load and publish it, or discard everything it staged if any step fails.
 
     sources: raw table -> source rows (extract mode, needs run_date and batch_ids).
     landed:  raw table -> already-landed rows with audit columns (replay mode).
-    fail_after: stop with InjectedFailure after this stage, before publishing.
+    after_stage: called with the layer's name once its tables are staged, before they are published;
+             raise to discard them.
     publish_each_layer: publish after every stage, so each layer becomes visible as a unit.
     """
     run = wh.begin(run_id)
@@ -142,7 +137,7 @@ def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None =
             result.written.append(f"bronze.{table}")
             result.new_rows[table] = int(wh.spark.read.schema(batch.schema).parquet(path).count())
             run.mark(f"landed.{table}", run_time.isoformat())
-        _stage_done(run, "bronze", fail_after, publish_each_layer, result)
+        _stage_done(run, "bronze", after_stage, publish_each_layer, result)
         if "silver" not in layers:
             return _finish(run, result)
 
@@ -155,7 +150,7 @@ def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None =
             run.replace("silver", clean, schemas.conform(latest, schemas.SILVER[clean]))
             result.written.append(f"silver.{clean}")
         _caught_up(run, "silver")
-        _stage_done(run, "silver", fail_after, publish_each_layer, result)
+        _stage_done(run, "silver", after_stage, publish_each_layer, result)
         if "gold" not in layers:
             return _finish(run, result)
 
@@ -171,15 +166,18 @@ def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None =
             calendar = run.read("gold", "dim_date")
         star = StarBuild(wh.spark, cleaned, targets, calendar)
         for g in GOLD_ORDER:
-            if not any(c in cleaned for c in GOLD_INPUTS[g]):
+            if GOLD_INPUT[g] not in cleaned:
                 continue
             if g == "fact_review":
-                result.fact_years = _merge_fact_by_year(run, star, calendar)
+                result.fact_years = _merge_fact_by_year(run, star)
             else:
                 run.replace("gold", g, star.table(g))
+            if g in LOOKUPS:
+                lost = star.lookup_counts(g).agg(F.coalesce(F.sum(F.col("cleaned_rows") - F.col("kept_rows")), F.lit(0)))
+                result.dropped[g] = lost.first()[0]
             result.written.append(f"gold.{g}")
         _caught_up(run, "gold")
-        _stage_done(run, "gold", fail_after, False, result)
+        _stage_done(run, "gold", after_stage, False, result)
         return _finish(run, result)
     except BaseException:
         run.discard()
@@ -190,11 +188,11 @@ def _fact_year(col: str = "date_key"):
     return (F.col(col) / 10000).cast("int")
 
 
-def _merge_fact_by_year(run: Run, star: StarBuild, calendar: DataFrame) -> list[int]:
+def _merge_fact_by_year(run: Run, star: StarBuild) -> list[int]:
     """Merge the run's reviews into the fact, rewriting only the years that gain facts or whose
     facts stop being current; the fact is stored as one folder per year of the review date."""
     target = run.read("gold", "fact_review")
-    keyed = materialize(review_lookups(star.batch("review"), star["dim_customer"], star["dim_product"], calendar))
+    keyed = star.matched("fact_review")
     hits = keyed.select("review_id").distinct()
     superseded = target.where(F.col("is_current")).join(hits, "review_id", "left_semi")
     years = sorted({r[0] for r in keyed.select(_fact_year().alias("y")).unionByName(
@@ -202,8 +200,7 @@ def _merge_fact_by_year(run: Run, star: StarBuild, calendar: DataFrame) -> list[
     # `years` has at most one entry per calendar year.
     if not years:
         return []
-    part = target.where(_fact_year().isin(years))
-    merged = history.fact_merge(part, keyed, "review_id", "review_key", FACT_VALUES,
+    merged = history.fact_merge(run.read("gold", "fact_review", years), keyed, "review_id", "review_key", FACT_VALUES,
                                 base_key=max_key(target, "review_key").scalar())
     rows = schemas.conform(merged, schemas.GOLD["fact_review"]).withColumn("year", _fact_year())
     run.replace_partitions("gold", "fact_review", rows, "year", years)
@@ -221,23 +218,34 @@ class PublishedStar:
         return self.wh.read("gold", name)
 
 
-def refresh_monthly_summary(wh: Warehouse, path: str, result: LoadResult | None = None) -> None:
-    """Store the monthly category summary by year after a load.
+def refresh_monthly_summary(wh: Warehouse, result: LoadResult) -> list[int]:
+    """Bring the stored monthly category summary up to date after a load; returns the years rewritten.
 
-    Only the years whose facts changed are rewritten, unless the load changed products, categories
-    or their links, which can move facts of any year between categories.
+    Facts of other years change category only if the load changed products, categories or their
+    links; without that, only the load's own fact years are computed. Years whose rows are the same
+    keep their files, and years without facts are removed.
     """
-    summary = reports.monthly_category_ratings(PublishedStar(wh))
-    if result is None or any(t in result.written for t in
-                             ("gold.dim_product", "gold.dim_category", "gold.bridge_product_category")):
-        reports.store_by_year(summary, path)
-    elif result.fact_years:
-        reports.store_by_year(summary, path, result.fact_years)
+    run = wh.begin()
+    fresh = reports.monthly_category_ratings(PublishedStar(wh))
+    run.create_empty(*MONTHLY_SUMMARY, fresh.schema)
+    stored = run.read(*MONTHLY_SUMMARY)
+    if not {"gold.dim_product", "gold.dim_category", "gold.bridge_product_category"} & set(result.written):
+        fresh, stored = (t.where(F.col("year").isin(result.fact_years)) for t in (fresh, stored))
+    fresh = materialize(fresh)
+    changed = fresh.exceptAll(stored).unionByName(stored.exceptAll(fresh)).select("year").distinct()
+    years = sorted(r.year for r in changed.collect())  # at most one per calendar year
+    if years:
+        rows = fresh.where(F.col("year").isin(years)).withColumn("_year", F.col("year"))
+        run.replace_partitions(*MONTHLY_SUMMARY, rows, "_year", years)
+    if run.staged:
+        run.publish()
+    return years
 
 
-def _stage_done(run: Run, stage: str, fail_after: str | None, publish_each: bool, result: LoadResult) -> None:
-    if fail_after == stage:
-        raise InjectedFailure(f"stopped after the {stage} stage")
+def _stage_done(run: Run, stage: str, after_stage: Callable[[str], None] | None, publish_each: bool,
+                result: LoadResult) -> None:
+    if after_stage is not None:
+        after_stage(stage)
     if publish_each:
         result.version = run.publish(AUDITS)
         run.base = run.wh.catalog()
@@ -278,11 +286,6 @@ def landed_sources(spark: SparkSession, folder: str, raw_tables: Sequence[str] |
     return {r: spark.read.parquet(f"{folder}/{schemas.LANDED_NAMES[r]}.parquet") for r in names}
 
 
-def replay_history(wh: Warehouse, landed: Mapping[str, DataFrame], upto: dt.datetime, **kw) -> LoadResult:
-    """Catch up on every landed load up to `upto` in one run."""
-    return run_load(wh, run_time=upto, landed=landed, **kw)
-
-
 def add_calendar_days(wh: Warehouse, start: dt.date, end: dt.date) -> int:
     """Append calendar days not yet present (a repeated range never duplicates a day)."""
     run = wh.begin()

@@ -166,7 +166,6 @@ def customer_current_locations(star: StarBuild) -> DataFrame:
 def review_wide(star: StarBuild) -> DataFrame:
     """One row per current review; categories and cities are pre-collected per product / customer
     (distinct and sorted) so many-to-many links never repeat a fact."""
-    facts = current_facts(star)
     cust = star.table("dim_customer").select("customer_key", "customer_id", F.col("name").alias("customer_name"), "sex")
     prod = star.table("dim_product").select("product_key", "product_id", "product_title", "price")
     cats = product_categories(star).groupBy("product_id").agg(
@@ -175,8 +174,8 @@ def review_wide(star: StarBuild) -> DataFrame:
     cities = (bridge.join(star.table("dim_location").select("location_key", "city"), "location_key")
               .groupBy("customer_key").agg(F.sort_array(F.collect_set("city")).alias("cities")))
     empty = F.array().cast("array<string>")
-    return (facts.join(cust, "customer_key", "left").join(prod, "product_key", "left")
-            .join(cats, "product_id", "left").join(cities, "customer_key", "left")
+    return (current_facts(star).join(cust.join(cities, "customer_key", "left"), "customer_key", "left")
+            .join(prod.join(cats, "product_id", "left"), "product_key", "left")
             .select("review_key", "review_id", "full_date", "star_rating", "helpful_votes", "verified_purchase",
                     "customer_id", "customer_name", "sex", "product_id", "product_title", "price",
                     F.coalesce("categories", empty).alias("categories"), F.coalesce("cities", empty).alias("cities")))
@@ -217,12 +216,14 @@ def review_product_as_of(star: StarBuild) -> DataFrame:
             .select("review_key", "review_id", "full_date", "product_id", "product_key_at_review", "price_at_review"))
 
 
-def store_by_year(summary: DataFrame, path: str, years=None) -> None:
-    """Store a summary partitioned by year; with `years`, rewrite only those partitions.
-
-    Dynamic partition overwrite replaces exactly the year folders present in the written rows,
-    so a refresh after a load touches only the years that gained or lost current facts.
-    """
-    rows = summary if years is None else summary.where(F.col("year").isin(list(years)))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(path))
+def product_category_drift(star: StarBuild) -> DataFrame:
+    """Category links that point at a superseded product version, with how far behind they are."""
+    newest_first = Window.partitionBy("product_id").orderBy(F.col("product_key").desc())
+    versions = star.table("dim_product").select(
+        "product_id", "product_key", "is_current", F.col("valid_to").alias("superseded_on"),
+        F.max(F.when(F.col("is_current"), F.col("product_key"))).over(Window.partitionBy("product_id"))
+        .alias("current_product_key"),
+        (F.row_number().over(newest_first) - 1).cast("long").alias("versions_behind"))
+    return (star.table("bridge_product_category").join(versions.where(~F.col("is_current")), "product_key")
+            .select("product_category_id", "product_id", "category_key", "product_key", "current_product_key",
+                    "superseded_on", "versions_behind"))

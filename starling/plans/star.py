@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling import schemas
@@ -77,46 +77,48 @@ def dim_product(batch: DataFrame, target: DataFrame) -> DataFrame:
                               ["product_title", "currency", "price"], order_extra=["source_created_at"])
 
 
-def bridge_customer_location(batch: DataFrame, customers: DataFrame, locations: DataFrame,
-                             target: DataFrame) -> DataFrame:
+def bridge_customer_location(keyed: DataFrame, target: DataFrame) -> DataFrame:
     """Links keyed to customers and locations, versioned per link id (type 2)."""
-    keyed = asof_lookup(asof_lookup(batch, customers, "customer_id", "customer_key"),
-                        locations, "location_id", "location_key")
     return history.scd2_merge(target, keyed, "customer_location_id", "customer_location_key",
                               "source_updated_at", ["location_key", "customer_key"],
                               order_extra=["source_created_at"])
 
 
-def bridge_product_category(batch: DataFrame, products: DataFrame, categories: DataFrame,
-                            target: DataFrame) -> DataFrame:
+def bridge_product_category(keyed: DataFrame, target: DataFrame) -> DataFrame:
     """Links from the current product version to categories, upserted as type 1."""
-    keyed = asof_lookup(asof_lookup(batch, categories, "category_id", "category_key"),
-                        products, "product_id", "product_key")
     return history.scd1_merge(target, keyed, "product_category_id", "product_category_key",
                               ["product_key", "category_key"])
 
 
-def review_lookups(batch: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame,
-                   how: str = "inner") -> DataFrame:
-    """Key cleaned reviews to customer, current product version and calendar day.
-
-    The calendar is generated from a fixed date range (a few thousand rows), so it is broadcast.
-    With how="left" the keys are NULL where a lookup fails, for reporting dropped rows.
-    """
-    cal = F.broadcast(calendar.select(F.col("full_date").alias("modified_date"), "date_key"))
-    x = asof_lookup(batch, customers, "customer_id", "customer_key", how)
-    x = asof_lookup(x, products, "product_id", "product_key", how)
-    return x.join(cal, "modified_date", how)
-
-
-def fact_review(batch: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame,
-                target: DataFrame) -> DataFrame:
-    keyed = review_lookups(batch, customers, products, calendar)
+def fact_review(keyed: DataFrame, target: DataFrame) -> DataFrame:
     return history.fact_merge(target, keyed, "review_id", "review_key", FACT_VALUES)
 
 
 GOLD_ORDER = ("dim_customer", "dim_location", "dim_category", "dim_product",
               "bridge_customer_location", "bridge_product_category", "fact_review")
+# Star table -> clean table whose new rows change it.
+GOLD_INPUT = {
+    "dim_customer": "customer", "dim_location": "location", "dim_category": "category", "dim_product": "product",
+    "bridge_customer_location": "customer_location", "bridge_product_category": "product_category",
+    "fact_review": "review",
+}
+# Linking table -> (dimension, its business key, its surrogate key) looked up for every row.
+LOOKUPS = {
+    "bridge_customer_location": (("dim_customer", "customer_id", "customer_key"),
+                                 ("dim_location", "location_id", "location_key")),
+    "bridge_product_category": (("dim_category", "category_id", "category_key"),
+                                ("dim_product", "product_id", "product_key")),
+    "fact_review": (("dim_customer", "customer_id", "customer_key"), ("dim_product", "product_id", "product_key"),
+                    ("dim_date", "modified_date", "date_key")),
+}
+
+
+def _unchanged(target: DataFrame) -> DataFrame:
+    """A published dimension as lookups see it when no load of the batch changes it."""
+    if "is_current" not in target.columns:
+        return target
+    return (target.withColumn(CUR_FROM, F.when(F.col("is_current"), F.lit(history.EARLIEST).cast("timestamp")))
+            .withColumn(CUR_TO, F.lit(None).cast("timestamp")))
 
 
 class StarBuild:
@@ -133,6 +135,7 @@ class StarBuild:
         self.targets = dict(targets or {})
         self.calendar = calendar if calendar is not None else build_calendar(spark)
         self._done: dict[str, DataFrame] = {}
+        self._keyed: dict[str, DataFrame] = {}
 
     def target(self, name: str) -> DataFrame:
         return self.targets.get(name) if name in self.targets else empty(self.spark, name)
@@ -144,61 +147,78 @@ class StarBuild:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._done:
-            self._done[name] = materialize(self._build(name))
+            if name in self.targets and GOLD_INPUT[name] not in self.batches:
+                self._done[name] = _unchanged(self.targets[name])
+            else:
+                self._done[name] = materialize(self._build(name))
         return self._done[name]
 
+    def keyed(self, name: str) -> DataFrame:
+        """The batch rows of a linking table with their dimension keys, NULL where a lookup fails; stored once."""
+        if name not in self._keyed:
+            rows = self.batch(GOLD_INPUT[name])
+            for dim, bk, sk in LOOKUPS[name]:
+                if dim == "dim_date":
+                    # The calendar has one row per day of a fixed range: a few thousand rows.
+                    days = F.broadcast(self.calendar.select(F.col("full_date").alias(bk), sk))
+                    rows = rows.join(days, bk, "left")
+                else:
+                    rows = asof_lookup(rows, self[dim], bk, sk, "left")
+            self._keyed[name] = materialize(rows)
+        return self._keyed[name]
+
+    def matched(self, name: str) -> DataFrame:
+        """The keyed rows of a linking table whose lookups all succeeded: those that are merged."""
+        return self.keyed(name).dropna(subset=[sk for _, _, sk in LOOKUPS[name]])
+
+    def lookup_counts(self, name: str) -> DataFrame:
+        """Per load: rows looked up, rows missing each key, and rows kept."""
+        found = [F.col(sk).isNotNull() for _, _, sk in LOOKUPS[name]]
+        kept = found[0]
+        for f in found[1:]:
+            kept = kept & f
+        missing = [F.count_if(~f).alias(f"missing_{sk.removesuffix('_key')}")
+                   for f, (_, _, sk) in zip(found, LOOKUPS[name])]
+        return self.keyed(name).groupBy(LOAD).agg(F.count(F.lit(1)).alias("cleaned_rows"), *missing,
+                                                  F.count_if(kept).alias("kept_rows"))
+
     def _build(self, name: str) -> DataFrame:
         t = self.target(name)
-        if name == "dim_customer":
-            return dim_customer(self.batch("customer"), t)
-        if name == "dim_location":
-            return dim_location(self.batch("location"), t)
-        if name == "dim_category":
-            return dim_category(self.batch("category"), t)
-        if name == "dim_product":
-            return dim_product(self.batch("product"), t)
-        if name == "bridge_customer_location":
-            return bridge_customer_location(self.batch("customer_location"), self["dim_customer"],
-                                            self["dim_location"], t)
-        if name == "bridge_product_category":
-            return bridge_product_category(self.batch("product_category"), self["dim_product"],
-                                           self["dim_category"], t)
-        if name == "fact_review":
-            return fact_review(self.batch("review"), self["dim_customer"], self["dim_product"], self.calendar, t)
-        raise KeyError(name)
+        if name in LOOKUPS:
+            link = {"bridge_customer_location": bridge_customer_location,
+                    "bridge_product_category": bridge_product_category, "fact_review": fact_review}[name]
+            return link(self.matched(name), t)
+        dimension = {"dim_customer": dim_customer, "dim_location": dim_location, "dim_category": dim_category,
+                     "dim_product": dim_product}[name]
+        return dimension(self.batch(GOLD_INPUT[name]), t)
 
     def table(self, name: str) -> DataFrame:
         """The gold table in its declared schema, lineage columns removed."""
         return schemas.conform(self[name], schemas.GOLD[name])
 
 
-_BUILT: dict[tuple, StarBuild] = {}
-
+def star_from_landed(spark: SparkSession, folder: str) -> StarBuild:
+    """A StarBuild over every load of the landed tables in `folder` (one Parquet file per table).
 
-def _fingerprint(spark: SparkSession, folder: str, names) -> tuple:
-    """Names, sizes and modification times of the landed files, so changed inputs rebuild."""
-    jvm = spark.sparkContext._jvm
-    out = []
-    for n in sorted(names):
-        p = jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}.parquet")
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for st in fs.listStatus(p):
-            out.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
-    return tuple(out)
+    Star tables are built on first use. Hold on to the build to run several reports on it.
+    """
+    return StarBuild(spark, {t: clean_batches(read_landed(spark, folder, CLEAN_SOURCES[t]), t) for t in CLEAN_SOURCES})
 
 
-def star_from_landed(spark: SparkSession, folder: str) -> StarBuild:
-    """A StarBuild over every load of the landed tables in `folder` (one Parquet file per table).
+def dimension_history(star: StarBuild, name: str, loads: DataFrame, bk: str, sk: str) -> DataFrame:
+    """A type 1 dimension as it stood after every load: one row per load and key present by then.
 
-    Gold tables are built on first use only. Within one session the build is reused while the
-    landed files are unchanged, so all reports share one build of the dimensions and the fact
-    instead of each replaying every load.
+    loads: the load times, one `ingested_at` column. A change holds until the key's next change, so
+    each changed row is repeated for the loads in between; the list of load times is the only thing
+    every task receives.
     """
-    key = (id(spark), folder, _fingerprint(spark, folder, list(CLEAN_SOURCES.values())))
-    if key not in _BUILT:
-        batches = {t: clean_batches(read_landed(spark, folder, CLEAN_SOURCES[t]), t) for t in CLEAN_SOURCES}
-        _BUILT[key] = StarBuild(spark, batches)
-    return _BUILT[key]
+    values = [c for c in schemas.GOLD[name].fieldNames() if c not in (bk, sk)]
+    following = F.lead(LOAD).over(Window.partitionBy(bk).orderBy(LOAD))
+    changes = star.batch(GOLD_INPUT[name]).select(bk, *values, LOAD, following.alias("_next"))
+    times = loads.agg(F.sort_array(F.collect_set("ingested_at"))).scalar()
+    held = F.filter("_times", lambda t: (t >= F.col(LOAD)) & (F.col("_next").isNull() | (t < F.col("_next"))))
+    rows = changes.withColumn("_times", times).join(star[name].select(bk, sk), bk)
+    return rows.select(F.explode(held).alias("ingested_at"), *schemas.GOLD[name].fieldNames())
 
 
 def current_facts(star: StarBuild) -> DataFrame:

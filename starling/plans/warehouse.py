@@ -44,9 +44,15 @@ class Warehouse:
             return {"version": 0, "tables": {}, "marks": {}}
         return json.loads(fs.read_text(self.spark, f"{self.root}/{CATALOG}/v={v:08d}.json"))
 
-    def read(self, layer: str, table: str, catalog: dict | None = None) -> DataFrame:
-        """A published table; an empty typed table when it was never written."""
+    def read(self, layer: str, table: str, catalog: dict | None = None, partitions: Iterable | None = None) -> DataFrame:
+        """A published table; an empty typed table when it was never written.
+
+        With `partitions`, only those of a table stored by partition are read.
+        """
         entry = (catalog or self.catalog())["tables"].get(f"{layer}.{table}")
+        if entry is not None and partitions is not None:
+            stored = entry.get("partitions", {})
+            entry = {**entry, "paths": [stored[str(v)] for v in partitions if str(v) in stored]}
         if entry is None or not entry["paths"]:
             schema = schemas.LAYERS.get(layer, {}).get(table) if entry is None else \
                 T.StructType.fromJson(json.loads(entry["schema"]))
@@ -93,16 +99,9 @@ class Run:
         key = f"{layer}.{table}"
         return self.staged.get(key) or self.base["tables"].get(key)
 
-    def read(self, layer: str, table: str) -> DataFrame:
+    def read(self, layer: str, table: str, partitions: Iterable | None = None) -> DataFrame:
         """The run's own version of a table when it wrote one, else the published one."""
-        key = f"{layer}.{table}"
-        if key in self.staged:
-            e = self.staged[key]
-            schema = T.StructType.fromJson(json.loads(e["schema"]))
-            if not e["paths"]:
-                return self.spark.createDataFrame([], schema)
-            return self.spark.read.schema(schema).parquet(*e["paths"])
-        return self.wh.read(layer, table, self.base)
+        return self.wh.read(layer, table, {"tables": {**self.base["tables"], **self.staged}}, partitions)
 
     def _write(self, layer: str, table: str, df: DataFrame) -> str:
         path = self._folder(layer, table)

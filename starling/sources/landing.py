@@ -67,14 +67,14 @@ def jdbc_changed_rows(spark: SparkSession, url: str, table: str, low: dt.date, h
                       properties: Mapping[str, str] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows with low < column <= high read from a database in parallel ranges of `column`.
 
-    The range bounds only split the scan; Spark's first and last ranges are open-ended, so no
-    row is lost whatever the bounds. The date filter is pushed into each range's query.
+    The database is first asked for the least and greatest pending date, so the ranges divide the
+    pending rows, not the whole interval. The date filter is pushed into each range's query.
     """
-    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
-              .option("partitionColumn", column).option("lowerBound", str(low)).option("upperBound", str(high))
-              .option("numPartitions", ranges).option("fetchsize", fetch_size))
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    df = reader.load()
-    df = df.where((F.col(column) > F.lit(low)) & (F.col(column) <= F.lit(high)))
+    reader = (spark.read.format("jdbc").options(**(properties or {})).option("url", url).option("dbtable", table)
+              .option("fetchsize", fetch_size))
+    pending = delta_bounds(reader.load(), F.lit(low), high, column).first()
+    if pending.low is not None:
+        reader = (reader.option("partitionColumn", column).option("lowerBound", str(pending.low))
+                  .option("upperBound", str(pending.high)).option("numPartitions", ranges))
+    df = reader.load().where((F.col(column) > F.lit(low)) & (F.col(column) <= F.lit(high)))
     return df.select(*columns) if columns else df

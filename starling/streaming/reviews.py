@@ -7,19 +7,35 @@ the file sink and the foreachBatch upsert are both idempotent per micro-batch.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.operators.history import latest_per_key
-from starling.sources import fs
 
-# State-table buckets for the latest-state upsert: a micro-batch rewrites only the buckets it touches.
-STATE_BUCKETS = 64
 # Lateness allowance for weekly counts.
 WEEKLY_LATENESS = "14 days"
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str):
+    """Give a session setting a value while a stream runs."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def review_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files of `folder`, `files_per_batch` files per micro-batch, oldest first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -27,41 +43,34 @@ def review_stream(spark: SparkSession, folder: str, schema: T.StructType, files_
 
 
 def ingest(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Append every arriving row to the raw table once; rerunning resumes from the checkpoint."""
-    q = (stream.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-
+    """Append every arriving row to the raw table once; rerunning resumes from the checkpoint.
 
-def _bucket(col: str = "id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(STATE_BUCKETS)).cast("int")
+    Keys that the stream remembers (see `drop_seen`) are kept on disk, so they may outgrow memory.
+    """
+    with _setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+        q = (stream.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint)
+             .outputMode("append").trigger(availableNow=True).start())
+        q.awaitTermination()
 
 
 def upsert_latest(stream: DataFrame, table_dir: str, checkpoint: str, key: str = "id") -> None:
     """Keep per key the newest change seen so far (latest change date, then latest arrival).
 
-    Each micro-batch is merged with the stored rows of the buckets it touches and only those
-    bucket folders are rewritten; reapplying a micro-batch gives the same table.
+    Each micro-batch adds its newest change per key in a folder of its own, written again whole if the
+    micro-batch is replayed after a crash; `read_latest` picks the newest among them. So the cost of a
+    micro-batch depends on its own rows, not on the table.
     """
-    spark = stream.sparkSession
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_bucket", _bucket(key))
-        if fs.exists(spark, table_dir):
-            touched = rows.select("_bucket").distinct()
-            stored = spark.read.parquet(table_dir).join(touched, "_bucket", "left_semi")
-            rows = stored.unionByName(rows)
-        merged = latest_per_key(rows, key).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(table_dir))
-
-    q = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        latest_per_key(batch, key).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:012d}")
+
+    q = (stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).drop("_bucket")
+def read_latest(spark: SparkSession, table_dir: str, key: str = "id") -> DataFrame:
+    """The table kept by `upsert_latest`: one row per key."""
+    return latest_per_key(spark.read.parquet(table_dir).drop("batch"), key)
 
 
 def drop_seen(stream: DataFrame, key: str = "id", ts: str = "updated_at") -> DataFrame:
@@ -96,19 +105,10 @@ def upsert_groups(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
 
     # Test late rows against the watermark of the current micro-batch (the greatest event time of
     # all earlier micro-batches minus the allowance), not the one of the micro-batch before it.
-    spark = stream.sparkSession
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
+    with _setting(stream.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple", "false"):
         q = (stream.writeStream.foreachBatch(write).outputMode("update").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
         q.awaitTermination()
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
 
 
 def latest_groups(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -71,14 +71,14 @@ def test_numbering_matches_row_number_under_any_partitioning(spark):
     df = spark.createDataFrame(rows, "g int, k string, v int")
     expect = df.withColumn("e", F.row_number().over(Window.partitionBy("g").orderBy("k", "v")))
     for parts, buckets in ((1, 1), (7, 4), (13, 16)):
-        got = number_rows(df.repartition(parts), ["k", "v"], "n", group="g", buckets=buckets)
+        got = number_rows(df.repartition(parts), ["k", "v"], "n", group="g", ranges=buckets)
         assert got.join(expect, ["g", "k", "v"]).where("n != e").count() == 0
         assert got.count() == 3000
 
 
 def test_prefix_sum_is_running_total(spark):
     df = spark.createDataFrame([(i, (i * 37) % 11) for i in range(500)], "k int, x int")
-    got = prefix_sum(df, ["k"], "x", "c", buckets=6).collect()
+    got = prefix_sum(df, ["k"], "x", "c", ranges=6).collect()
     total = 0
     for r in sorted(got, key=lambda r: r.k):
         total += r.x

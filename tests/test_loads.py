@@ -52,9 +52,9 @@ def test_failed_run_leaves_published_state(spark, tiny, scratch_dir):
     landed = loads.landed_sources(spark, tiny, ["customer", "shadow_product", "review"])
     loads.run_load(wh, run_time=dt.datetime(2011, 1, 1, tzinfo=dt.timezone.utc), landed=landed)
     before = wh.catalog()
-    with pytest.raises(loads.InjectedFailure):
+    with pytest.raises(jobs.Stopped):
         loads.run_load(wh, run_time=dt.datetime(2013, 1, 1, tzinfo=dt.timezone.utc), landed=landed,
-                       fail_after="gold")
+                       after_stage=jobs.stop_after("gold"))
     assert wh.catalog() == before
     again = loads.run_load(wh, run_time=dt.datetime(2013, 1, 1, tzinfo=dt.timezone.utc), landed=landed)
     assert again.version == before["version"] + 1
@@ -82,8 +82,8 @@ def straight(spark, tiny, scratch_dir):
 def test_no_load_is_lost_when_a_layer_fails(spark, tiny, scratch_dir, straight, stage):
     wh = Warehouse(spark, os.path.join(scratch_dir, f"wh-layers-{stage}"))
     landed = loads.landed_sources(spark, tiny)
-    with pytest.raises(loads.InjectedFailure):
-        loads.run_load(wh, run_time=jobs.RUN_TIME, landed=landed, publish_each_layer=True, fail_after=stage)
+    with pytest.raises(jobs.Stopped):
+        loads.run_load(wh, run_time=jobs.RUN_TIME, landed=landed, publish_each_layer=True, after_stage=jobs.stop_after(stage))
     loads.run_load(wh, run_time=jobs.END_OF_HISTORY, landed=landed, publish_each_layer=True)
     for g in loads.GOLD_ORDER:
         assert sorted(map(repr, wh.read("gold", g).collect())) == straight[g], g

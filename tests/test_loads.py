@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starling import jobs, schemas
+from starling.functions.calendar import build_calendar
 from starling.plans import loads
 from starling.plans.warehouse import Warehouse
 from starling.sources import files
@@ -109,3 +110,70 @@ def test_unreadable_files_are_named(spark, scratch_dir):
         f.write("1\n")
     with pytest.raises(ValueError, match="b.tsv"):
         files.land_formats(spark, folder, schema)
+
+
+def _publish_facts(wh, facts):
+    """Publish a made-up fact table of (review_key, date_key, star_rating, is_current) rows for product 1."""
+    df = wh.spark.createDataFrame(facts, "review_key bigint, date_key bigint, star_rating int, is_current boolean")
+    _publish(wh, fact_review=df.withColumn("product_key", F.lit(1)))
+
+
+def _publish(wh, **tables):
+    run = wh.begin()
+    for name, df in tables.items():
+        schema = schemas.GOLD[name]
+        missing = [F.lit(None).alias(c) for c in schema.fieldNames() if c not in df.columns]
+        run.replace("gold", name, schemas.conform(df.select("*", *missing), schema))
+    run.publish()
+
+
+def test_summary_refresh_rewrites_changed_years_and_removes_empty_ones(spark, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh-summary"))
+    _publish(wh, dim_date=build_calendar(spark),
+             dim_product=spark.sql("SELECT 1 product_key, 'p' product_id, true is_current"),
+             dim_category=spark.sql("SELECT 1 category_key, 1 category_id, 'Toys' category_name"),
+             bridge_product_category=spark.sql("SELECT 1 product_category_key, 1 product_key, 1 category_key"))
+    _publish_facts(wh, [(1, 20100105, 4, True), (2, 20110105, 2, True)])
+    everything = loads.LoadResult("a", written=["gold.dim_product", "gold.fact_review"], fact_years=[2010, 2011])
+    assert loads.refresh_monthly_summary(wh, everything) == [2010, 2011]
+    parts = wh.catalog()["tables"][".".join(loads.MONTHLY_SUMMARY)]["partitions"]
+
+    # The review of 2011 moves to 2012; 2010 stays as it is, though a product load could have moved its facts.
+    _publish_facts(wh, [(1, 20100105, 4, True), (2, 20110105, 2, False), (3, 20120105, 5, True)])
+    assert loads.refresh_monthly_summary(wh, everything) == [2011, 2012]
+    after = wh.catalog()["tables"][".".join(loads.MONTHLY_SUMMARY)]["partitions"]
+    assert set(after) == {"2010", "2012"} and after["2010"] == parts["2010"]
+    assert sorted(map(tuple, wh.read(*loads.MONTHLY_SUMMARY).collect())) == [
+        (2010, 1, "Toys", 1, 4.0), (2012, 1, "Toys", 1, 5.0)]
+
+
+def test_one_review_load_rewrites_one_year_and_no_dimension(spark, tiny, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh-one"))
+    landed = loads.landed_sources(spark, tiny, ["customer", "shadow_product", "review"])
+    loads.run_load(wh, run_time=jobs.END_OF_HISTORY, landed=landed)
+    before = wh.catalog()["tables"]
+    fact = wh.read("gold", "fact_review").where("is_current").orderBy("review_key").first()
+    later = jobs.END_OF_HISTORY + dt.timedelta(days=1)
+    again = (landed["review"].where(F.col("id") == fact.review_id).orderBy(F.col("_ingested_at").desc()).limit(1)
+             .withColumn("_ingested_at", F.lit(later)))
+    unknown = again.withColumn("id", F.lit("made-up")).withColumn("customer_id", F.lit(-1).cast("long"))
+    result = loads.run_load(wh, run_time=later, landed={"review": again.unionByName(unknown)})
+    after = wh.catalog()["tables"]
+    assert len(result.fact_years) == 1 and result.dropped == {"fact_review": 1}
+    assert {t for t in after if after[t] != before.get(t)} == {"bronze.review", "silver.review", "gold.fact_review"}
+    kept = wh.read("gold", "fact_review").where(F.col("review_id") == fact.review_id)
+    assert kept.where("is_current").count() == 1
+
+
+def test_business_rules_keep_every_row_when_none_passes(spark, tiny, scratch_dir):
+    folder = os.path.join(scratch_dir, "no-marketplace")
+    reviews = spark.read.parquet(f"{tiny}/reviews.parquet").withColumn("marketplace", F.lit("?"))
+    reviews.write.parquet(f"{folder}/reviews.parquet")
+    got = jobs.business_rules(spark, folder)
+    assert got.count() == jobs.silver_review(spark, folder).count() > 0
+    assert got.where("passed").count() == 0
+
+
+def test_published_sql_agrees_with_the_monthly_report(spark, tiny):
+    yearly = jobs.published_sql(spark, tiny).agg(F.sum("reviews")).first()[0]
+    assert yearly == jobs.monthly_category_ratings(spark, tiny).agg(F.sum("review_count")).first()[0]

@@ -24,11 +24,11 @@ from starling.operators.history import LOAD
 from starling.plans import loads, reports
 from starling.plans.warehouse import Warehouse
 from starling.sources import files, landing
-from starling.plans.star import GOLD_INPUT, StarBuild, dimension_history, read_landed, star_from_landed
+from starling.plans.star import (GOLD_INPUT, GOLD_ORDER, StarBuild, dimension_history, read_landed,
+                                 repair_dropped_reviews, star_from_landed)
 from starling.session import scratch_path
 
 
-
 def _silver(table: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         return clean_table(read_landed(spark, folder, CLEAN_SOURCES[table]), table)
@@ -88,10 +88,12 @@ verified_rating_gap = _report(reports.verified_rating_gap)
 monthly_new_reviewers = _report(reports.monthly_new_reviewers)
 signup_cohort_activity = _report(reports.signup_cohort_activity)
 top_products_per_category = _report(reports.top_products_per_category)
+also_reviewed = _report(reports.also_reviewed)
 customer_current_locations = _report(reports.customer_current_locations)
 review_wide = _report(reports.review_wide)
 review_product_as_of = _report(reports.review_product_as_of)
 product_category_drift = _report(reports.product_category_drift)
+dropped_review_repair = _report(repair_dropped_reviews)
 
 SNAPSHOT_DAY = dt.date(2012, 6, 30)
 
@@ -483,6 +485,68 @@ def layer_staging(spark: SparkSession, folder: str) -> DataFrame:
     return _summary(wh).withColumn("version", F.lit(result.version).cast("long"))
 
 
+def run_layer_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Table sizes, inside the newest load's run and published, while its star layer fails and is repeated."""
+    landed = loads.landed_sources(spark, folder)
+    last = max(t for df in landed.values() if (t := df.agg(F.max("_ingested_at")).first()[0]) is not None)
+    last = last.astimezone(dt.timezone.utc)
+    wh = _warehouse(spark, "warehouse")
+    loads.run_load(wh, run_time=last - _JUST_BEFORE, landed=landed)
+    tables = {("bronze", raw): name for raw, name in schemas.LANDED_NAMES.items()}
+    tables |= {("silver", clean): f"silver_{clean}" for clean in loads.CLEAN_FROM_RAW}
+    tables |= {("gold", g): g for g in GOLD_ORDER}
+    run, result = wh.begin(), loads.LoadResult("")
+    sizes: dict[str, int] = {}
+    rows = []
+
+    def size(entry: dict | None, df: DataFrame) -> int:
+        version = str(entry)  # most tables stay the same from one stage to the next
+        if version not in sizes:
+            sizes[version] = df.count()
+        return sizes[version]
+
+    def note(stage: str) -> None:
+        published = wh.catalog()
+        for (layer, table), name in tables.items():
+            key = f"{layer}.{table}"
+            rows.append((stage, name, size(run.staged.get(key) or run.base["tables"].get(key), run.read(layer, table)),
+                         size(published["tables"].get(key), wh.read(layer, table, published))))
+
+    def stop(table: str) -> None:
+        raise Stopped(f"stopped after {table}")
+
+    try:
+        with run.layer():
+            loads.stage_raw(run, loads.raw_batches_replay(run, landed, last), last, result)
+        note("raw")
+        with run.layer():
+            loads.stage_clean(run, result)
+        note("clean")
+        try:
+            with run.layer():
+                loads.stage_star(run, loads.LoadResult(""), after_table=stop)
+                stop("star")
+        except Stopped:
+            note("star failed")
+        with run.layer():
+            loads.stage_star(run, result)
+        note("star")
+        run.publish(loads.AUDITS)
+        note("published")
+    except BaseException:
+        run.discard()
+        raise
+    return spark.createDataFrame(rows, "stage string, table_name string, run_rows bigint, published_rows bigint")
+
+
+def withdraw_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The review fact after the published load of 2012-01-02 was taken out of all layers."""
+    wh = _warehouse(spark, "warehouse")
+    loads.run_load(wh, run_time=END_OF_HISTORY, landed=loads.landed_sources(spark, folder))
+    loads.withdraw_load(wh, RUN_TIME)
+    return wh.read("gold", "fact_review")
+
+
 DEFAULT_SQL = """
 SELECT c.category_name, d.year, count(*) AS reviews, avg(f.star_rating) AS avg_rating
 FROM fact_review f

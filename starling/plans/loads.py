@@ -34,7 +34,7 @@ from starling.plans import reports
 from starling.plans.star import FACT_VALUES, GOLD_INPUT, GOLD_ORDER, LOOKUPS, StarBuild
 from starling.session import materialize
 from starling.plans.warehouse import Run, Warehouse
-from starling.sources.landing import incremental_extract
+from starling.sources.landing import WATERMARK_FLOOR, incremental_extract, jdbc_changed_rows
 
 # Clean table -> raw (source) table it is cleaned from.
 CLEAN_FROM_RAW = {
@@ -79,7 +79,8 @@ def _raw_batches_extract(run: Run, sources: Mapping[str, DataFrame], run_date: d
     return out
 
 
-def _raw_batches_replay(run: Run, landed: Mapping[str, DataFrame], upto: dt.datetime) -> dict[str, DataFrame]:
+def raw_batches_replay(run: Run, landed: Mapping[str, DataFrame], upto: dt.datetime) -> dict[str, DataFrame]:
+    """Rows landed elsewhere after the run's cursors and up to `upto`, to which the cursors move."""
     out = {}
     for raw, df in landed.items():
         cursor = run.marks.get(f"cursor.{raw}")
@@ -109,6 +110,88 @@ def _caught_up(run: Run, layer: str) -> None:
             run.mark(f"{layer}.{raw}", landed)
 
 
+def stage_raw(run: Run, batches: Mapping[str, DataFrame], run_time: dt.datetime, result: LoadResult) -> None:
+    """Append the new rows of every source to the raw layer; sources without any are left alone."""
+    for table, batch in batches.items():
+        if batch.isEmpty():
+            result.new_rows[table] = 0
+            continue
+        path = run.append("bronze", table, batch)
+        result.written.append(f"bronze.{table}")
+        result.new_rows[table] = int(run.spark.read.schema(batch.schema).parquet(path).count())
+        run.mark(f"landed.{table}", run_time.isoformat())
+
+
+def stage_clean(run: Run, result: LoadResult) -> None:
+    """Replace each clean table whose raw table has new loads by the newest of them, cleaned."""
+    for clean, raw_name in CLEAN_FROM_RAW.items():
+        if not _behind(run, "silver", raw_name):
+            continue
+        rows = _pending(run, "silver", raw_name)
+        newest = rows.agg(F.max("_ingested_at").alias("_ingested_at"))
+        latest = cleanse(rows.join(F.broadcast(newest), "_ingested_at", "left_semi"), SPECS[clean])
+        run.replace("silver", clean, schemas.conform(latest, schemas.SILVER[clean]))
+        result.written.append(f"silver.{clean}")
+    _caught_up(run, "silver")
+
+
+def stage_star(run: Run, result: LoadResult, after_table: Callable[[str], None] | None = None) -> None:
+    """Merge the loads that the star schema has not taken in yet; `after_table` is called with each table merged."""
+    cleaned = {
+        clean: materialize(cleanse(_pending(run, "gold", raw_name).withColumn(LOAD, F.col("_ingested_at")),
+                                   SPECS[clean], carry=[LOAD]))
+        for clean, raw_name in CLEAN_FROM_RAW.items() if _behind(run, "gold", raw_name)}
+    targets = {g: run.read("gold", g) for g in GOLD_ORDER}
+    calendar = run.read("gold", "dim_date")
+    if calendar.isEmpty():
+        calendar = build_calendar(run.spark, CALENDAR_START, CALENDAR_END)
+        run.replace("gold", "dim_date", calendar)
+        calendar = run.read("gold", "dim_date")
+    star = StarBuild(run.spark, cleaned, targets, calendar)
+    for g in GOLD_ORDER:
+        if GOLD_INPUT[g] not in cleaned:
+            continue
+        if g == "fact_review":
+            result.fact_years = _merge_fact_by_year(run, star)
+        else:
+            run.replace("gold", g, star.table(g))
+        if g in LOOKUPS:
+            lost = star.lookup_counts(g).agg(F.coalesce(F.sum(F.col("cleaned_rows") - F.col("kept_rows")), F.lit(0)))
+            result.dropped[g] = lost.first()[0]
+        result.written.append(f"gold.{g}")
+        if after_table is not None:
+            after_table(g)
+    _caught_up(run, "gold")
+
+
+def withdraw_load(wh: Warehouse, load_time: dt.datetime) -> LoadResult:
+    """Take out all raw rows that landed at `load_time` and restore the other layers as if they never had.
+
+    Of the raw layer only folders that hold such rows are written again. Later keys and versions depend on
+    what the load brought, so the star schema is merged anew from the remaining loads. All layers are
+    published together; if nothing landed at that time, nothing changes.
+    """
+    run = wh.begin()
+    result = LoadResult(run.run_id, version=run.base["version"])
+    try:
+        for raw in schemas.SOURCE:
+            if run.remove_rows("bronze", raw, F.col("_ingested_at") == F.lit(load_time)):
+                result.written.append(f"bronze.{raw}")
+        if not result.written:
+            return result
+        for raw in set(CLEAN_FROM_RAW.values()):
+            for layer in ("silver", "gold"):
+                run.marks.pop(f"{layer}.{raw}", None)
+        for g in GOLD_ORDER:
+            run.clear("gold", g, schemas.GOLD[g])
+        stage_clean(run, result)
+        stage_star(run, result)
+        return _finish(run, result)
+    except BaseException:
+        run.discard()
+        raise
+
+
 def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None = None,
              sources: Mapping[str, DataFrame] | None = None, landed: Mapping[str, DataFrame] | None = None,
              batch_ids: Mapping[str, str] | None = None, layers: Sequence[str] = ("bronze", "silver", "gold"),
@@ -128,56 +211,15 @@ def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None =
         if sources is not None:
             raw = _raw_batches_extract(run, sources, run_date or run_time.date(), run_time, batch_ids or {})
         else:
-            raw = _raw_batches_replay(run, landed or {}, run_time)
-        for table, batch in raw.items():
-            if batch.isEmpty():
-                result.new_rows[table] = 0
-                continue
-            path = run.append("bronze", table, batch)
-            result.written.append(f"bronze.{table}")
-            result.new_rows[table] = int(wh.spark.read.schema(batch.schema).parquet(path).count())
-            run.mark(f"landed.{table}", run_time.isoformat())
+            raw = raw_batches_replay(run, landed or {}, run_time)
+        stage_raw(run, raw, run_time, result)
         _stage_done(run, "bronze", after_stage, publish_each_layer, result)
-        if "silver" not in layers:
-            return _finish(run, result)
-
-        for clean, raw_name in CLEAN_FROM_RAW.items():
-            if not _behind(run, "silver", raw_name):
-                continue
-            rows = _pending(run, "silver", raw_name)
-            newest = rows.agg(F.max("_ingested_at").alias("_ingested_at"))
-            latest = cleanse(rows.join(F.broadcast(newest), "_ingested_at", "left_semi"), SPECS[clean])
-            run.replace("silver", clean, schemas.conform(latest, schemas.SILVER[clean]))
-            result.written.append(f"silver.{clean}")
-        _caught_up(run, "silver")
-        _stage_done(run, "silver", after_stage, publish_each_layer, result)
-        if "gold" not in layers:
-            return _finish(run, result)
-
-        cleaned = {
-            clean: materialize(cleanse(_pending(run, "gold", raw_name).withColumn(LOAD, F.col("_ingested_at")),
-                                       SPECS[clean], carry=[LOAD]))
-            for clean, raw_name in CLEAN_FROM_RAW.items() if _behind(run, "gold", raw_name)}
-        targets = {g: run.read("gold", g) for g in GOLD_ORDER}
-        calendar = run.read("gold", "dim_date")
-        if calendar.isEmpty():
-            calendar = build_calendar(wh.spark, CALENDAR_START, CALENDAR_END)
-            run.replace("gold", "dim_date", calendar)
-            calendar = run.read("gold", "dim_date")
-        star = StarBuild(wh.spark, cleaned, targets, calendar)
-        for g in GOLD_ORDER:
-            if GOLD_INPUT[g] not in cleaned:
-                continue
-            if g == "fact_review":
-                result.fact_years = _merge_fact_by_year(run, star)
-            else:
-                run.replace("gold", g, star.table(g))
-            if g in LOOKUPS:
-                lost = star.lookup_counts(g).agg(F.coalesce(F.sum(F.col("cleaned_rows") - F.col("kept_rows")), F.lit(0)))
-                result.dropped[g] = lost.first()[0]
-            result.written.append(f"gold.{g}")
-        _caught_up(run, "gold")
-        _stage_done(run, "gold", after_stage, False, result)
+        if "silver" in layers:
+            stage_clean(run, result)
+            _stage_done(run, "silver", after_stage, publish_each_layer, result)
+        if "gold" in layers:
+            stage_star(run, result)
+            _stage_done(run, "gold", after_stage, False, result)
         return _finish(run, result)
     except BaseException:
         run.discard()
@@ -280,6 +322,21 @@ def audit_unique_keys(run: Run) -> None:
 AUDITS = (audit_unique_keys,)
 
 
+def database_sources(wh: Warehouse, url: str, run_date: dt.date, properties: Mapping[str, str] | None = None,
+                     tables: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+    """What a source database holds beyond the published raw tables, up to `run_date`, as `sources` of `run_load`.
+
+    tables: raw table -> its name in the database (default: the same name).
+    """
+    found = {}
+    for raw, schema in schemas.SOURCE.items():
+        landed = wh.read("bronze", raw).agg(F.max("updated_at")).first()[0]
+        rows = jdbc_changed_rows(wh.spark, url, (tables or {}).get(raw, raw), landed or WATERMARK_FLOOR, run_date,
+                                 properties=properties)
+        found[raw] = schemas.conform(rows, schema)
+    return found
+
+
 def landed_sources(spark: SparkSession, folder: str, raw_tables: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """The landed tables of a folder, keyed by raw-layer (source) table name."""
     names = raw_tables or list(schemas.LANDED_NAMES)

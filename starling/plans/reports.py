@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starling.functions.calendar import week_start
 from starling.operators.keys import prefix_sum
 from starling.plans.star import StarBuild, current_facts
+from starling.session import materialize
 
 
 def _avg(col: str = "star_rating"):
@@ -155,6 +156,30 @@ def top_products_per_category(star: StarBuild, k: int = 10) -> DataFrame:
                     (F.col("_s") / F.col("review_count")).cast("double").alias("avg_rating")))
 
 
+def also_reviewed(star: StarBuild, k: int = 10, least: int = 2) -> DataFrame:
+    """For each product the `k` others that share most reviewers with it, `least` or more.
+
+    Products with fewer reviewers can have no partner and are left out before products meet. Each pair is
+    counted once and turned round afterwards.
+    """
+    products = star.table("dim_product").select("product_key", "product_id")
+    seen = materialize(star.table("fact_review").where("is_current").select("customer_key", "product_key")
+                       .join(products, "product_key").select("customer_key", "product_id").distinct())
+    known = seen.groupBy("product_id").count().where(F.col("count") >= least).select("product_id")
+    seen = materialize(seen.join(known, "product_id"))
+    other = seen.select("customer_key", F.col("product_id").alias("also_product_id"))
+    pairs = (seen.join(other, "customer_key").where("product_id < also_product_id")
+             .groupBy("product_id", "also_product_id").agg(F.count(F.lit(1)).alias("shared_customers"))
+             .where(F.col("shared_customers") >= least))
+    both = F.explode(F.array(F.struct("product_id", "also_product_id"),
+                             F.struct(F.col("also_product_id").alias("product_id"),
+                                      F.col("product_id").alias("also_product_id"))))
+    best = Window.partitionBy("product_id").orderBy(F.desc("shared_customers"), "also_product_id")
+    return (pairs.select(both.alias("p"), "shared_customers").select("p.*", "shared_customers")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("product_id", "rank", "also_product_id", "shared_customers"))
+
+
 def customer_current_locations(star: StarBuild) -> DataFrame:
     bridge = star.table("bridge_customer_location").where(F.col("is_current"))
     cust = star.table("dim_customer").select("customer_key", "customer_id")

@@ -197,6 +197,23 @@ class StarBuild:
         return schemas.conform(self[name], schemas.GOLD[name])
 
 
+def repair_dropped_reviews(star: StarBuild) -> DataFrame:
+    """The review fact after loading reviews it once dropped, whose customer and product are there by now.
+
+    Only a review's newest row counts, so what a later load replaced stays out. The rows found are merged as
+    one more load; a second repair finds none.
+    """
+    keys = [sk for _, _, sk in LOOKUPS["fact_review"]]
+    keyed = star.keyed("fact_review")
+    newest = keyed.groupBy("review_id").agg(F.max(LOAD).alias(LOAD))
+    missing = keyed.where(" OR ".join(f"{k} IS NULL" for k in keys)).drop(*keys).join(newest, ["review_id", LOAD])
+    products = star.table("dim_product").where("is_current").select("product_id", "product_key")
+    days = F.broadcast(star.calendar.select(F.col("full_date").alias("modified_date"), "date_key"))
+    found = (missing.join(star.table("dim_customer").select("customer_id", "customer_key"), "customer_id")
+             .join(products, "product_id").join(days, "modified_date").withColumn(LOAD, F.lit(1)))
+    return schemas.conform(fact_review(materialize(found), star.table("fact_review")), schemas.GOLD["fact_review"])
+
+
 def star_from_landed(spark: SparkSession, folder: str) -> StarBuild:
     """A StarBuild over every load of the landed tables in `folder` (one Parquet file per table).
 

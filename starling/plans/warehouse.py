@@ -12,8 +12,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling import schemas
@@ -91,9 +94,10 @@ class Run:
         self.staged: dict[str, dict] = {}
         self.marks: dict[str, object] = dict(self.base.get("marks", {}))
         self._written: list[str] = []
+        self._numbers = count()
 
     def _folder(self, layer: str, table: str) -> str:
-        return f"{self.wh.root}/data/{layer}/{table}/run={self.run_id}-{len(self._written):03d}"
+        return f"{self.wh.root}/data/{layer}/{table}/run={self.run_id}-{next(self._numbers):03d}"
 
     def _entry(self, layer: str, table: str) -> dict | None:
         key = f"{layer}.{table}"
@@ -130,6 +134,32 @@ class Run:
         self.staged[f"{layer}.{table}"] = {"paths": prev["paths"] + [path], "schema": widened.json()}
         return path
 
+    def append_conforming(self, layer: str, table: str, df: DataFrame) -> None:
+        """Stage rows appended by column name in the table's declared types.
+
+        Raises ValueError, and appends nothing, if a column is not declared or a value does not fit its type.
+        """
+        self.append(layer, table, schemas.fit(df, self.read(layer, table).schema))
+
+    def remove_rows(self, layer: str, table: str, condition: Column) -> bool:
+        """Stage a table without the rows that meet `condition`; whether there were any.
+
+        Only folders that hold such rows are written again.
+        """
+        entry = self._entry(layer, table)
+        if entry is None or not entry["paths"]:
+            return False
+        files = self.read(layer, table).where(condition).select("_metadata.file_path").distinct().toLocalIterator()
+        folders = {f.file_path.rsplit("/", 2)[1] for f in files}
+        if not folders:
+            return False
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        kept = F.coalesce(~condition, F.lit(True))
+        paths = [self._write(layer, table, self.spark.read.schema(schema).parquet(path).where(kept))
+                 if path.rsplit("/", 1)[1] in folders else path for path in entry["paths"]]
+        self.staged[f"{layer}.{table}"] = {**entry, "paths": paths}
+        return True
+
     def replace_partitions(self, layer: str, table: str, df: DataFrame, column: str, values) -> None:
         """Stage new contents for the partitions `values` of `column`; other partitions keep their
         published folders. `df` holds exactly the rows of those partitions (and the column)."""
@@ -150,7 +180,24 @@ class Run:
     def create_empty(self, layer: str, table: str, schema: T.StructType) -> None:
         """Stage an empty typed table unless one is already published."""
         if self._entry(layer, table) is None:
-            self.staged[f"{layer}.{table}"] = {"paths": [], "schema": schema.json()}
+            self.clear(layer, table, schema)
+
+    def clear(self, layer: str, table: str, schema: T.StructType) -> None:
+        """Stage a table without rows in place of what it holds."""
+        self.staged[f"{layer}.{table}"] = {"paths": [], "schema": schema.json()}
+
+    @contextmanager
+    def layer(self):
+        """Stage a layer as a unit: if it fails, all it wrote is discarded, and the run can repeat it."""
+        staged, marks, written = dict(self.staged), dict(self.marks), len(self._written)
+        try:
+            yield
+        except BaseException:
+            for path in self._written[written:]:
+                fs.delete_own(self.spark, path)
+            del self._written[written:]
+            self.staged, self.marks = staged, marks
+            raise
 
     def mark(self, key: str, value) -> None:
         """Record a value (e.g. a cursor) that becomes visible with the publish."""

@@ -7,6 +7,7 @@ BIGINT so that key arithmetic never overflows an INT column.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, I, D, B = T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.BooleanType()
@@ -108,6 +109,27 @@ LAYERS = {
 
 def conform(df, schema: T.StructType):
     """Select the schema's columns by name and cast each to its declared type."""
-    from pyspark.sql import functions as F
-
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def fit(df, schema: T.StructType):
+    """`df` in the schema's columns and types, matched by name; columns it lacks are NULL.
+
+    Raises ValueError if it has other columns, or values that their declared type cannot hold.
+    """
+    if unknown := [c for c in df.columns if c not in schema.fieldNames()]:
+        raise ValueError(f"columns that the table lacks: {', '.join(unknown)}")
+    given = [f for f in schema.fields if f.name in df.columns and df.schema[f.name].dataType != f.dataType]
+
+    def misfit(field: T.StructField):
+        value, kind = F.col(field.name), df.schema[field.name].dataType
+        fitted = value.try_cast(field.dataType)
+        lost = value.isNotNull() & fitted.isNull()
+        # Numbers must also keep their value: 1.5 is no INT.
+        return lost | (fitted.try_cast(kind) != value) if isinstance(kind, T.NumericType) else lost
+
+    if given:
+        counts = df.agg(*(F.count_if(misfit(f)).alias(f.name) for f in given)).first().asDict()
+        if wrong := [f"{name} ({n} rows)" for name, n in counts.items() if n]:
+            raise ValueError(f"values that do not fit the declared type: {', '.join(wrong)}")
+    return conform(df.select("*", *(F.lit(None).alias(c) for c in schema.fieldNames() if c not in df.columns)), schema)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starling import jobs, schemas
 from starling.functions.calendar import build_calendar
 from starling.plans import loads
+from starling.plans.star import StarBuild, clean_batches
 from starling.plans.warehouse import Warehouse
 from starling.sources import files
 
@@ -177,3 +178,44 @@ def test_business_rules_keep_every_row_when_none_passes(spark, tiny, scratch_dir
 def test_published_sql_agrees_with_the_monthly_report(spark, tiny):
     yearly = jobs.published_sql(spark, tiny).agg(F.sum("reviews")).first()[0]
     assert yearly == jobs.monthly_category_ratings(spark, tiny).agg(F.sum("review_count")).first()[0]
+
+
+def test_withdrawn_load_leaves_no_trace(spark, tiny, scratch_dir):
+    landed = loads.landed_sources(spark, tiny)
+    busiest = landed["review"].groupBy("_ingested_at").count().orderBy(F.desc("count"), "_ingested_at").first()[0]
+    busiest = busiest.astimezone(dt.timezone.utc)
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh-withdraw"))
+    for upto in (busiest, jobs.END_OF_HISTORY):
+        loads.run_load(wh, run_time=upto, landed=landed)
+    before = wh.catalog()
+    assert loads.withdraw_load(wh, busiest + dt.timedelta(seconds=1)).written == [] and wh.catalog() == before
+    loads.withdraw_load(wh, busiest)
+    without = StarBuild(spark, {clean: clean_batches(landed[raw].where(F.col("_ingested_at") != F.lit(busiest)), clean)
+                                for clean, raw in loads.CLEAN_FROM_RAW.items()})
+    for g in ("dim_product", "bridge_customer_location", "fact_review"):
+        assert sorted(map(repr, wh.read("gold", g).collect())) == sorted(map(repr, without.table(g).collect())), g
+    after = wh.catalog()["tables"]
+    assert len(set(before["tables"]["bronze.review"]["paths"]) & set(after["bronze.review"]["paths"])) == 1
+
+
+def test_append_refuses_batches_that_do_not_fit(spark, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh-fit"))
+    run = wh.begin()
+    run.create_empty("silver", "category", schemas.SILVER["category"])
+    run.append_conforming("silver", "category", spark.sql("SELECT 'Toys' category_name, 7.0D category_id"))
+    for batch, message in (("SELECT 7.5D category_id", "category_id"), ("SELECT 'x' category_id", "category_id"),
+                           ("SELECT 1 category_id, 2 other", "other"), ("SELECT 1e30D category_id", "category_id")):
+        with pytest.raises(ValueError, match=message):
+            run.append_conforming("silver", "category", spark.sql(batch))
+    assert [tuple(r) for r in run.read("silver", "category").collect()] == [(7, "Toys")]
+
+
+def test_failed_layer_can_be_repeated_in_its_run(spark, tiny):
+    rows = {(r.stage, r.table_name): (r.run_rows, r.published_rows) for r in jobs.run_layer_staging(spark, tiny).collect()}
+    tables = {t for _, t in rows}
+    star = jobs.star_from_landed(spark, tiny)
+    for t in tables:
+        assert rows["star failed", t] == rows["clean", t]
+        assert len({rows[s, t][1] for s in ("raw", "clean", "star failed", "star")}) == 1
+        assert rows["published", t] == (rows["star", t][0],) * 2
+    assert rows["published", "fact_review"][0] == star.table("fact_review").count() > rows["raw", "fact_review"][1]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starling import jobs
 from starling.functions.calendar import CALENDAR_END, CALENDAR_START
 from starling.plans import reports
-from starling.plans.star import StarBuild, clean_batches, read_landed, star_from_landed
+from starling.plans.star import StarBuild, clean_batches, read_landed, repair_dropped_reviews, star_from_landed
 
 import sequential
 
@@ -97,3 +97,27 @@ def test_category_drift_lists_links_to_superseded_versions(star):
                          next(o.product_key for o in same if o.is_current), v.valid_to,
                          sum(o.product_key > v.product_key for o in same)))
     assert _rows(reports.product_category_drift(star)) == sorted(want)
+
+
+def test_repair_loads_dropped_reviews_whose_lookups_succeed_by_now(star):
+    first = {}
+    for table, bk in (("customer", "customer_id"), ("product", "product_id")):
+        for r in star.batch(table).select(bk, "_load").collect():
+            key = (bk, r[0])
+            first[key] = min(first.get(key, r[1]), r[1])
+    newest = {}
+    for r in star.batch("review").collect():
+        if r.review_id not in newest or r._load > newest[r.review_id]._load:
+            newest[r.review_id] = r
+    found = lambda r, by: all((k, r[k]) in first and (by is None or first[k, r[k]] <= by) for k in ("customer_id", "product_id"))
+    late = sorted(r.review_id for r in newest.values()
+                  if r.modified_date in _days() and found(r, None) and not found(r, r._load))
+
+    fact = {r.review_key: r for r in star.table("fact_review").collect()}
+    repaired = {r.review_key: r for r in repair_dropped_reviews(star).collect()}
+    top = max(fact)
+    assert [repaired.pop(top + 1 + i)[1] for i in range(len(late))] == late
+    assert set(repaired) == set(fact)
+    for key, r in repaired.items():
+        assert r[:-1] == fact[key][:-1]
+        assert r.is_current == (fact[key].is_current and r.review_id not in late)

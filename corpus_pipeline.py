@@ -32,8 +32,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of every near-duplicate group."""
-    return _without(docs, simhash.near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")))
+    """The document with the smallest doc_id of every near-duplicate group; a row delivered twice stays once.
+
+    Documents without a doc_id cannot be told apart and all stay.
+    """
+    kept = _without(docs, simhash.near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")))
+    repeated = beside_texts(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"),
+                            "repeated")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

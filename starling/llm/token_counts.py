@@ -24,7 +24,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
     """doc_id, n_bytes, n_tokens and over_limit (more than `limit` tokens) of every whole text.
 
     cache: a folder of Parquet files that grows with each run; it is created when missing. A null text
-    counts as empty. Repeated rows are returned each, an empty table gives no rows, and columns other
+    counts as empty, and a doc_id may be null. Repeated rows are returned each, an empty table gives no rows, and columns other
     than doc_id and text are ignored.
     """
     spark, version = docs.sparkSession, tokenizer_version(tokenizer)
@@ -36,7 +36,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
     known = cached.where(F.col("tokenizer") == version).select("digest", "n_tokens")
     # One document stands for all with its content, so copies meet only as digests.
     misses = beside_texts(sizes.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-                          .join(known, "digest", "left_anti").select("doc_id"), "misses")
+                          .join(known, "digest", "left_anti").select(F.col("doc_id").alias("_miss")), "misses")
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
@@ -45,7 +45,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
             yield pa.record_batch([part.column(0), pa.array([version] * len(counts), pa.string()),
                                    pa.array(counts, pa.int64())], names=["digest", "tokenizer", "n_tokens"])
 
-    (marked.join(misses, "doc_id", "left_semi").select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
+    missed = F.col("doc_id").eqNullSafe(F.col("_miss"))
+    (marked.join(misses, missed, "left_semi").select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
      .write.mode("append").parquet(cache))
     counts = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
     # Two runs at the same time may both add a text; its counts are equal.

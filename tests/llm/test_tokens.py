@@ -47,3 +47,9 @@ def test_counts_come_from_the_cache(spark, tokenizer):
         assert [tuple(r) for r in got] == [(i, len((t or "").encode()), k, k > 100) for (i, t, _), k in zip(rows, n)]
         stored = spark.read.schema(token_counts.CACHE_SCHEMA).parquet(cache).count()
         assert stored == len({t or "" for _, t, _ in rows})
+
+
+def test_documents_without_an_id_are_counted(spark, tokenizer):
+    docs = spark.createDataFrame([(None, "one two"), (None, "three"), (4, "one two")], "doc_id long, text string")
+    got = token_counts.count_tokens(docs, tokenizer, scratch_path(spark, "cache-test"))
+    assert sorted((r.doc_id or 0, r.n_bytes) for r in got.collect()) == [(0, 5), (0, 7), (4, 7)]

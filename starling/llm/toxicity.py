@@ -1,8 +1,8 @@
 """Toxic passages as maximum-scoring segments of a document's words.
 
-Words score the log-odds of appearing in toxic rather than clean documents, under a Dirichlet prior
-and lowered by their uncertainty, less a constant that makes ordinary text score below zero. A
-linear-time scan then finds every maximal segment. Extreme-value statistics turn a segment's score
+Words score the log-odds of their share of all words in toxic rather than clean documents, under a
+Dirichlet prior and lowered by their uncertainty, less a constant that makes ordinary text score below
+zero. The constant is small, so that toxic words spread thinly over a text add up. A linear-time scan then finds every maximal segment. Extreme-value statistics turn a segment's score
 into the chance that clean text of the same length holds one as high, and a document's score
 combines these chances.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,12 +26,14 @@ from starling.llm.labelled import with_labels
 
 BUCKETS = 1 << 18       # word features are hashed, so that a model has a fixed size
 PRIOR = 0.5             # Dirichlet pseudo-count of every feature in either class
-DOUBT = 2.0             # standard errors taken off a log-odds
-DRIFT = 0.5             # taken off every word's score
+DOUBT = 1.5             # standard errors taken off a log-odds
+LEAST = 1.0             # log-odds below which a word says nothing
+DRIFT = 0.02            # taken off every word's score
 SIGNIFICANCE = 0.01     # chance in clean text at which a document scores 0.5
 LABELLED_ROWS = 100_000
 REMEMBERED_WORDS = 400_000
 WORD = re.compile(r"\w+")
+COUNTS = ("clean_words", "toxic_words", "clean_documents", "toxic_documents")
 PASSAGE = "struct<start:int,stop:int,score:double,chance:double>"
 
 
@@ -56,20 +59,22 @@ class _Remember(dict):
 
 @dataclass
 class ToxicityModel:
-    weights: np.ndarray  # per bucket, at least 0
+    weights: np.ndarray  # per bucket, 0 or at least LEAST
     decay: float         # chance of a segment scoring s or more starting at a word: exp(-decay * s)
 
 
 def _class_counts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per feature and class, how often it occurs and in how many documents."""
     seen = _Remember(buckets)
-    counts = np.zeros((2, BUCKETS), np.int64)
+    words, documents = np.zeros((2, BUCKETS), np.int64), np.zeros((2, BUCKETS), np.int64)
     for part in parts:
         for text, toxic in zip(texts_of(part.column(0)), part.column(1).to_pylist(), strict=True):
-            found = {b for word in set(WORD.findall(text.lower())) for b in seen[word]}
-            counts[toxic, np.fromiter(found, np.int64, len(found))] += 1
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch([pa.array(used), pa.array(counts[1, used]), pa.array(counts[0, used])],
-                          names=["bucket", "toxic", "clean"])
+            times = Counter(WORD.findall(text.lower()))
+            found = np.array([seen[word] for word in times], np.int64).reshape(-1, 2)
+            np.add.at(words[toxic], found, np.fromiter(times.values(), np.int64, len(times))[:, None])
+            documents[toxic, np.unique(found)] += 1
+    used = np.flatnonzero(words.any(axis=0))
+    yield pa.record_batch([pa.array(c) for c in (used, *words[:, used], *documents[:, used])], names=["bucket", *COUNTS])
 
 
 def learn(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> ToxicityModel:
@@ -79,15 +84,18 @@ def learn(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS
     ignored. Without labels of both kinds no word is toxic. At most BUCKETS rows reach the driver.
     """
     rows = with_labels(docs.select("doc_id", "text"), labels, "toxic", labelled_rows)
-    table = (rows.select("text", "toxic").mapInArrow(_class_counts, "bucket long, toxic long, clean long")
-             .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow())
-    counts = np.full((2, BUCKETS), PRIOR)
+    table = (rows.select("text", "toxic")
+             .mapInArrow(_class_counts, ", ".join(["bucket long", *(f"{c} long" for c in COUNTS)]))
+             .groupBy("bucket").agg(*(F.sum(c).alias(c) for c in COUNTS)).toArrow())
+    counts = np.full((len(COUNTS), BUCKETS), PRIOR)
     used = table["bucket"].to_numpy()
-    for k, name in enumerate(("clean", "toxic")):
+    for k, name in enumerate(COUNTS):
         counts[k, used] += table[name].to_numpy()
-    clean, toxic = counts
+    clean, toxic, clean_documents, toxic_documents = counts
     log_odds = np.log(toxic / (toxic.sum() - toxic)) - np.log(clean / (clean.sum() - clean))
-    weights = np.maximum(0, log_odds - DOUBT * np.sqrt(1 / toxic + 1 / clean))
+    # One document may repeat a word many times, so certainty comes from the number of documents.
+    weights = log_odds - DOUBT * np.sqrt(1 / toxic_documents + 1 / clean_documents)
+    weights[weights < LEAST] = 0
     if toxic.sum() <= PRIOR * BUCKETS or clean.sum() <= PRIOR * BUCKETS:
         weights[:] = 0
     return ToxicityModel(weights.astype(np.float32), _decay(clean / clean.sum(), weights - DRIFT))
@@ -135,7 +143,8 @@ def maximal_segments(places: Sequence[int], scores: Sequence[float], drift: floa
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every whole text: doc_id, score (0 to 1) and the significant toxic passages in it.
 
-    Passages are character ranges with their score and their chance in clean text of that length.
+    Passages are character ranges with their score and their chance in clean text of that length. The
+    n-th occurrence of a word in a text adds 1/n of its score, since clean texts repeat themselves too.
     Null, empty and wordless texts have no passage and the lowest score. Rows that repeat are scored
     each; other columns of `docs` are ignored.
     """
@@ -148,7 +157,11 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for text in texts_of(part.column(1)):
                 words = WORD.findall(text.lower())
                 weight = np.fromiter(map(weight_of.__getitem__, words), np.float64, len(words))
-                places = np.flatnonzero(weight > DRIFT)
+                places, times = np.flatnonzero(weight > DRIFT), Counter()
+                for place in places:
+                    times[words[place]] += 1
+                    weight[place] /= times[words[place]]
+                places = places[weight[places] > DRIFT]
                 evidence, found = 0.0, []
                 if len(places):
                     spans = [m.span() for m in WORD.finditer(text)]

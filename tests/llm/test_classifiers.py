@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from starling.llm import labelled, quality, toxicity
+from starling.session import store
 
 
 def test_maximal_segments_equal_a_recursive_definition():
@@ -35,10 +36,11 @@ def _rates(scored, labels, label, predicted):
 
 def test_toxic_documents_are_found(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
-    docs = docs.where("lang = 'en'")  # in the other languages nothing tells these toxic texts from clean ones
     scored = toxicity.score_documents(docs, toxicity.learn(docs, labels.where(~labelled.held_out())))
-    clean, toxic = _rates(scored.withColumn("bad", F.col("score") >= 0.5), labels, "toxic", "bad")
-    assert clean > 0.99 and toxic > 0.9, (clean, toxic)
+    scored = store(scored.withColumn("bad", F.col("score") >= 0.5), "scored")
+    for some in ("lang = 'en'", "lang <> 'en'"):
+        clean, toxic = _rates(scored.join(docs.where(some).select("doc_id"), "doc_id"), labels, "toxic", "bad")
+        assert clean > 0.99 and toxic > 0.9, (some, clean, toxic)
     r = scored.where("score > 0.9").join(docs.select("doc_id", "text"), "doc_id").first()
     assert all(0 <= p.start < p.stop <= len(r.text) for p in r.passages)
 

@@ -7,74 +7,64 @@ that state it, in order. Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Known licence sentences, lower-case with single spaces between letters and digits.
-SENTENCES = {
-    "apache-notice": "licensed under the apache license version 2 0",
-    "apache-compliance": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at http www apache org licenses license 2 0",
-    "mit-notice": "released under the mit license",
-    "mit-licensed": "licensed under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                 "associated documentation files the software to deal in the software without restriction including "
-                 "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
-                 "copies of the software and to permit persons to whom the software is furnished to do so subject to "
-                 "the following conditions",
-    "mit-condition": "the above copyright notice and this permission notice shall be included in all copies or "
-                     "substantial portions of the software",
-    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee "
-                 "is hereby granted provided that the above copyright notice and this permission notice appear in "
-                 "all copies",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
-                 "provided that the following conditions are met",
-    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and "
-                  "the following disclaimer",
-    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions "
-                  "and the following disclaimer in the documentation and or other materials provided with the "
-                  "distribution",
-    "bsd-name": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                "promote products derived from this software without specific prior written permission",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                "general public license as published by the free software foundation either version 3 of the license "
-                "or at your option any later version",
-    "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                 "general public license as published by the free software foundation either version 2 of the "
-                 "license or at your option any later version",
-    "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by-nc-notice": "licensed under cc by nc 4 0",
-    "cc-by-notice": "licensed under cc by 4 0",
-    "cc-by-sa-notice": "licensed under cc by sa 4 0",
-    "cc-by-work": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc-by-sa-work": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
-    "cc0-notice": "this work is dedicated to the public domain under cc0 1 0",
-}
-
-# Licence (SPDX name) and the identifiers of its sentences, in order; longer rules win where both match.
-RULES = [
-    ("Apache-2.0", ["apache-notice", "apache-compliance", "apache-copy"]),
-    ("Apache-2.0", ["apache-notice"]),
-    ("MIT", ["mit-grant", "mit-condition"]),
-    ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-licensed"]),
-    ("ISC", ["isc-grant"]),
-    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-name"]),
-    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
-    ("GPL-2.0-or-later", ["gpl2-free"]),
-    ("MPL-2.0", ["mpl-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
-    ("CC-BY-4.0", ["cc-by-notice"]),
-    ("CC-BY-4.0", ["cc-by-work"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-work"]),
-    ("CC0-1.0", ["cc0-notice"]),
+_BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+_GPL_TERMS = """you can redistribute it and/or modify it under the terms of the GNU General Public License as published by
+the Free Software Foundation{} either version {} of the License, or (at your option) any later version."""
+
+# Licence (SPDX name), the name of a notice that states it, and the notice as its publisher words it. Where authors
+# often change or leave out a part, the part that states the licence is listed by itself too.
+NOTICES = [
+    ("Apache-2.0", "apache-header", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""),
+    ("Apache-2.0", "apache-license", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("Apache-2.0", "apache-notice", "Licensed under the Apache License, Version 2.0."),
+    ("MIT", "mit-grant", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+and associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software."""),
+    ("MIT", "mit-notice", "Released under the MIT License."),
+    ("MIT", "mit-licensed", "Licensed under the MIT License."),
+    ("ISC", "isc-grant", """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all
+copies."""),
+    ("BSD-3-Clause", "bsd-3", f"""{_BSD_2}
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""),
+    ("BSD-2-Clause", "bsd-2", _BSD_2),
+    ("GPL-3.0-only", "gpl3-notice", "This work is licensed under the GNU General Public License, version 3."),
+    *((f"GPL-{version}.0-or-later", f"gpl{version}-{name}{part}", start + _GPL_TERMS.format(stop, version))
+      for version in (2, 3) for part, stop in (("", ","), ("-either", ";"))
+      for name, start in (("free", "This program is free software: "), ("comma", "This program is free software, "),
+                          ("terms", ""))),
+    ("MPL-2.0", "mpl-notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("CC-BY-NC-4.0", "cc-by-nc-notice", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "cc-by-notice", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "cc-by-work",
+     "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "cc-by-sa-notice", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "cc-by-sa-work",
+     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC0-1.0", "cc0-notice", "This work is dedicated to the public domain under CC0 1.0."),
 ]
 
-SENTENCE_END = r"[.!?:;]+(?=\s)|\n\s*\n"
+# A stop, but not that of "v. 2.0", or a line without letters and digits, such as an empty line of a comment.
+SENTENCE_END = r"(?<!\b[vV])[.!?:;]+(?=\s)|\n[^\p{L}\p{N}\n]*\n"
 
 
 def normalised(text: Column) -> Column:
@@ -95,6 +85,21 @@ def sentences(text: Column) -> Column:
     return F.concat(by_line, cut(text, F.lit(-1)))
 
 
+def known_sentences(spark: SparkSession) -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
+    """Sentences by identifier, and rules (licence, identifiers in order), of all NOTICES.
+
+    Notices are cut and normalised by the expressions that documents go through, so they always agree.
+    Item numbers and other sentences without letters are left out.
+    """
+    cut = F.filter(F.transform(F.split("text", SENTENCE_END), normalised), lambda s: s.rlike(r"\p{L}"))
+    notices = spark.createDataFrame(NOTICES, "license string, name string, text string")
+    ids, rules = {}, []
+    for license, name, plain in notices.select("license", "name", cut).collect():
+        rules.append((license, [ids.setdefault(s, f"{name}-{k}" if len(plain) > 1 else name)
+                                for k, s in enumerate(plain, 1)]))
+    return {i: s for s, i in ids.items()}, rules
+
+
 def find_licenses(docs: DataFrame, known: dict[str, str] | None = None,
                   rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """Licences stated in whole documents (doc_id, text): a row for each document that states any.
@@ -102,10 +107,12 @@ def find_licenses(docs: DataFrame, known: dict[str, str] | None = None,
     Returns doc_id, licenses (sorted SPDX names) and sentences (identifiers found, in order). Rules match
     where their sentences follow one another among a document's licence sentences. A rule that
     is the beginning of a longer matching one is left out. Null and empty texts state nothing; documents
-    that share a doc_id are read as one; other columns are ignored.
+    that share a doc_id are read as one; other columns are ignored. `known` and `rules` replace, together,
+    those of `known_sentences`.
     """
     spark = docs.sparkSession
-    known, rules = known or SENTENCES, rules or RULES
+    if known is None or rules is None:
+        known, rules = known_sentences(spark)
     names = F.broadcast(spark.createDataFrame([(s, i) for i, s in known.items()], "plain string, id string"))
     found = (docs.select("doc_id", F.posexplode(sentences(F.col("text"))).alias("place", "part"))
              .select("doc_id", "place", (F.col("part.line") < 0).alias("wrapped"),

@@ -36,3 +36,54 @@ def test_longer_rules_win(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.licenses for r in licenses.find_licenses(frame, known, rules).collect()}
     assert got == {1: ["AB"], 2: ["A"], 3: ["AB", "BC"]}
+
+
+# The notices as their publishers print them, line ends included.
+APACHE = """Copyright 2020 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS."""
+GPL_3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+GPL_2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_3 = f"""{BSD_2}
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+def test_official_notices(spark):
+    printed = [("Apache-2.0", APACHE), ("GPL-3.0-or-later", GPL_3), ("GPL-2.0-or-later", GPL_2), ("MPL-2.0", MPL),
+               ("BSD-2-Clause", BSD_2), ("BSD-3-Clause", BSD_3), ("MIT", MIT)]
+    printed += [(name, text) for name, _, text in licenses.NOTICES]
+    forms = (str, lambda t: f"int x;\n/*\n{textwrap.indent(t, ' * ', lambda line: True)}\n */\nint y;")
+    rows = [(name, form(text)) for name, text in printed for form in forms]
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(frame).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(rows)}

@@ -152,7 +152,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
 
     The payload is the page in UTF-8, empty for null. Of pages with equal payloads of `least_revisit_bytes`
     or more, the one with the largest page_id is a response and the others revisit it. A null or empty url becomes
-    urn:page:<id>. Repeated rows are written each; an empty table gives an empty manifest; other columns are
+    urn:page:<id>. Repeated rows and versions of a page are written each; an empty table gives an empty manifest; other columns are
     ignored. `folder` must be a place that all executors reach, as a URI or an absolute path.
     """
     spark = pages.sparkSession
@@ -164,18 +164,18 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
                       .agg(F.max("page_id").alias("original"), F.min("page_id").alias("least"))
                       .where("original > least").select("digest", "original"), "originals")
     revisits = beside_texts(facts.join(originals, "digest").where("page_id < original")
-                     .select("page_id", F.col("original").alias("refers_to")).distinct(), "revisits")
+                     .select("page_id", "digest", F.col("original").alias("refers_to")).distinct(), "revisits")
     total, shards = facts.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0], 1
     shards = max(1, -(-total // shard_bytes))
     ids = np.sort(sample(facts.select("page_id"), "page_id", CUT_SAMPLE).toArrow()["page_id"].to_numpy())
     cuts = sorted({int(ids[len(ids) * k // shards]) for k in range(1, shards)}) if len(ids) else []
-    marked = rows.join(revisits, "page_id", "left").select(
+    marked = rows.join(revisits, ["page_id", "digest"], "left").select(
         _shard(F.col("page_id"), cuts).alias("shard"), "page_id", "url",
         F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"), "size", "digest", "refers_to")
     spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(
         spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder))
     # With four partitions a shard, few tasks get more than one.
-    written = store(marked.repartition(4 * len(cuts) + 4, "shard").sortWithinPartitions("shard", "page_id", "url")
+    written = store(marked.repartition(4 * len(cuts) + 4, "shard").sortWithinPartitions("shard", "page_id", "url", "digest")
                     .mapInArrow(_write_shards(folder, file_bytes, level, date), MANIFEST), "written-archives")
     manifest = f"{folder.rstrip('/')}/manifest"
     written.repartition("file").mapInArrow(_publish(folder), MANIFEST).write.parquet(manifest)

@@ -28,6 +28,14 @@ def test_round_trip(spark):
             assert r.payload == (payload if first == i else None)
 
 
+def test_versions_of_a_page_keep_their_payloads(spark):
+    rows = [(1, "u", "same"), (1, "u", "other"), (2, "u", "same"), (3, "u", "third"), (1, "u", "third")]
+    folder = scratch_path(spark, "warc-test")
+    manifest = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    got = [(r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_archives(manifest, folder).collect()]
+    assert sorted(got, key=repr) == [(1, 2, None), (1, 3, None), (1, None, b"other"), (2, None, b"same"), (3, None, b"third")]
+
+
 def test_same_pages_give_the_same_files(spark):
     frame = spark.createDataFrame([(i, None, f"page {i % 50}" * 50) for i in range(300)], "page_id long, url string, html string")
     made = []

@@ -6,7 +6,7 @@ documents it keeps; the last returns their token pieces with places in training
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import decontaminate, packing, quality, simhash, toxicity
@@ -15,20 +15,36 @@ from starling.llm.joins import beside_texts
 from starling.session import store
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`docs` without those whose doc_id is in `rejected`."""
-    return docs.join(beside_texts(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
+def _row(*columns: str) -> Column:
+    """What tells a row from others, also if its doc_id is null or repeats: the doc_id and a digest of `columns`.
+
+    Rows without a doc_id sort last.
+    """
+    content = F.concat_ws("\0", *(F.coalesce(c, F.lit("")) for c in columns))
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                    F.unhex(F.md5(content)).alias("digest"))
+
+
+def _without(docs: DataFrame, rejected: DataFrame, *columns: str) -> DataFrame:
+    """`docs` without the rows whose `_row(*columns)` is the only column of `rejected`."""
+    ids = beside_texts(rejected.toDF("row").select(F.col("row.id").alias("_id"), F.col("row.digest").alias("_digest"))
+                       .distinct(), "rejected")
+    row = _row(*columns)
+    return docs.join(ids, row["digest"].eqNullSafe(ids["_digest"]) & row["id"].eqNullSafe(ids["_id"]), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without significant toxic passages."""
     model = toxicity.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(docs, toxicity.score_documents(docs, model).where("score >= 0.5"))
+    scored = toxicity.score_documents(docs.withColumn("doc_id", _row("text")), model)
+    return _without(docs, scored.where("score >= 0.5").select("doc_id"), "text")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of good quality."""
-    return _without(docs, quality.score_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("not good"))
+    seen = ("text", "source", "lang")
+    scored = quality.score_quality(docs.withColumn("_row", _row(*seen)), spark.read.parquet(f"{folder}/labels.parquet"), "_row")
+    return _without(docs, scored.where("not good").select("_row"), *seen)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +52,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Documents without a doc_id cannot be told apart and all stay.
     """
-    kept = _without(docs, simhash.near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")))
+    groups = simhash.near_duplicates(docs.withColumn("doc_id", _row("text")))
+    kept = _without(docs, groups.where("doc_id.id IS NOT NULL AND doc_id <> component_id").select("doc_id"), "text")
     repeated = beside_texts(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"),
                             "repeated")
     if repeated.isEmpty():
@@ -47,7 +64,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    return _without(docs, decontaminate.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    found = decontaminate.find_passages(docs.withColumn("doc_id", _row("text")), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _without(docs, found.select("doc_id"), "text")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -57,17 +57,19 @@ def page_view(text: str, source: str | None, lang: str | None) -> list[float]:
             *np.sqrt(np.bincount(raw, minlength=256) @ _CLASSES / n), *names]
 
 
-def describe(docs: DataFrame) -> DataFrame:
-    """doc_id with both descriptions of each document (text, source, lang); nulls count as empty."""
+def describe(docs: DataFrame, *also: str) -> DataFrame:
+    """doc_id with both descriptions of each document (text, source, lang), and the columns `also`; nulls count as empty."""
     def views(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             about = zip(texts_of(part.column(1)), part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)
             rows = [(word_view(text), page_view(text, source, lang)) for text, source, lang in about]
             yield pa.record_batch([part.column(0), *(pa.array([r[k] for r in rows], pa.list_(pa.float32()))
-                                                     for k in (0, 1))], names=["doc_id", "words", "page"])
+                                                     for k in (0, 1)), *part.columns[4:]],
+                                  names=["doc_id", "words", "page", *also])
 
-    return docs.select("doc_id", "text", "source", "lang").mapInArrow(
-        views, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, words array<float>, page array<float>")
+    kinds = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", *also)]
+    return docs.select("doc_id", "text", "source", "lang", *also).mapInArrow(
+        views, ", ".join([kinds[0], "words array<float>", "page array<float>", *kinds[1:]]))
 
 
 @dataclass
@@ -147,20 +149,20 @@ def co_train(described: DataFrame, labels: DataFrame, rounds: int = ROUNDS, labe
     return QualityModel((models[0], models[1]), Logistic.fit(odds, y[judged]))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, *also: str) -> DataFrame:
     """Score all documents: doc_id, score (0 to 1, higher is better) and good (score of 0.5 or more).
 
-    docs: doc_id, text, source, lang, any of them null; other columns are ignored and repeated rows
-    are scored each. Without labels of both kinds every document scores 1.
+    docs: doc_id, text, source, lang, any of them null; of other columns, those named in `also` are
+    returned too. Repeated rows are scored each. Without labels of both kinds every document scores 1.
     """
-    described = store(describe(docs), "quality-views")
+    described = store(describe(docs, *also), "quality-views")
     model = co_train(described, labels)
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             views = (_matrix(part.column(1), WORD_COLUMNS), _matrix(part.column(2), PAGE_COLUMNS))
             scores = model.score(views) if model else np.ones(part.num_rows)
-            yield pa.record_batch([part.column(0), pa.array(scores)], names=["doc_id", "score"])
+            yield pa.record_batch([part.column(0), pa.array(scores), *part.columns[3:]], names=["doc_id", "score", *also])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return described.mapInArrow(score, f"doc_id {kind}, score double").withColumn("good", F.col("score") >= 0.5)
+    kinds = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", *also)]
+    return described.mapInArrow(score, ", ".join([kinds[0], "score double", *kinds[1:]])).withColumn("good", F.col("score") >= 0.5)

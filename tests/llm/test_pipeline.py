@@ -1,6 +1,7 @@
 """The pipeline drops what its stages reject and keeps clean documents."""
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 from starling.llm import jobs
 
@@ -35,3 +36,17 @@ def test_one_row_stays_of_copies_and_repeated_rows(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(repr, (r.doc_id for r in kept.collect()))) == ["1", "3", "None"]
+
+
+def test_rejected_rows_go_whatever_their_doc_id(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    given = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_poor, corpus_pipeline.drop_benchmark):
+        kept = stage(spark, given, folder).select("doc_id")
+        bad = given.join(kept, "doc_id", "left_anti").orderBy("doc_id").limit(1)
+        good = given.join(kept, "doc_id").orderBy("doc_id").limit(1)
+        # A rejected text without an id, and one that shares its id with a clean text.
+        odd = bad.withColumn("doc_id", F.lit(None).cast("long")).union(bad.withColumn("doc_id", F.lit(-1).cast("long")))
+        odd = odd.union(good.withColumn("doc_id", F.lit(-1).cast("long")))
+        left = stage(spark, given.union(odd), folder).where("doc_id IS NULL OR doc_id = -1").collect()
+        assert [(r.doc_id, r.text) for r in left] == [(-1, good.first().text)], stage.__name__

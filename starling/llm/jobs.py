@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import chat, decontaminate, licenses, packing, quality, simhash, token_counts, topk, toxicity, warc
+from starling.llm import (chat, decontaminate, licenses, packing, quality, ranked_search, repeats, simhash, token_counts, topk,
+                          toxicity, warc)
 from starling.llm.encoding import default_tokenizer, load_encoder
 from starling.llm.labelled import held_out
 from starling.session import scratch_path
@@ -98,3 +99,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents by fingerprint."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents without the passages of 50 words and more that an earlier document holds."""
+    return repeats.without_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

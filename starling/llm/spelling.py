@@ -25,7 +25,7 @@ LETTERS = "A-Za-zÀ-ÿ"
 WORD = re.compile(f"[{LETTERS}]+")
 LEAST_LETTERS = 5
 LEAST_COUNT = 3
-WORDS_HELD = 300_000  # counts held by a task before it passes them on
+WORDS_HELD = 100_000  # counts held by a task before it passes them on
 # Letters from common to rare in Western European languages: dealt in turn, they give parts of equal weight.
 BY_FREQUENCY = "entaiorhuscldgbmfpvwkzyqxj"
 REPLACED_PARTS, MOVED_PARTS = 6, 4

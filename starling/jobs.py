@@ -517,7 +517,7 @@ def run_layer_staging(spark: SparkSession, folder: str) -> DataFrame:
 
     try:
         with run.layer():
-            loads.stage_raw(run, loads.raw_batches_replay(run, landed, last), last, result)
+            loads.stage_raw(run, loads.raw_batches_replay(run, landed, last), result)
         note("raw")
         with run.layer():
             loads.stage_clean(run, result)

@@ -83,3 +83,14 @@ def raise_on_duplicates(df: DataFrame, keys: Sequence[str], message: str) -> Dat
                           F.raise_error(F.concat(F.lit(message + ": "), F.coalesce(first_key, F.lit("NULL")))))
                    .otherwise(F.lit(True)))
             .drop("_dup_n"))
+
+
+def in_ranges(df: DataFrame, key: str, ranges: DataFrame, width: int = 2**16) -> DataFrame:
+    """Add the columns of the row of `ranges` whose whole numbers `first` to `last` include `key`; ranges don't overlap.
+
+    Both sides are joined by blocks of `width` numbers, so no row is compared with all ranges.
+    """
+    blocks = F.sequence(F.floor(F.col("first") / width), F.floor(F.col("last") / width))
+    cut = ranges.withColumn("_block", F.explode(blocks))
+    found = df.withColumn("_block", F.floor(F.col(key) / width)).join(cut, "_block")
+    return found.where(F.col(key).between(F.col("first"), F.col("last"))).drop("_block", "first", "last")

@@ -11,25 +11,28 @@ A load has three stages over a `Warehouse`:
 
 Nothing is visible until `publish`; a failure discards the run's staged folders and leaves the
 published tables and cursors as they were. A source with no new rows leaves its clean and star
-tables untouched. A replay run may cover several loads at once (catch-up): the merges apply them
+tables untouched. Loads may come late, out of order or a second time: each layer records which raw
+folders it has taken in, and loads count in the order of their times. A replay run may cover several loads at once (catch-up): the merges apply them
 in load-time order, so the result equals running the loads one by one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starling import schemas
 from starling.functions.calendar import CALENDAR_END, CALENDAR_START, add_missing_days, build_calendar
 from starling.operators.cleanse import SPECS, cleanse
 from starling.operators import history
 from starling.operators.history import LOAD
-from starling.operators.keys import max_key
+from starling.operators.keys import in_ranges, max_key, running_offsets
 from starling.plans import reports
 from starling.plans.star import FACT_VALUES, GOLD_INPUT, GOLD_ORDER, LOOKUPS, StarBuild
 from starling.session import materialize
@@ -44,6 +47,10 @@ CLEAN_FROM_RAW = {
 }
 # Layer and name of the stored monthly category summary.
 MONTHLY_SUMMARY = ("marts", "monthly_category_ratings")
+# Layer and name of the log of dimension keys looked up, one row per linking table and load.
+LOOKUP_LOG = ("audit", "lookups")
+LOOKUP_LOG_SCHEMA = T.StructType.fromDDL(
+    "table_name string, ingested_at timestamp, cleaned_rows bigint, kept_rows bigint, missing map<string, bigint>")
 
 
 @dataclass
@@ -92,25 +99,24 @@ def raw_batches_replay(run: Run, landed: Mapping[str, DataFrame], upto: dt.datet
     return out
 
 
-def _behind(run: Run, layer: str, raw: str) -> bool:
-    """Whether the raw table holds loads that `layer` has not taken in yet."""
-    return run.marks.get(f"landed.{raw}") != run.marks.get(f"{layer}.{raw}")
+# The folders that runs added to a raw table, each with the first and last load time in it (microseconds).
+Folders = dict[str, list[int]]
 
 
-def _pending(run: Run, layer: str, raw: str) -> DataFrame:
-    """Raw rows of the loads that `layer` has not taken in yet, also those of runs in which it failed."""
-    rows, since = run.read("bronze", raw), run.marks.get(f"{layer}.{raw}")
-    return rows if since is None else rows.where(F.col("_ingested_at") > F.lit(dt.datetime.fromisoformat(str(since))))
+def _loads_of(run: Run, raw: str) -> Folders:
+    return run.marks.get(f"loads.{raw}", {})
 
 
-def _caught_up(run: Run, layer: str) -> None:
-    """Move the layer's cursors to the newest landed loads; they are published with the layer's tables."""
-    for raw in set(CLEAN_FROM_RAW.values()):
-        if (landed := run.marks.get(f"landed.{raw}")) is not None:
-            run.mark(f"{layer}.{raw}", landed)
+def _load_times(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.count("*").alias("rows"), F.unix_micros(F.min("_ingested_at")).alias("first"),
+                    F.unix_micros(F.max("_ingested_at")).alias("last"))
 
 
-def stage_raw(run: Run, batches: Mapping[str, DataFrame], run_time: dt.datetime, result: LoadResult) -> None:
+def _raw_rows(run: Run, raw: str, folders: Iterable[str]) -> DataFrame:
+    return schemas.in_declared_types(run.read("bronze", raw, folders=folders), schemas.raw_schema(raw))
+
+
+def stage_raw(run: Run, batches: Mapping[str, DataFrame], result: LoadResult) -> None:
     """Append the new rows of every source to the raw layer; sources without any are left alone."""
     for table, batch in batches.items():
         if batch.isEmpty():
@@ -118,89 +124,160 @@ def stage_raw(run: Run, batches: Mapping[str, DataFrame], run_time: dt.datetime,
             continue
         path = run.append("bronze", table, batch)
         result.written.append(f"bronze.{table}")
-        result.new_rows[table] = int(run.spark.read.schema(batch.schema).parquet(path).count())
-        run.mark(f"landed.{table}", run_time.isoformat())
+        landed = _load_times(run.read("bronze", table, folders=[path])).first()
+        result.new_rows[table] = landed.rows
+        run.mark(f"loads.{table}", {**_loads_of(run, table), path: [landed.first, landed.last]})
 
 
 def stage_clean(run: Run, result: LoadResult) -> None:
-    """Replace each clean table whose raw table has new loads by the newest of them, cleaned."""
-    for clean, raw_name in CLEAN_FROM_RAW.items():
-        if not _behind(run, "silver", raw_name):
+    """Replace each clean table by the cleaned rows of its newest load, if it does not hold them yet.
+
+    A load that comes late but is older than others changes nothing here.
+    """
+    for clean, raw in CLEAN_FROM_RAW.items():
+        loads = _loads_of(run, raw)
+        newest = max((last for _, last in loads.values()), default=None)
+        held = [newest, sorted(path for path, (_, last) in loads.items() if last == newest)]
+        if held == run.marks.get(f"clean.{clean}", [None, []]):
             continue
-        rows = _pending(run, "silver", raw_name)
-        newest = rows.agg(F.max("_ingested_at").alias("_ingested_at"))
-        latest = cleanse(rows.join(F.broadcast(newest), "_ingested_at", "left_semi"), SPECS[clean])
-        run.replace("silver", clean, schemas.conform(latest, schemas.SILVER[clean]))
+        if newest is None:
+            run.clear("silver", clean, schemas.SILVER[clean])
+        else:
+            rows = _raw_rows(run, raw, held[1]).where(F.col("_ingested_at") == F.timestamp_micros(F.lit(newest)))
+            run.replace("silver", clean, schemas.conform(cleanse(rows, SPECS[clean]), schemas.SILVER[clean]))
+        run.mark(f"clean.{clean}", held)
         result.written.append(f"silver.{clean}")
-    _caught_up(run, "silver")
+
+
+def _star_to_extend(run: Run) -> tuple[dict, dict[str, list[str]]]:
+    """The newest state whose star schema holds no load as late as one that it lacks, and the raw folders it lacks.
+
+    Usually this is the current state. If a load comes late or once more, it is one from before that load; if
+    raw rows were withdrawn, one from before they came.
+    """
+    landed = {raw: _loads_of(run, raw) for raw in CLEAN_FROM_RAW.values()}
+    for state in run.history():
+        merged, until = state["marks"].get("star.merged", {}), state["marks"].get("star.until")
+        lacking = {raw: [path for path in folders if path not in merged.get(raw, [])] for raw, folders in landed.items()}
+        intact = all(set(merged.get(raw, [])) <= folders.keys() for raw, folders in landed.items())
+        if intact and all(until is None or landed[raw][path][0] > until for raw in lacking for path in lacking[raw]):
+            return state, lacking
+    raise AssertionError("an empty state can always be extended")
 
 
 def stage_star(run: Run, result: LoadResult, after_table: Callable[[str], None] | None = None) -> None:
-    """Merge the loads that the star schema has not taken in yet; `after_table` is called with each table merged."""
+    """Merge the loads that the star schema has not taken in yet; `after_table` is called with each table merged.
+
+    Loads count in the order of their times, not of their arrival: after a late load, the star schema goes back
+    to its last state before it, and all later loads are merged again in the same pass.
+    """
+    published = run.state()["tables"]
+    state, lacking = _star_to_extend(run)
+    if state["marks"] is not run.marks:
+        for g in GOLD_ORDER:
+            run.restore("gold", g, state, schemas.GOLD[g])
+        run.restore(*LOOKUP_LOG, state, LOOKUP_LOG_SCHEMA)
     cleaned = {
-        clean: materialize(cleanse(_pending(run, "gold", raw_name).withColumn(LOAD, F.col("_ingested_at")),
+        clean: materialize(cleanse(_raw_rows(run, raw, lacking[raw]).withColumn(LOAD, F.col("_ingested_at")),
                                    SPECS[clean], carry=[LOAD]))
-        for clean, raw_name in CLEAN_FROM_RAW.items() if _behind(run, "gold", raw_name)}
-    targets = {g: run.read("gold", g) for g in GOLD_ORDER}
-    calendar = run.read("gold", "dim_date")
-    if calendar.isEmpty():
-        calendar = build_calendar(run.spark, CALENDAR_START, CALENDAR_END)
-        run.replace("gold", "dim_date", calendar)
+        for clean, raw in CLEAN_FROM_RAW.items() if lacking[raw]}
+    if cleaned:
+        targets = {g: run.read("gold", g) for g in GOLD_ORDER}
         calendar = run.read("gold", "dim_date")
-    star = StarBuild(run.spark, cleaned, targets, calendar)
-    for g in GOLD_ORDER:
-        if GOLD_INPUT[g] not in cleaned:
-            continue
-        if g == "fact_review":
-            result.fact_years = _merge_fact_by_year(run, star)
-        else:
-            run.replace("gold", g, star.table(g))
-        if g in LOOKUPS:
-            lost = star.lookup_counts(g).agg(F.coalesce(F.sum(F.col("cleaned_rows") - F.col("kept_rows")), F.lit(0)))
-            result.dropped[g] = lost.first()[0]
-        result.written.append(f"gold.{g}")
-        if after_table is not None:
-            after_table(g)
-    _caught_up(run, "gold")
+        if calendar.isEmpty():
+            calendar = build_calendar(run.spark, CALENDAR_START, CALENDAR_END)
+            run.replace("gold", "dim_date", calendar)
+            calendar = run.read("gold", "dim_date")
+        star = StarBuild(run.spark, cleaned, targets, calendar)
+        for g in GOLD_ORDER:
+            if GOLD_INPUT[g] not in cleaned:
+                continue
+            if g == "fact_review":
+                _merge_fact_by_year(run, star)
+            else:
+                run.replace("gold", g, star.table(g))
+            if after_table is not None:
+                after_table(g)
+        _log_lookups(run, star, [g for g in LOOKUPS if GOLD_INPUT[g] in cleaned], result)
+    merged = {raw: sorted(_loads_of(run, raw)) for raw in CLEAN_FROM_RAW.values()}
+    run.mark("star.merged", merged)
+    run.mark("star.until", max((_loads_of(run, raw)[path][1] for raw in merged for path in merged[raw]), default=None))
+    now = run.state()["tables"]
+    result.written += [f"gold.{g}" for g in GOLD_ORDER if now.get(f"gold.{g}") != published.get(f"gold.{g}")]
+    before, after = (tables.get("gold.fact_review", {}).get("partitions", {}) for tables in (published, now))
+    result.fact_years = sorted(int(y) for y in before.keys() | after.keys() if before.get(y) != after.get(y))
+
+
+def _log_lookups(run: Run, star: StarBuild, tables: Sequence[str], result: LoadResult) -> None:
+    """Keep, per linking table and load, how many rows were kept and how many lacked which dimension key."""
+    logs = []
+    for g in tables:
+        dimensions = [sk.removesuffix("_key") for _, _, sk in LOOKUPS[g]]
+        missing = [column for d in dimensions for column in (F.lit(d), F.col(f"missing_{d}"))]
+        logs.append(star.lookup_counts(g).select(F.lit(g).alias("table_name"), F.col(LOAD).alias("ingested_at"), "cleaned_rows",
+                                                 "kept_rows", F.create_map(*missing).alias("missing")))
+    if logs:
+        path = run.append(*LOOKUP_LOG, schemas.conform(reduce(DataFrame.unionByName, logs), LOOKUP_LOG_SCHEMA))
+        lost = run.read(*LOOKUP_LOG, folders=[path]).groupBy("table_name").agg(F.sum(F.col("cleaned_rows") - F.col("kept_rows")))
+        result.dropped |= {g: 0 for g in tables} | dict(map(tuple, lost.collect()))
+
+
+def facts_with_load(wh: Warehouse) -> DataFrame:
+    """The published review fact with `loaded_at`, the time of the load that brought each row.
+
+    A load's facts have consecutive keys, so the numbers of rows that loads kept tell where each begins.
+    """
+    kept = wh.read(*LOOKUP_LOG).where("table_name = 'fact_review'").withColumnRenamed("ingested_at", "loaded_at")
+    first = running_offsets(kept, "loaded_at", "kept_rows", base=1, out="first")  # one row per load
+    ranges = kept.join(first, "loaded_at").select("loaded_at", "first", (F.col("first") + F.col("kept_rows") - 1).alias("last"))
+    return in_ranges(wh.read("gold", "fact_review"), "review_key", ranges.where("first <= last"))
 
 
 def withdraw_load(wh: Warehouse, load_time: dt.datetime) -> LoadResult:
     """Take out all raw rows that landed at `load_time` and restore the other layers as if they never had.
 
-    Of the raw layer only folders that hold such rows are written again. Later keys and versions depend on
-    what the load brought, so the star schema is merged anew from the remaining loads. All layers are
-    published together; if nothing landed at that time, nothing changes.
+    Of the raw layer only folders that hold such rows are written again. The star schema goes back to its state
+    before that load, and later ones are merged anew. All layers are published together, and the stored monthly
+    summary follows if there is one; if nothing landed at that time, nothing changes.
     """
     run = wh.begin()
     result = LoadResult(run.run_id, version=run.base["version"])
     try:
         for raw in schemas.SOURCE:
-            if run.remove_rows("bronze", raw, F.col("_ingested_at") == F.lit(load_time)):
-                result.written.append(f"bronze.{raw}")
+            moved = run.remove_rows("bronze", raw, F.col("_ingested_at") == F.lit(load_time))
+            if not moved:
+                continue
+            loads = {path: times for path, times in _loads_of(run, raw).items() if path not in moved}
+            for path in filter(None, moved.values()):
+                left = _load_times(run.read("bronze", raw, folders=[path])).first()
+                loads[path] = [left.first, left.last]
+            run.mark(f"loads.{raw}", loads)
+            result.written.append(f"bronze.{raw}")
         if not result.written:
             return result
-        for raw in set(CLEAN_FROM_RAW.values()):
-            for layer in ("silver", "gold"):
-                run.marks.pop(f"{layer}.{raw}", None)
-        for g in GOLD_ORDER:
-            run.clear("gold", g, schemas.GOLD[g])
         stage_clean(run, result)
         stage_star(run, result)
-        return _finish(run, result)
+        result.version = run.publish(AUDITS)
     except BaseException:
         run.discard()
         raise
+    if ".".join(MONTHLY_SUMMARY) in run.base["tables"]:
+        refresh_monthly_summary(wh, result)
+    return result
 
 
 def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None = None,
              sources: Mapping[str, DataFrame] | None = None, landed: Mapping[str, DataFrame] | None = None,
+             batches: Mapping[str, DataFrame] | None = None,
              batch_ids: Mapping[str, str] | None = None, layers: Sequence[str] = ("bronze", "silver", "gold"),
              after_stage: Callable[[str], None] | None = None, publish_each_layer: bool = False,
              run_id: str | None = None) -> LoadResult:
     """Run one load and publish it, or discard everything it staged if any step fails.
 
     sources: raw table -> source rows (extract mode, needs run_date and batch_ids).
-    landed:  raw table -> already-landed rows with audit columns (replay mode).
+    landed:  raw table -> already-landed rows with audit columns (replay mode): those since the last replay.
+    batches: raw table -> stamped rows to land as they are. Their load times may be older than, or the same as,
+             those of earlier runs: the star schema ends as if all loads had run in the order of their times.
     after_stage: called with the layer's name once its tables are staged, before they are published;
              raise to discard them.
     publish_each_layer: publish after every stage, so each layer becomes visible as a unit.
@@ -211,8 +288,8 @@ def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None =
         if sources is not None:
             raw = _raw_batches_extract(run, sources, run_date or run_time.date(), run_time, batch_ids or {})
         else:
-            raw = raw_batches_replay(run, landed or {}, run_time)
-        stage_raw(run, raw, run_time, result)
+            raw = {**raw_batches_replay(run, landed or {}, run_time), **(batches or {})}
+        stage_raw(run, raw, result)
         _stage_done(run, "bronze", after_stage, publish_each_layer, result)
         if "silver" in layers:
             stage_clean(run, result)
@@ -230,7 +307,7 @@ def _fact_year(col: str = "date_key"):
     return (F.col(col) / 10000).cast("int")
 
 
-def _merge_fact_by_year(run: Run, star: StarBuild) -> list[int]:
+def _merge_fact_by_year(run: Run, star: StarBuild) -> None:
     """Merge the run's reviews into the fact, rewriting only the years that gain facts or whose
     facts stop being current; the fact is stored as one folder per year of the review date."""
     target = run.read("gold", "fact_review")
@@ -241,12 +318,11 @@ def _merge_fact_by_year(run: Run, star: StarBuild) -> list[int]:
         superseded.select(_fact_year().alias("y"))).distinct().collect()})
     # `years` has at most one entry per calendar year.
     if not years:
-        return []
+        return
     merged = history.fact_merge(run.read("gold", "fact_review", years), keyed, "review_id", "review_key", FACT_VALUES,
                                 base_key=max_key(target, "review_key").scalar())
     rows = schemas.conform(merged, schemas.GOLD["fact_review"]).withColumn("year", _fact_year())
     run.replace_partitions("gold", "fact_review", rows, "year", years)
-    return years
 
 
 class PublishedStar:
@@ -319,7 +395,18 @@ def audit_unique_keys(run: Run) -> None:
                 raise RuntimeError(f"audit failed: {g} needs exactly one current row per {bk}")
 
 
-AUDITS = (audit_unique_keys,)
+def audit_references(run: Run) -> None:
+    """Keys that staged bridges and facts hold must be in their dimensions; only files written by this run are read."""
+    for g, lookups in LOOKUPS.items():
+        old = run.base["tables"].get(f"gold.{g}", {}).get("paths", [])
+        new = [path for path in run.staged.get(f"gold.{g}", {}).get("paths", []) if path not in old]
+        for dim, _, sk in lookups if new else ():
+            orphans = run.read("gold", g, folders=new).join(run.read("gold", dim), sk, "left_anti")
+            if not orphans.isEmpty():
+                raise RuntimeError(f"audit failed: staged {g} holds values of {sk} that {dim} lacks")
+
+
+AUDITS = (audit_unique_keys, audit_references)
 
 
 def database_sources(wh: Warehouse, url: str, run_date: dt.date, properties: Mapping[str, str] | None = None,

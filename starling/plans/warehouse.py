@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,12 +48,15 @@ class Warehouse:
             return {"version": 0, "tables": {}, "marks": {}}
         return json.loads(fs.read_text(self.spark, f"{self.root}/{CATALOG}/v={v:08d}.json"))
 
-    def read(self, layer: str, table: str, catalog: dict | None = None, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, layer: str, table: str, catalog: dict | None = None, partitions: Iterable | None = None,
+             folders: Iterable[str] | None = None) -> DataFrame:
         """A published table; an empty typed table when it was never written.
 
-        With `partitions`, only those of a table stored by partition are read.
+        With `partitions`, only those of a table stored by partition are read; with `folders`, only those of its folders.
         """
         entry = (catalog or self.catalog())["tables"].get(f"{layer}.{table}")
+        if entry is not None and folders is not None:
+            entry = {**entry, "paths": [path for path in entry["paths"] if path in set(folders)]}
         if entry is not None and partitions is not None:
             stored = entry.get("partitions", {})
             entry = {**entry, "paths": [stored[str(v)] for v in partitions if str(v) in stored]}
@@ -62,8 +66,22 @@ class Warehouse:
             if schema is None:
                 raise KeyError(f"{layer}.{table} is not a table of this warehouse")
             return self.spark.createDataFrame([], schema)
-        schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        return self.spark.read.schema(schema).parquet(*entry["paths"])
+        schema, renamed = T.StructType.fromJson(json.loads(entry["schema"])), entry.get("renamed", {})
+        alike: dict[str, list[str]] = {}  # folders by the columns renamed since they were written
+        for path in entry["paths"]:
+            alike.setdefault(json.dumps(renamed.get(path, {}), sort_keys=True), []).append(path)
+        parts = [self._read_renamed(paths, schema, json.loads(names)) for names, paths in alike.items()]
+        return reduce(DataFrame.unionByName, parts)
+
+    def _read_renamed(self, paths: list[str], schema: T.StructType, renamed: dict[str, str]) -> DataFrame:
+        """Folders in the table's columns, though the files hold those of `renamed` under earlier names."""
+        if not renamed:
+            return self.spark.read.schema(schema).parquet(*paths)
+        earlier = {new: old for old, new in renamed.items()}
+        stored = T.StructType([T.StructField(earlier.get(f.name, f.name), f.dataType) for f in schema if f.name not in renamed])
+        return self.spark.read.schema(stored).parquet(*paths).select(
+            *(F.lit(None).cast(f.dataType).alias(f.name) if f.name in renamed
+              else F.col(earlier.get(f.name, f.name)).alias(f.name) for f in schema))
 
     def tables(self) -> list[str]:
         return sorted(self.catalog()["tables"])
@@ -103,9 +121,20 @@ class Run:
         key = f"{layer}.{table}"
         return self.staged.get(key) or self.base["tables"].get(key)
 
-    def read(self, layer: str, table: str, partitions: Iterable | None = None) -> DataFrame:
+    def state(self) -> dict:
+        """Tables and marks as they would be published now."""
+        return {"tables": {**self.base["tables"], **self.staged}, "marks": self.marks}
+
+    def history(self) -> Iterator[dict]:
+        """The run's own state, then all published ones, newest first, and an empty one."""
+        yield self.state()
+        for version in range(self.base["version"], -1, -1):
+            yield self.wh.catalog(version)
+
+    def read(self, layer: str, table: str, partitions: Iterable | None = None,
+             folders: Iterable[str] | None = None) -> DataFrame:
         """The run's own version of a table when it wrote one, else the published one."""
-        return self.wh.read(layer, table, {"tables": {**self.base["tables"], **self.staged}}, partitions)
+        return self.wh.read(layer, table, self.state(), partitions, folders)
 
     def _write(self, layer: str, table: str, df: DataFrame) -> str:
         path = self._folder(layer, table)
@@ -121,7 +150,8 @@ class Run:
     def append(self, layer: str, table: str, df: DataFrame) -> str:
         """Stage rows appended to a table; new columns widen its schema, older rows read NULL.
 
-        Returns the folder holding the appended rows.
+        Where a column comes with another type, its name holds the new type from now on; the older values stay
+        as they are in a column suffixed with their type. Returns the folder holding the appended rows.
         """
         prev = self._entry(layer, table)
         path = self._write(layer, table, df)
@@ -129,9 +159,15 @@ class Run:
             self.staged[f"{layer}.{table}"] = {"paths": [path], "schema": df.schema.json()}
             return path
         old = T.StructType.fromJson(json.loads(prev["schema"]))
-        names = set(old.fieldNames())
-        widened = T.StructType(list(old.fields) + [f for f in df.schema.fields if f.name not in names])
-        self.staged[f"{layer}.{table}"] = {"paths": prev["paths"] + [path], "schema": widened.json()}
+        given = {f.name: f for f in df.schema}
+        changed = {f.name: schemas.kept_as(f) for f in old if f.name in given and given[f.name].dataType != f.dataType}
+        fields = {f.name: given.get(f.name, f) for f in old}
+        fields |= {changed[f.name]: T.StructField(changed[f.name], f.dataType) for f in old if f.name in changed}
+        widened = T.StructType(list({**fields, **{n: f for n, f in given.items() if n not in fields}}.values()))
+        renamed = dict(prev.get("renamed", {}))
+        if changed:
+            renamed |= {folder: {**changed, **renamed.get(folder, {})} for folder in prev["paths"]}
+        self.staged[f"{layer}.{table}"] = {"paths": prev["paths"] + [path], "schema": widened.json(), "renamed": renamed}
         return path
 
     def append_conforming(self, layer: str, table: str, df: DataFrame) -> None:
@@ -141,24 +177,35 @@ class Run:
         """
         self.append(layer, table, schemas.fit(df, self.read(layer, table).schema))
 
-    def remove_rows(self, layer: str, table: str, condition: Column) -> bool:
-        """Stage a table without the rows that meet `condition`; whether there were any.
+    def remove_rows(self, layer: str, table: str, condition: Column) -> dict[str, str | None]:
+        """Stage a table without the rows that meet `condition`.
 
-        Only folders that hold such rows are written again.
+        Only folders that hold such rows are written again. Returns their old and new paths, None for a folder
+        of which nothing is left.
         """
         entry = self._entry(layer, table)
         if entry is None or not entry["paths"]:
-            return False
-        files = self.read(layer, table).where(condition).select("_metadata.file_path").distinct().toLocalIterator()
-        folders = {f.file_path.rsplit("/", 2)[1] for f in files}
-        if not folders:
-            return False
-        schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        kept = F.coalesce(~condition, F.lit(True))
-        paths = [self._write(layer, table, self.spark.read.schema(schema).parquet(path).where(kept))
-                 if path.rsplit("/", 1)[1] in folders else path for path in entry["paths"]]
-        self.staged[f"{layer}.{table}"] = {**entry, "paths": paths}
-        return True
+            return {}
+        folder = F.regexp_extract(F.input_file_name(), "/(run=[^/]+)/", 1).alias("folder")
+        held = {r.folder for r in self.read(layer, table).where(condition).select(folder).distinct().toLocalIterator()}
+        moved: dict[str, str | None] = {}
+        for path in entry["paths"]:
+            if path.rsplit("/", 1)[1] in held:
+                kept = self.read(layer, table, folders=[path]).where(F.coalesce(~condition, F.lit(True)))
+                moved[path] = None if kept.isEmpty() else self._write(layer, table, kept)
+        if moved:
+            paths = [new for path in entry["paths"] if (new := moved.get(path, path))]
+            renamed = {path: names for path, names in entry.get("renamed", {}).items() if path in paths}
+            self.staged[f"{layer}.{table}"] = {**entry, "paths": paths, "renamed": renamed}
+        return moved
+
+    def restore(self, layer: str, table: str, state: dict, schema: T.StructType) -> None:
+        """Stage a table as it was in an earlier `state`; empty if it was not there."""
+        entry = state["tables"].get(f"{layer}.{table}")
+        if entry is None:
+            self.clear(layer, table, schema)
+        elif entry != self._entry(layer, table):
+            self.staged[f"{layer}.{table}"] = entry
 
     def replace_partitions(self, layer: str, table: str, df: DataFrame, column: str, values) -> None:
         """Stage new contents for the partitions `values` of `column`; other partitions keep their

@@ -7,6 +7,8 @@ BIGINT so that key arithmetic never overflows an INT column.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,6 +109,22 @@ LAYERS = {
 }
 
 
+def kept_as(field: T.StructField) -> str:
+    """The column that keeps a raw column's values once newer rows bring another type, e.g. price_decimal_10_2."""
+    return f"{field.name}_{re.sub('[^a-z0-9]+', '_', field.dataType.simpleString()).strip('_')}"
+
+
+def in_declared_types(raw, schema: T.StructType):
+    """The schema's columns of raw rows in their declared types, whichever types the rows came with."""
+    def value(field: T.StructField):
+        columns = [c for c in raw.schema if c.name == field.name or c.name == kept_as(T.StructField(field.name, c.dataType))]
+        if [c.dataType for c in columns] == [field.dataType]:
+            return F.col(field.name)
+        return F.coalesce(*(F.col(c.name).try_cast(field.dataType) for c in columns)).alias(field.name)
+
+    return raw.select(*map(value, schema))
+
+
 def conform(df, schema: T.StructType):
     """Select the schema's columns by name and cast each to its declared type."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

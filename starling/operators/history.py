@@ -65,7 +65,7 @@ def scd1_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, values: Se
 
 
 def scd2_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, ts: str, values: Sequence[str],
-               order_extra: Sequence[str] = (), load: str = LOAD) -> DataFrame:
+               order_extra: Sequence[str] = (), load: str = LOAD, ended: DataFrame | None = None) -> DataFrame:
     """Type 2 merge of one or more loads.
 
     Per load, rows are numbered in (bk, ts, values, order_extra) order from one more than the
@@ -73,7 +73,8 @@ def scd2_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, ts: str, v
     of the next row of its bk in that order, which for a load's last row is the earliest ts of the
     next load holding the bk; the current target row of a bk is closed by the earliest ts of the
     first load holding it. Only rows with no next row are current. Late versions may close a row
-    with valid_to before valid_from; that is kept. Output: sk, bk, *values, valid_from, valid_to,
+    with valid_to before valid_from; that is kept. `ended` (load, bk, ts) holds deletions at the source: each
+    closes the version that is current after its load at ts, without a successor. Output: sk, bk, *values, valid_from, valid_to,
     is_current, _cur_from, _cur_to.
     """
     values, order_extra = list(values), list(order_extra)
@@ -92,7 +93,9 @@ def scd2_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, ts: str, v
         F.col(sk).cast("long"), bk, *values, "valid_from", "valid_to", F.lit(False).alias("is_current"),
         F.lit(None).cast("timestamp").alias(CUR_FROM), F.lit(None).cast("timestamp").alias(CUR_TO))
 
-    w = Window.partitionBy(bk).orderBy(F.col("_ord_load").asc_nulls_first(), sk)
+    if ended is not None:
+        new = new.unionByName(ended.select(bk, F.col(ts).alias("valid_from"), F.col(load).alias("_ord_load")), allowMissingColumns=True)
+    w = Window.partitionBy(bk).orderBy(F.col("_ord_load").asc_nulls_first(), F.col(sk).asc_nulls_last())
     has_next = F.lead(F.lit(1)).over(w).isNotNull()
     next_load = F.lead("_ord_load").over(w)
     moving = current.unionByName(new).select(
@@ -104,17 +107,18 @@ def scd2_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, ts: str, v
         (~F.col("_has_next")).alias("is_current"),
         F.when(current_after_load, F.coalesce(F.col("_ord_load").cast("timestamp"), F.lit(EARLIEST).cast("timestamp"))).alias(CUR_FROM),
         F.when(current_after_load, F.col("_next_load").cast("timestamp")).alias(CUR_TO))
-    return closed.unionByName(merged)
+    return closed.unionByName(merged.where(F.col(sk).isNotNull()))
 
 
-def fact_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, values: Sequence[str],
-               load: str = LOAD, base_key: Column | None = None) -> DataFrame:
+def fact_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, values: Sequence[str], load: str = LOAD,
+               base_key: Column | None = None, ended: Sequence[DataFrame] = ()) -> DataFrame:
     """Versioned append of one or more loads.
 
     Per load, rows are numbered in bk order from one more than the largest key so far
     and appended; a row is current only if no later load holds its bk, and target rows whose bk is
     in the batch stop being current. Two rows for one bk in one load fail the job. `base_key`
-    (default: the target's largest key) lets a caller merge into part of a larger table.
+    (default: the target's largest key) lets a caller merge into part of a larger table. Each table of `ended`
+    (load, and bk or one of the values) holds deletions: rows loaded until then stop being current.
     Output: sk, bk, *values, is_current.
     """
     values = list(values)
@@ -126,14 +130,21 @@ def fact_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, values: Se
     offsets = running_offsets(per_load, load, "_n", base=base)
     new = nb.join(F.broadcast(offsets), load).select(
         (F.col("_offset") + F.col("_r")).cast("long").alias(sk), bk, *values,
-        (F.col(load) == F.col("_last")).alias("is_current"))
+        (F.col(load) == F.col("_last")).alias("is_current"), load)
     hits = batch.select(bk).distinct().withColumn("_hit", F.lit(True))
     old = target.join(hits, bk, "left").select(
-        F.col(sk).cast("long"), bk, *values, (F.col("is_current") & F.col("_hit").isNull()).alias("is_current"))
-    return old.unionByName(new)
-
-
-def latest_per_key(df: DataFrame, key: str = "id", ts: str = "updated_at",
+        F.col(sk).cast("long"), bk, *values, (F.col("is_current") & F.col("_hit").isNull()).alias("is_current"),
+        F.lit(None).cast(batch.schema[load].dataType).alias(load))
+    merged = old.unionByName(new)
+    for deletions in ended:
+        key = next(c for c in deletions.columns if c != load)
+        merged = merged.join(deletions.groupBy(key).agg(F.max(load).alias("_end")), key, "left")
+        outlived = F.col("_end").isNull() | F.coalesce(F.col("_end") < F.col(load), F.lit(False))
+        merged = merged.withColumn("is_current", F.col("is_current") & outlived).drop("_end")
+    return merged.select(sk, bk, *values, "is_current")
+
+
+def latest_per_key(df: DataFrame, key: str | list[str] = "id", ts: str = "updated_at",
                    tiebreak: Sequence[str] = ("_ingested_at",)) -> DataFrame:
     """The newest change per key: greatest ts (NULL lowest), then latest tiebreak columns.
 

@@ -149,6 +149,28 @@ def stage_clean(run: Run, result: LoadResult) -> None:
         result.written.append(f"silver.{clean}")
 
 
+def _as_loads(run: Run, raw: str, rows: DataFrame) -> DataFrame:
+    """Raw rows with the time of the load they count for.
+
+    That is their own, unless the table is streamed: then rows that arrived between two scheduled runs form one
+    load of the later run, with only the newest change of each id.
+    """
+    rounds = run.marks.get(f"rounds.{raw}")
+    if not rounds:
+        return rows.withColumn(LOAD, F.col("_ingested_at"))
+    times = F.array(*(F.timestamp_micros(F.lit(t)) for t in rounds))  # one entry per scheduled run
+    taken = rows.withColumn(LOAD, F.array_min(F.filter(times, lambda t: t >= F.col("_ingested_at"))))
+    return history.latest_per_key(taken, ["id", LOAD])
+
+
+def _deletions(rows: DataFrame, clean: str) -> DataFrame:
+    """The deletions among raw rows of reviews or products, as the star schema takes them."""
+    gone = rows.where("_is_deleted")
+    if clean == "review":
+        return gone.select(F.col("id").alias("review_id"), LOAD)
+    return gone.groupBy("product_id", LOAD).agg(F.coalesce(F.max("updated_at"), F.to_date(LOAD)).alias("source_updated_at"))
+
+
 def _star_to_extend(run: Run) -> tuple[dict, dict[str, list[str]]]:
     """The newest state whose star schema holds no load as late as one that it lacks, and the raw folders it lacks.
 
@@ -177,10 +199,14 @@ def stage_star(run: Run, result: LoadResult, after_table: Callable[[str], None]
         for g in GOLD_ORDER:
             run.restore("gold", g, state, schemas.GOLD[g])
         run.restore(*LOOKUP_LOG, state, LOOKUP_LOG_SCHEMA)
-    cleaned = {
-        clean: materialize(cleanse(_raw_rows(run, raw, lacking[raw]).withColumn(LOAD, F.col("_ingested_at")),
-                                   SPECS[clean], carry=[LOAD]))
-        for clean, raw in CLEAN_FROM_RAW.items() if lacking[raw]}
+    cleaned, deleted = {}, {}
+    for clean, raw in CLEAN_FROM_RAW.items():
+        if lacking[raw]:
+            rows = _as_loads(run, raw, _raw_rows(run, raw, lacking[raw]))
+            if clean in run.marks.get("deletions", []):
+                deleted[clean] = materialize(_deletions(rows, clean))
+                rows = rows.where("not _is_deleted")
+            cleaned[clean] = materialize(cleanse(rows, SPECS[clean], carry=[LOAD]))
     if cleaned:
         targets = {g: run.read("gold", g) for g in GOLD_ORDER}
         calendar = run.read("gold", "dim_date")
@@ -188,9 +214,9 @@ def stage_star(run: Run, result: LoadResult, after_table: Callable[[str], None]
             calendar = build_calendar(run.spark, CALENDAR_START, CALENDAR_END)
             run.replace("gold", "dim_date", calendar)
             calendar = run.read("gold", "dim_date")
-        star = StarBuild(run.spark, cleaned, targets, calendar)
+        star = StarBuild(run.spark, cleaned, targets, calendar, deleted)
         for g in GOLD_ORDER:
-            if GOLD_INPUT[g] not in cleaned:
+            if GOLD_INPUT[g] not in cleaned and not (g == "fact_review" and deleted):
                 continue
             if g == "fact_review":
                 _merge_fact_by_year(run, star)
@@ -201,7 +227,8 @@ def stage_star(run: Run, result: LoadResult, after_table: Callable[[str], None]
         _log_lookups(run, star, [g for g in LOOKUPS if GOLD_INPUT[g] in cleaned], result)
     merged = {raw: sorted(_loads_of(run, raw)) for raw in CLEAN_FROM_RAW.values()}
     run.mark("star.merged", merged)
-    run.mark("star.until", max((_loads_of(run, raw)[path][1] for raw in merged for path in merged[raw]), default=None))
+    rounds = [t for raw in merged for t in run.marks.get(f"rounds.{raw}", [])]
+    run.mark("star.until", max([_loads_of(run, raw)[path][1] for raw in merged for path in merged[raw]] + rounds, default=None))
     now = run.state()["tables"]
     result.written += [f"gold.{g}" for g in GOLD_ORDER if now.get(f"gold.{g}") != published.get(f"gold.{g}")]
     before, after = (tables.get("gold.fact_review", {}).get("partitions", {}) for tables in (published, now))
@@ -268,7 +295,8 @@ def withdraw_load(wh: Warehouse, load_time: dt.datetime) -> LoadResult:
 
 def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None = None,
              sources: Mapping[str, DataFrame] | None = None, landed: Mapping[str, DataFrame] | None = None,
-             batches: Mapping[str, DataFrame] | None = None,
+             batches: Mapping[str, DataFrame] | None = None, rounds: Mapping[str, Sequence[dt.datetime]] | None = None,
+             deletions: Sequence[str] | None = None,
              batch_ids: Mapping[str, str] | None = None, layers: Sequence[str] = ("bronze", "silver", "gold"),
              after_stage: Callable[[str], None] | None = None, publish_each_layer: bool = False,
              run_id: str | None = None) -> LoadResult:
@@ -278,6 +306,10 @@ def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None =
     landed:  raw table -> already-landed rows with audit columns (replay mode): those since the last replay.
     batches: raw table -> stamped rows to land as they are. Their load times may be older than, or the same as,
              those of earlier runs: the star schema ends as if all loads had run in the order of their times.
+    rounds:  streamed raw table -> times of the scheduled runs that this run stands for (see `streaming.warehouse`).
+             From then on, rows that arrived since the round before form one load with the newest change of each id.
+    deletions: clean tables ("review", "product") whose raw rows with _is_deleted true are from now on taken as deletions
+             at the source: what they name stops being current, and its history stays.
     after_stage: called with the layer's name once its tables are staged, before they are published;
              raise to discard them.
     publish_each_layer: publish after every stage, so each layer becomes visible as a unit.
@@ -289,6 +321,11 @@ def run_load(wh: Warehouse, *, run_time: dt.datetime, run_date: dt.date | None =
             raw = _raw_batches_extract(run, sources, run_date or run_time.date(), run_time, batch_ids or {})
         else:
             raw = {**raw_batches_replay(run, landed or {}, run_time), **(batches or {})}
+        for table, times in (rounds or {}).items():
+            earlier = run.marks.get(f"rounds.{table}", [])
+            run.mark(f"rounds.{table}", sorted({*earlier, *(int(t.timestamp()) * 10**6 + t.microsecond for t in times)}))
+        if deletions is not None:
+            run.mark("deletions", sorted(deletions))
         stage_raw(run, raw, result)
         _stage_done(run, "bronze", after_stage, publish_each_layer, result)
         if "silver" in layers:
@@ -311,16 +348,17 @@ def _merge_fact_by_year(run: Run, star: StarBuild) -> None:
     """Merge the run's reviews into the fact, rewriting only the years that gain facts or whose
     facts stop being current; the fact is stored as one folder per year of the review date."""
     target = run.read("gold", "fact_review")
-    keyed = star.matched("fact_review")
-    hits = keyed.select("review_id").distinct()
-    superseded = target.where(F.col("is_current")).join(hits, "review_id", "left_semi")
-    years = sorted({r[0] for r in keyed.select(_fact_year().alias("y")).unionByName(
-        superseded.select(_fact_year().alias("y"))).distinct().collect()})
+    keyed, ended = star.matched("fact_review"), star.ended_facts()
+    changed = keyed.select(_fact_year().alias("y"))
+    for replaced in (keyed.select("review_id").distinct(), *ended):
+        current = target.where("is_current").join(replaced, replaced.columns[0], "left_semi")
+        changed = changed.unionByName(current.select(_fact_year().alias("y")))
+    years = sorted(r.y for r in changed.distinct().collect())
     # `years` has at most one entry per calendar year.
     if not years:
         return
     merged = history.fact_merge(run.read("gold", "fact_review", years), keyed, "review_id", "review_key", FACT_VALUES,
-                                base_key=max_key(target, "review_key").scalar())
+                                base_key=max_key(target, "review_key").scalar(), ended=ended)
     rows = schemas.conform(merged, schemas.GOLD["fact_review"]).withColumn("year", _fact_year())
     run.replace_partitions("gold", "fact_review", rows, "year", years)
 
@@ -390,7 +428,8 @@ def audit_unique_keys(run: Run) -> None:
             raise RuntimeError(f"audit failed: duplicate {sk} in staged {g}")
     for g, bk in (("dim_product", "product_id"), ("bridge_customer_location", "customer_location_id")):
         if f"gold.{g}" in run.staged:
-            bad = run.read("gold", g).groupBy(bk).agg(F.count_if("is_current").alias("n")).where("n != 1")
+            bad = run.read("gold", g).groupBy(bk).agg(F.count_if("is_current").alias("n"))
+            bad = bad.where("n > 1" if g == "dim_product" and "product" in run.marks.get("deletions", []) else "n != 1")
             if not bad.isEmpty():
                 raise RuntimeError(f"audit failed: {g} needs exactly one current row per {bk}")
 

@@ -72,9 +72,9 @@ def dim_category(batch: DataFrame, target: DataFrame) -> DataFrame:
     return history.scd1_merge(target, batch, "category_id", "category_key", ["category_name"])
 
 
-def dim_product(batch: DataFrame, target: DataFrame) -> DataFrame:
+def dim_product(batch: DataFrame, target: DataFrame, ended: DataFrame | None = None) -> DataFrame:
     return history.scd2_merge(target, batch, "product_id", "product_key", "source_updated_at",
-                              ["product_title", "currency", "price"], order_extra=["source_created_at"])
+                              ["product_title", "currency", "price"], order_extra=["source_created_at"], ended=ended)
 
 
 def bridge_customer_location(keyed: DataFrame, target: DataFrame) -> DataFrame:
@@ -126,14 +126,18 @@ class StarBuild:
 
     batches: clean table name -> cleaned rows with `_load`.
     targets: gold table name -> current table (missing tables start empty).
+    deleted: clean table name ("review" or "product") -> deletions at the source: its id, `_load` and, for products,
+             source_updated_at, the day of the deletion. Deleted reviews, and reviews of deleted products, stop being current.
     """
 
     def __init__(self, spark: SparkSession, batches: Mapping[str, DataFrame],
-                 targets: Mapping[str, DataFrame] | None = None, calendar: DataFrame | None = None):
+                 targets: Mapping[str, DataFrame] | None = None, calendar: DataFrame | None = None,
+                 deleted: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.batches = dict(batches)
         self.targets = dict(targets or {})
         self.calendar = calendar if calendar is not None else build_calendar(spark)
+        self.deleted = dict(deleted or {})
         self._done: dict[str, DataFrame] = {}
         self._keyed: dict[str, DataFrame] = {}
 
@@ -147,7 +151,7 @@ class StarBuild:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._done:
-            if name in self.targets and GOLD_INPUT[name] not in self.batches:
+            if name in self.targets and not {GOLD_INPUT[name]} & {*self.batches, *self.deleted}:
                 self._done[name] = _unchanged(self.targets[name])
             else:
                 self._done[name] = materialize(self._build(name))
@@ -182,14 +186,25 @@ class StarBuild:
         return self.keyed(name).groupBy(LOAD).agg(F.count(F.lit(1)).alias("cleaned_rows"), *missing,
                                                   F.count_if(kept).alias("kept_rows"))
 
+    def ended_facts(self) -> list[DataFrame]:
+        """Deletions that end facts, by review_id and by the key of any version of a deleted product."""
+        ended = [self.deleted["review"].select("review_id", LOAD)] if "review" in self.deleted else []
+        if "product" in self.deleted:
+            versions = self["dim_product"].select("product_id", "product_key")
+            ended.append(materialize(self.deleted["product"].join(versions, "product_id").select("product_key", LOAD)))
+        return ended
+
     def _build(self, name: str) -> DataFrame:
         t = self.target(name)
+        if name == "fact_review":
+            return history.fact_merge(t, self.matched(name), "review_id", "review_key", FACT_VALUES, ended=self.ended_facts())
+        if name == "dim_product":
+            return dim_product(self.batch("product"), t, self.deleted.get("product"))
         if name in LOOKUPS:
             link = {"bridge_customer_location": bridge_customer_location,
-                    "bridge_product_category": bridge_product_category, "fact_review": fact_review}[name]
+                    "bridge_product_category": bridge_product_category}[name]
             return link(self.matched(name), t)
-        dimension = {"dim_customer": dim_customer, "dim_location": dim_location, "dim_category": dim_category,
-                     "dim_product": dim_product}[name]
+        dimension = {"dim_customer": dim_customer, "dim_location": dim_location, "dim_category": dim_category}[name]
         return dimension(self.batch(GOLD_INPUT[name]), t)
 
     def table(self, name: str) -> DataFrame:

@@ -27,7 +27,7 @@ CATALOG = "_catalog"
 
 
 class PublishConflict(RuntimeError):
-    """Another run published first; retry on the newer state."""
+    """Another run changed the same table first; retry on the newer state."""
 
 
 class Warehouse:
@@ -251,22 +251,30 @@ class Run:
         self.marks[key] = value
 
     def publish(self, audits: Iterable[Callable[[Run], None]] = ()) -> int:
-        """Run the audits on the staged tables, then make every staged table visible at once."""
+        """Run the audits on the staged tables, then make every staged table visible at once.
+
+        If other runs published since this one began, theirs stays as long as none changed a table that this
+        one writes; otherwise PublishConflict is raised.
+        """
         for audit in audits:
             audit(self)
-        tables = dict(self.base["tables"])
-        tables.update(self.staged)
-        version = self.base["version"] + 1
-        body = json.dumps({"version": version, "run": self.run_id, "tables": tables, "marks": self.marks},
-                          sort_keys=True, default=str)
+        own_marks = {k: v for k, v in self.marks.items() if self.base["marks"].get(k, k) != v}
+        gone_marks = self.base["marks"].keys() - self.marks.keys()
         cat = f"{self.wh.root}/{CATALOG}"
         tmp = f"{cat}/_tmp-{self.run_id}.json"
-        fs.write_text(self.spark, tmp, body)
-        if fs.exists(self.spark, f"{cat}/v={version:08d}.json") or \
-                not fs.rename(self.spark, tmp, f"{cat}/v={version:08d}.json"):
+        while True:
+            latest = self.wh.catalog()
+            if clash := [t for t in self.staged if latest["tables"].get(t) != self.base["tables"].get(t)]:
+                raise PublishConflict(f"another run changed {', '.join(clash)}")
+            marks = {k: v for k, v in latest["marks"].items() if k not in gone_marks} | own_marks
+            version = latest["version"] + 1
+            body = json.dumps({"version": version, "run": self.run_id, "tables": latest["tables"] | self.staged, "marks": marks},
+                              sort_keys=True, default=str)
+            fs.write_text(self.spark, tmp, body)
+            if not fs.exists(self.spark, f"{cat}/v={version:08d}.json") and \
+                    fs.rename(self.spark, tmp, f"{cat}/v={version:08d}.json"):
+                return version
             fs.delete_own(self.spark, tmp)
-            raise PublishConflict(f"catalog version {version} already exists")
-        return version
 
     def forget_written(self) -> None:
         """After a partial publish, the folders written so far belong to the published state."""

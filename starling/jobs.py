@@ -21,10 +21,10 @@ from starling.functions.calendar import build_calendar
 from starling.operators import approx, classify, graph, history, quality
 from starling.operators.cleanse import CLEAN_SOURCES, STEPS, clean_table
 from starling.operators.history import LOAD
-from starling.plans import loads, reports
+from starling.plans import loads, reports, states
 from starling.plans.warehouse import Warehouse
 from starling.sources import files, landing
-from starling.plans.star import (GOLD_INPUT, GOLD_ORDER, StarBuild, dimension_history, read_landed,
+from starling.plans.star import (GOLD_INPUT, GOLD_ORDER, LOOKUPS, StarBuild, dimension_history, read_landed,
                                  repair_dropped_reviews, star_from_landed)
 from starling.session import scratch_path
 
@@ -48,9 +48,17 @@ silver_review = _silver("review")
 
 def _gold(name: str):
     def job(spark: SparkSession, folder: str, star: StarBuild | None = None) -> DataFrame:
-        return (star or star_from_landed(spark, folder)).table(name)
+        if star is not None:
+            return star.table(name)
+        star = star_from_landed(spark, folder)
+        if name in LOOKUPS:
+            return loads.publish_linked(_warehouse(spark, name), star, name)
+        path = scratch_path(spark, name)
+        states.store_changes(star, name, path)
+        return states.dimension_after(spark, name, path)
     job.__name__ = name
-    job.__doc__ = f"The {name} table after applying every landed load in load-time order."
+    kept = "what its lookups dropped is logged beside it" if name in LOOKUPS else "its state after each load is stored"
+    job.__doc__ = f"The {name} table after applying every landed load in load-time order; {kept}."
     return job
 
 
@@ -80,6 +88,9 @@ ratings_by_quarter_and_sex = _report(reports.ratings_by_quarter_and_sex)
 weekly_review_summary = _report(reports.weekly_review_summary)
 monthly_category_ratings = _report(reports.monthly_category_ratings)
 marketplace_summary = _report(reports.marketplace_summary)
+regional_ratings = _report(reports.regional_ratings)
+complaint_words = _report(reports.complaint_words)
+market_segments = _report(reports.market_segments)
 rating_drill_down = _report(reports.rating_drill_down)
 product_abc_class = _report(reports.product_abc_class)
 customer_segments = _report(reports.customer_segments)
@@ -547,6 +558,14 @@ def withdraw_load(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("gold", "fact_review")
 
 
+def product_history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The published product dimension after versions that came late were slotted into place."""
+    wh = _warehouse(spark, "warehouse")
+    loads.run_load(wh, run_time=END_OF_HISTORY, landed=loads.landed_sources(spark, folder, ["shadow_product"]))
+    loads.repair_product_history(wh)
+    return wh.read("gold", "dim_product")
+
+
 DEFAULT_SQL = """
 SELECT c.category_name, d.year, count(*) AS reviews, avg(f.star_rating) AS avg_rating
 FROM fact_review f

@@ -6,7 +6,7 @@ order, which is what a weekly run does with a single load; a catch-up or backfil
 loads and still needs only a few shuffles, never one pass per load.
 
 Merged tables carry lineage columns used for point-in-time key lookups:
-  _since              type 1: load that first inserted the business key (NULL: before these loads)
+  _since              load that first inserted the business key or, in type 2, the row (NULL: before these loads)
   _cur_from, _cur_to  type 2: loads during which the row was the current version ([from, to));
                       _cur_from NULL means the row was never current after any of these loads.
 """
@@ -75,7 +75,7 @@ def scd2_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, ts: str, v
     first load holding it. Only rows with no next row are current. Late versions may close a row
     with valid_to before valid_from; that is kept. `ended` (load, bk, ts) holds deletions at the source: each
     closes the version that is current after its load at ts, without a successor. Output: sk, bk, *values, valid_from, valid_to,
-    is_current, _cur_from, _cur_to.
+    is_current, _since, _cur_from, _cur_to.
     """
     values, order_extra = list(values), list(order_extra)
     nb = number_rows(batch.select(load, bk, ts, *values, *order_extra), [bk, ts, *values, *order_extra], "_r",
@@ -91,7 +91,7 @@ def scd2_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, ts: str, v
         F.lit(None).cast(batch.schema[load].dataType).alias("_ord_load"))
     closed = target.where(~F.col("is_current")).select(
         F.col(sk).cast("long"), bk, *values, "valid_from", "valid_to", F.lit(False).alias("is_current"),
-        F.lit(None).cast("timestamp").alias(CUR_FROM), F.lit(None).cast("timestamp").alias(CUR_TO))
+        *(F.lit(None).cast("timestamp").alias(c) for c in (SINCE, CUR_FROM, CUR_TO)))
 
     if ended is not None:
         new = new.unionByName(ended.select(bk, F.col(ts).alias("valid_from"), F.col(load).alias("_ord_load")), allowMissingColumns=True)
@@ -104,7 +104,7 @@ def scd2_merge(target: DataFrame, batch: DataFrame, bk: str, sk: str, ts: str, v
     merged = moving.select(
         sk, bk, *values, "valid_from",
         F.when(F.col("_has_next"), F.col("_next_ts")).otherwise(F.col("valid_to")).alias("valid_to"),
-        (~F.col("_has_next")).alias("is_current"),
+        (~F.col("_has_next")).alias("is_current"), F.col("_ord_load").cast("timestamp").alias(SINCE),
         F.when(current_after_load, F.coalesce(F.col("_ord_load").cast("timestamp"), F.lit(EARLIEST).cast("timestamp"))).alias(CUR_FROM),
         F.when(current_after_load, F.col("_next_load").cast("timestamp")).alias(CUR_TO))
     return closed.unionByName(merged.where(F.col(sk).isNotNull()))
@@ -176,6 +176,20 @@ def late_arrival_repair(df: DataFrame, key: str = "id", ts: str = "updated_at",
         .withColumnRenamed(ts, "valid_from")
 
 
+def repair_intervals(dimension: DataFrame, bk: str, sk: str) -> DataFrame:
+    """A type 2 dimension whose versions follow each other by valid_from, whatever order they arrived in.
+
+    Each version ends where the next begins, and the last is current; versions of one day follow by key. Of a
+    deleted key, which has no current version, the last ends on the day of the deletion: that of its newest key.
+    All other columns, keys included, stay.
+    """
+    versions = Window.partitionBy(bk)
+    following = F.lead("valid_from").over(versions.orderBy("valid_from", sk))
+    deleted_on = F.when(~F.bool_or("is_current").over(versions), F.max_by("valid_to", sk).over(versions))
+    return dimension.withColumns({"valid_to": F.coalesce(following, deleted_on),
+                                  "is_current": following.isNull() & F.bool_or("is_current").over(versions)}).select(dimension.columns)
+
+
 def cdc_apply(target: DataFrame, log: DataFrame, key: str, columns: Sequence[str],
               deleted: str = "_is_deleted") -> DataFrame:
     """Apply a change log to a table keyed by `key`.

@@ -25,7 +25,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starling import schemas
 from starling.functions.calendar import CALENDAR_END, CALENDAR_START, add_missing_days, build_calendar
@@ -37,7 +36,8 @@ from starling.plans import reports
 from starling.plans.star import FACT_VALUES, GOLD_INPUT, GOLD_ORDER, LOOKUPS, StarBuild
 from starling.session import materialize
 from starling.plans.warehouse import Run, Warehouse
-from starling.sources.landing import WATERMARK_FLOOR, incremental_extract, jdbc_changed_rows
+from starling.sources.landing import WATERMARK_FLOOR, incremental_extract, jdbc_changed_rows, stamp
+from starling.sources.reconcile import differences
 
 # Clean table -> raw (source) table it is cleaned from.
 CLEAN_FROM_RAW = {
@@ -49,8 +49,6 @@ CLEAN_FROM_RAW = {
 MONTHLY_SUMMARY = ("marts", "monthly_category_ratings")
 # Layer and name of the log of dimension keys looked up, one row per linking table and load.
 LOOKUP_LOG = ("audit", "lookups")
-LOOKUP_LOG_SCHEMA = T.StructType.fromDDL(
-    "table_name string, ingested_at timestamp, cleaned_rows bigint, kept_rows bigint, missing map<string, bigint>")
 
 
 @dataclass
@@ -198,7 +196,7 @@ def stage_star(run: Run, result: LoadResult, after_table: Callable[[str], None]
     if state["marks"] is not run.marks:
         for g in GOLD_ORDER:
             run.restore("gold", g, state, schemas.GOLD[g])
-        run.restore(*LOOKUP_LOG, state, LOOKUP_LOG_SCHEMA)
+        run.restore(*LOOKUP_LOG, state, schemas.LOOKUP_LOG)
     cleaned, deleted = {}, {}
     for clean, raw in CLEAN_FROM_RAW.items():
         if lacking[raw]:
@@ -244,7 +242,7 @@ def _log_lookups(run: Run, star: StarBuild, tables: Sequence[str], result: LoadR
         logs.append(star.lookup_counts(g).select(F.lit(g).alias("table_name"), F.col(LOAD).alias("ingested_at"), "cleaned_rows",
                                                  "kept_rows", F.create_map(*missing).alias("missing")))
     if logs:
-        path = run.append(*LOOKUP_LOG, schemas.conform(reduce(DataFrame.unionByName, logs), LOOKUP_LOG_SCHEMA))
+        path = run.append(*LOOKUP_LOG, schemas.conform(reduce(DataFrame.unionByName, logs), schemas.LOOKUP_LOG))
         lost = run.read(*LOOKUP_LOG, folders=[path]).groupBy("table_name").agg(F.sum(F.col("cleaned_rows") - F.col("kept_rows")))
         result.dropped |= {g: 0 for g in tables} | dict(map(tuple, lost.collect()))
 
@@ -260,6 +258,51 @@ def facts_with_load(wh: Warehouse) -> DataFrame:
     return in_ranges(wh.read("gold", "fact_review"), "review_key", ranges.where("first <= last"))
 
 
+def publish_linked(wh: Warehouse, star: StarBuild, name: str) -> DataFrame:
+    """Publish a bridge or the fact with the log of rows that its lookups dropped, and return it as published."""
+    run, result = wh.begin(), LoadResult("")
+    run.replace("gold", name, star.table(name))
+    _log_lookups(run, star, [name], result)
+    run.publish()
+    return wh.read("gold", name)
+
+
+def repair_product_history(wh: Warehouse) -> int:
+    """Slot versions that came late into place in the published product dimension; returns how many rows changed.
+
+    Keys stay, so facts and category links remain valid. Later loads build on the repaired dimension.
+    """
+    run = wh.begin()
+    stored = run.read("gold", "dim_product")
+    repaired = materialize(history.repair_intervals(stored, "product_id", "product_key"))
+    changed = repaired.exceptAll(stored).count()
+    if changed:
+        run.replace("gold", "dim_product", repaired)
+        run.publish(AUDITS)
+    return changed
+
+
+def reconcile(wh: Warehouse, sources: Mapping[str, DataFrame], run_time: dt.datetime, batch_ids: Mapping[str, str]) -> DataFrame:
+    """Land what the raw layer lacks of whole sources, holds in an older state, or still holds after its deletion.
+
+    Deletions land as rows with _is_deleted true. Returns raw_table, id (as text) and difference of all rows landed.
+    """
+    run, result, found = wh.begin(), LoadResult(""), []
+    try:
+        for raw, source in sources.items():
+            columns = schemas.SOURCE[raw].fieldNames()
+            rows = materialize(differences(source, run.read("bronze", raw), columns))
+            stage_raw(run, {raw: stamp(rows.select(*columns, "difference"), run_time, batch_ids[raw]).withColumn(
+                "_is_deleted", F.col("difference") == "deleted").drop("difference")}, result)
+            found.append(rows.select(F.lit(raw).alias("raw_table"), F.col("id").cast("string").alias("id"), "difference"))
+        if run.staged:
+            run.publish()
+    except BaseException:
+        run.discard()
+        raise
+    return reduce(DataFrame.unionByName, found)
+
+
 def withdraw_load(wh: Warehouse, load_time: dt.datetime) -> LoadResult:
     """Take out all raw rows that landed at `load_time` and restore the other layers as if they never had.
 

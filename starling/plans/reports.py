@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,74 @@ def monthly_category_ratings(star: StarBuild) -> DataFrame:
             .agg(F.sum("_n").alias("review_count"), (F.sum("_s") / F.sum("_n")).cast("double").alias("avg_rating")))
 
 
+def regional_ratings(star: StarBuild) -> DataFrame:
+    """Reviews and average rating per year and region (country and state) of the customer.
+
+    A customer with current locations in n regions counts 1/n in each, so a year's weights add up to its reviews;
+    customers without a location form a region of NULLs.
+    """
+    places = star.table("dim_location").select("location_key", "country", "state")
+    regions = (star.table("bridge_customer_location").where("is_current").select("customer_key", "location_key")
+               .join(places, "location_key").select("customer_key", "country", "state").distinct())
+    shares = regions.join(regions.groupBy("customer_key").agg((1 / F.count("*")).alias("share")), "customer_key")
+    yearly = current_facts(star).groupBy("year", "customer_key").agg(F.count("*").alias("_n"), F.sum("star_rating").alias("_s"))
+    share = F.coalesce("share", F.lit(1.0))
+    return yearly.join(shares, "customer_key", "left").groupBy("year", "country", "state").agg(
+        F.sum(share * F.col("_n")).alias("weighted_reviews"),
+        (F.sum(share * F.col("_s")) / F.sum(share * F.col("_n"))).alias("avg_rating"), F.count("*").alias("customers"))
+
+
+def complaint_words(star: StarBuild, keep: int = 20) -> DataFrame:
+    """Per category the words that low ratings (1, 2) hold more often than high ones (4, 5), by difference of shares."""
+    rated = facts_with_product(star).where("star_rating <> 3").select(
+        "product_id", (F.col("star_rating") < 3).cast("int").alias("low"), "review_headline", "review_body")
+    text = F.lower(F.concat_ws("\n", *(F.replace(c, F.lit("<br />"), F.lit(" ")) for c in ("review_headline", "review_body"))))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}]+)"), 1))
+    counts = [F.sum("low").alias("low_reviews"), F.sum(1 - F.col("low")).alias("high_reviews")]
+    totals = [F.sum("low_reviews").alias("low_reviews"), F.sum("high_reviews").alias("high_reviews")]
+    categories = materialize(product_categories(star))
+    sizes = (rated.groupBy("product_id").agg(*counts).join(categories, "product_id").groupBy("category_name").agg(*totals)
+             .toDF("category_name", "_low", "_high"))
+    found = (rated.select("product_id", "low", F.explode(words).alias("word")).groupBy("product_id", "word").agg(*counts)
+             .join(categories, "product_id").groupBy("category_name", "word").agg(*totals)).join(sizes, "category_name")
+    # The shares' difference times both sizes, in whole numbers: the same order within a category, and exact.
+    score = F.col("low_reviews") * F.col("_high") - F.col("high_reviews") * F.col("_low")
+    rank = F.row_number().over(Window.partitionBy("category_name").orderBy(F.desc("_score"), "word"))
+    return (found.withColumn("_score", score).where("_score > 0 AND _high > 0").withColumn("rank", rank).where(F.col("rank") <= keep)
+            .select("category_name", "rank", "word", "low_reviews", "high_reviews"))
+
+
+def market_segments(star: StarBuild, segments: int = 4, starts: int = 8) -> DataFrame:
+    """Markets (a category in a marketplace) grouped by size, rating, verified share and growth with k-means.
+
+    There are no more markets than marketplaces times allowed categories, so they fit one partition; in a fixed
+    order there, the groups don't depend on how the facts were divided. The best of several starts counts.
+    """
+    yearly = (facts_with_product(star).groupBy("product_id", "marketplace", "year")
+              .agg(F.count("*").alias("_n"), F.sum("star_rating").alias("_s"), F.count_if("verified_purchase").alias("_v")))
+    totals = [F.sum(c).alias(c) for c in ("_n", "_s", "_v")]
+    per_year = materialize(yearly.join(product_categories(star), "product_id")
+                           .groupBy("marketplace", "category_name", "year").agg(*totals))
+    recent = F.when(F.col("year") == per_year.agg(F.max("year")).scalar(), F.col("_n")).otherwise(0)
+    markets = per_year.withColumn("_recent", recent).groupBy("marketplace", "category_name").agg(*totals, F.sum("_recent").alias("_recent"))
+    markets = materialize(markets.select(
+        "marketplace", "category_name", F.col("_n").alias("review_count"), (F.col("_s") / F.col("_n")).alias("avg_rating"),
+        (F.col("_v") / F.col("_n")).alias("verified_share"), (F.col("_recent") / F.col("_n")).alias("recent_share")))
+    profile = [F.log("review_count"), *map(F.col, ("avg_rating", "verified_share", "recent_share"))]
+    profile = [F.round(p, 12) for p in profile]  # sums taken in another order differ in the last digits
+    if markets.isEmpty():
+        return markets.withColumn("segment", F.lit(None).cast("int"))
+    spread = markets.agg(*(F.struct(F.avg(p).alias("mean"), F.stddev_pop(p).alias("deviation")).alias(f"p{i}")
+                           for i, p in enumerate(profile))).first()
+    scaled = [F.round((p - s.mean) / s.deviation, 9) if s.deviation else F.lit(0.0) for p, s in zip(profile, spread, strict=True)]
+    ordered = materialize(markets.withColumn("profile", array_to_vector(F.array(*scaled))).repartition(1)
+                          .sortWithinPartitions("marketplace", "category_name"))
+    models = [KMeans(k=segments, seed=seed, featuresCol="profile", predictionCol="segment", maxIter=50).fit(ordered)
+              for seed in range(starts)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(ordered).select(*markets.columns, (F.col("segment") + 1).alias("segment"))
+
+
 def marketplace_summary(star: StarBuild) -> DataFrame:
     return (current_facts(star).groupBy("marketplace", "year")
             .agg(F.count(F.lit(1)).alias("review_count"), _avg().alias("avg_rating"),

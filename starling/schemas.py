@@ -102,6 +102,10 @@ GOLD = {
                            ("review_body", S), ("is_current", B)),
 }
 
+# Rows that a load looked up for a bridge or the fact, rows kept, and rows that lacked each dimension's key.
+LOOKUP_LOG = _struct(("table_name", S), ("ingested_at", T.TimestampType()), ("cleaned_rows", L), ("kept_rows", L),
+                     ("missing", T.MapType(S, L)))
+
 LAYERS = {
     "bronze": {s: raw_schema(s) for s in SOURCE},
     "silver": SILVER,

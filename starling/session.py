@@ -24,22 +24,24 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one job's intermediate tables."""
-    return f"{shared_dir(spark)}/starling/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh path under the shared folder for what one job writes; it goes when the application ends."""
+    folder = f"{shared_dir(spark)}/starling/{name}-{uuid.uuid4().hex[:12]}"
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target)
+    files.deleteOnExit(target)
+    return f"{folder}/{name}"
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once as Parquet under the shared folder and return the stored table.
 
     Later steps read only the columns they use, with filters pushed to the files, and a lost executor
-    costs a re-read instead of a recomputation. The folder goes when the application ends.
+    costs a re-read instead of a recomputation.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -599,7 +599,8 @@ def materialized_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "warehouse")
     landed = loads.landed_sources(spark, folder)
     for upto in (RUN_TIME - _JUST_BEFORE, END_OF_HISTORY):
-        loads.refresh_monthly_summary(wh, loads.run_load(wh, run_time=upto, landed=landed))
+        loads.run_load(wh, run_time=upto, landed=landed)
+        loads.refresh_monthly_summary(wh)
     return wh.read(*loads.MONTHLY_SUMMARY)
 
 

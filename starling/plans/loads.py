@@ -332,7 +332,7 @@ def withdraw_load(wh: Warehouse, load_time: dt.datetime) -> LoadResult:
         run.discard()
         raise
     if ".".join(MONTHLY_SUMMARY) in run.base["tables"]:
-        refresh_monthly_summary(wh, result)
+        refresh_monthly_summary(wh)
     return result
 
 
@@ -407,38 +407,51 @@ def _merge_fact_by_year(run: Run, star: StarBuild) -> None:
 
 
 class PublishedStar:
-    """The published star schema of a warehouse, readable by the reports."""
+    """The star schema as published (now, or in an earlier state of the catalog), readable by the reports."""
 
-    def __init__(self, wh: Warehouse):
-        self.wh = wh
-        self.calendar = wh.read("gold", "dim_date")
+    def __init__(self, wh: Warehouse, state: dict | None = None, fact_years: Sequence[str] | None = None):
+        self.wh, self.state, self.fact_years = wh, state or wh.catalog(), fact_years
+        self.calendar = self.table("dim_date")
 
     def table(self, name: str) -> DataFrame:
-        return self.wh.read("gold", name)
+        return self.wh.read("gold", name, self.state, self.fact_years if name == "fact_review" else None)
 
 
-def refresh_monthly_summary(wh: Warehouse, result: LoadResult) -> list[int]:
-    """Bring the stored monthly category summary up to date after a load; returns the years rewritten.
+def refresh_monthly_summary(wh: Warehouse) -> list[int]:
+    """Bring the stored monthly category summary up to date; returns the years rewritten.
 
-    Facts of other years change category only if the load changed products, categories or their
-    links; without that, only the load's own fact years are computed. Years whose rows are the same
-    keep their files, and years without facts are removed.
+    Counts and sums of what changed since the last refresh are added and subtracted: facts of the years that were
+    rewritten, and facts of products whose categories are others now. Months without changes are not computed,
+    years whose rows are the same keep their files, and years without facts are removed.
     """
     run = wh.begin()
-    fresh = reports.monthly_category_ratings(PublishedStar(wh))
-    run.create_empty(*MONTHLY_SUMMARY, fresh.schema)
-    stored = run.read(*MONTHLY_SUMMARY)
-    if not {"gold.dim_product", "gold.dim_category", "gold.bridge_product_category"} & set(result.written):
-        fresh, stored = (t.where(F.col("year").isin(result.fact_years)) for t in (fresh, stored))
-    fresh = materialize(fresh)
-    changed = fresh.exceptAll(stored).unionByName(stored.exceptAll(fresh)).select("year").distinct()
-    years = sorted(r.year for r in changed.collect())  # at most one per calendar year
-    if years:
-        rows = fresh.where(F.col("year").isin(years)).withColumn("_year", F.col("year"))
-        run.replace_partitions(*MONTHLY_SUMMARY, rows, "_year", years)
+    now, then = run.base, wh.catalog(run.marks.get("summary.state", 0))
+    entry = lambda state, table: state["tables"].get(f"gold.{table}", {})
+    old, new = (entry(state, "fact_review").get("partitions", {}) for state in (then, now))
+    by_year = all(entry(state, "fact_review").get("paths", []) == [] or parts for state, parts in ((then, old), (now, new)))
+    years = sorted(y for y in old.keys() | new.keys() if old.get(y) != new.get(y)) if by_year else None
+    relinked = any(entry(then, t) != entry(now, t) for t in ("dim_product", "dim_category", "bridge_product_category"))
+    states = [PublishedStar(wh, then), PublishedStar(wh, now)]
+    for star in states:
+        star.calendar = states[1].calendar
+    changed = [PublishedStar(wh, state, years) for state in (then, now)]
+    for star in changed:
+        star.calendar = states[1].calendar
+    changes = materialize(reports.monthly_changes(*states, changed, relinked))
+    rewritten = sorted(r.year for r in changes.select("year").distinct().collect())  # at most one per calendar year
+    run.create_empty(*MONTHLY_SUMMARY, schemas.MONTHLY_SUMMARY)
+    if rewritten:
+        stored = run.read(*MONTHLY_SUMMARY, rewritten).select(
+            "year", "month", "category_name", F.col("review_count").alias("_n"),
+            F.round(F.col("avg_rating") * F.col("review_count")).cast("long").alias("_s"))  # ratings are whole numbers
+        rows = stored.unionByName(changes).groupBy("year", "month", "category_name").agg(
+            F.sum("_n").alias("review_count"), F.sum("_s").alias("_s")).where("review_count <> 0")
+        rows = schemas.conform(rows.withColumn("avg_rating", F.col("_s") / F.col("review_count")), schemas.MONTHLY_SUMMARY)
+        run.replace_partitions(*MONTHLY_SUMMARY, rows.withColumn("_year", F.col("year")), "_year", rewritten)
     if run.staged:
+        run.mark("summary.state", now["version"])
         run.publish()
-    return years
+    return rewritten
 
 
 def _stage_done(run: Run, stage: str, after_stage: Callable[[str], None] | None, publish_each: bool,

@@ -53,14 +53,41 @@ def weekly_review_summary(star: StarBuild) -> DataFrame:
                  F.count_if(F.col("verified_purchase")).alias("verified_reviews")))
 
 
+def product_months(star: StarBuild, products: DataFrame | None = None) -> DataFrame:
+    """Number (_n) and rating sum (_s) of current facts per product, year and month; of `products` (product_id) if given."""
+    versions = star.table("dim_product").select("product_key", "product_id")
+    if products is not None:
+        versions = versions.join(products, "product_id", "left_semi")
+    return (current_facts(star).join(versions, "product_key").groupBy("product_id", "year", "month")
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum("star_rating").alias("_s")))
+
+
 def monthly_category_ratings(star: StarBuild) -> DataFrame:
-    per_product = (facts_with_product(star).groupBy("product_id", "year", "month")
-                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("star_rating").alias("_s")))
-    return (per_product.join(product_categories(star), "product_id")
+    return (product_months(star).join(product_categories(star), "product_id")
             .groupBy("year", "month", "category_name")
             .agg(F.sum("_n").alias("review_count"), (F.sum("_s") / F.sum("_n")).cast("double").alias("avg_rating")))
 
 
+def monthly_changes(before: StarBuild, after: StarBuild, changed: tuple[StarBuild, StarBuild], relinked: bool) -> DataFrame:
+    """What to add to the monthly category ratings of `before` to get those of `after`: number (_n) and rating sum (_s).
+
+    changed: both again, with only those facts that may differ. relinked: whether products may have changed category.
+    """
+    less = lambda df: df.withColumns({"_n": -F.col("_n"), "_s": -F.col("_s")})
+    total = [F.sum("_n").alias("_n"), F.sum("_s").alias("_s")]
+    keys = ["year", "month", "category_name"]
+    facts = (product_months(changed[1]).unionByName(less(product_months(changed[0]))).groupBy("product_id", "year", "month")
+             .agg(*total).where("_n <> 0 OR _s <> 0"))
+    found = facts.join(product_categories(after), "product_id").select(*keys, "_n", "_s")
+    if relinked:
+        sign = lambda star, n: product_categories(star).withColumn("_sign", F.lit(n))
+        links = materialize(sign(after, 1).unionByName(sign(before, -1)).groupBy("product_id", "category_name")
+                            .agg(F.sum("_sign").alias("_sign")).where("_sign <> 0"))
+        moved = product_months(before, links.select("product_id")).join(links, "product_id")
+        found = found.unionByName(moved.select(*keys, F.col("_sign") * F.col("_n"), F.col("_sign") * F.col("_s")).toDF(*keys, "_n", "_s"))
+    return found.groupBy(*keys).agg(*total).where("_n <> 0 OR _s <> 0")
+
+
 def regional_ratings(star: StarBuild) -> DataFrame:
     """Reviews and average rating per year and region (country and state) of the customer.
 

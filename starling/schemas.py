@@ -106,6 +106,8 @@ GOLD = {
 LOOKUP_LOG = _struct(("table_name", S), ("ingested_at", T.TimestampType()), ("cleaned_rows", L), ("kept_rows", L),
                      ("missing", T.MapType(S, L)))
 
+MONTHLY_SUMMARY = _struct(("year", I), ("month", I), ("category_name", S), ("review_count", L), ("avg_rating", T.DoubleType()))
+
 LAYERS = {
     "bronze": {s: raw_schema(s) for s in SOURCE},
     "silver": SILVER,

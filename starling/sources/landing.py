@@ -62,19 +62,33 @@ def full_reload(source: DataFrame, run_time: dt.datetime, batch_id: str) -> Data
     return stamp(source, run_time, batch_id)
 
 
+def even_ranges(counts: Sequence[tuple[dt.date, int]], ranges: int) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of up to `ranges` spans with about equally many rows, from (day, rows) in order of days."""
+    total, done, spans = sum(n for _, n in counts), 0, []
+    for day, n in counts:
+        # A day belongs to the span in which the middle of its rows falls.
+        span = (2 * done + n) * ranges // (2 * total)
+        if spans and spans[-1][0] == span:
+            spans[-1][2] = day
+        else:
+            spans.append([span, day, day])
+        done += n
+    return [(first, last) for _, first, last in spans]
+
+
 def jdbc_changed_rows(spark: SparkSession, url: str, table: str, low: dt.date, high: dt.date,
                       column: str = "updated_at", ranges: int = JDBC_RANGES, fetch_size: int = JDBC_FETCH_SIZE,
                       properties: Mapping[str, str] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows with low < column <= high read from a database in parallel ranges of `column`.
+    """Rows with low < column (a date) <= high read from a database in parallel ranges of `column`.
 
-    The database is first asked for the least and greatest pending date, so the ranges divide the
-    pending rows, not the whole interval. The date filter is pushed into each range's query.
+    The database first counts the pending rows of each day, so that all ranges hold about as many rows, however
+    unevenly the changes fall. Each range is a query of its own.
     """
-    reader = (spark.read.format("jdbc").options(**(properties or {})).option("url", url).option("dbtable", table)
-              .option("fetchsize", fetch_size))
-    pending = delta_bounds(reader.load(), F.lit(low), high, column).first()
-    if pending.low is not None:
-        reader = (reader.option("partitionColumn", column).option("lowerBound", str(pending.low))
-                  .option("upperBound", str(pending.high)).option("numPartitions", ranges))
-    df = reader.load().where((F.col(column) > F.lit(low)) & (F.col(column) <= F.lit(high)))
+    day = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
+    pending = f"{day} > '{low}' AND {day} <= '{high}'"
+    reader = spark.read.format("jdbc").options(**(properties or {})).option("url", url)
+    counted = reader.option("query", f"SELECT {day}, COUNT(*) AS row_count FROM {table} WHERE {pending} GROUP BY {day}").load()
+    spans = even_ranges(sorted(map(tuple, counted.collect())), ranges)  # one row per day
+    predicates = [f"{day} >= '{first}' AND {day} <= '{last}'" for first, last in spans] or [pending]
+    df = spark.read.jdbc(url, table, predicates=predicates, properties={**(properties or {}), "fetchsize": str(fetch_size)})
     return df.select(*columns) if columns else df

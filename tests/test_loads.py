@@ -135,18 +135,23 @@ def test_summary_refresh_rewrites_changed_years_and_removes_empty_ones(spark, sc
              dim_category=spark.sql("SELECT 1 category_key, 1 category_id, 'Toys' category_name"),
              bridge_product_category=spark.sql("SELECT 1 product_category_key, 1 product_key, 1 category_key"))
     _publish_facts(wh, [(1, 20100105, 4, True), (2, 20110105, 2, True)])
-    everything = loads.LoadResult("a", written=["gold.dim_product", "gold.fact_review"], fact_years=[2010, 2011])
-    assert loads.refresh_monthly_summary(wh, everything) == [2010, 2011]
+    assert loads.refresh_monthly_summary(wh) == [2010, 2011]
     parts = wh.catalog()["tables"][".".join(loads.MONTHLY_SUMMARY)]["partitions"]
 
     # The review of 2011 moves to 2012; 2010 stays as it is, though a product load could have moved its facts.
     _publish_facts(wh, [(1, 20100105, 4, True), (2, 20110105, 2, False), (3, 20120105, 5, True)])
-    assert loads.refresh_monthly_summary(wh, everything) == [2011, 2012]
+    assert loads.refresh_monthly_summary(wh) == [2011, 2012]
     after = wh.catalog()["tables"][".".join(loads.MONTHLY_SUMMARY)]["partitions"]
     assert set(after) == {"2010", "2012"} and after["2010"] == parts["2010"]
     assert sorted(map(tuple, wh.read(*loads.MONTHLY_SUMMARY).collect())) == [
         (2010, 1, "Toys", 1, 4.0), (2012, 1, "Toys", 1, 5.0)]
 
+    # The product goes to another category: both reviews move with it.
+    _publish(wh, dim_category=spark.sql("SELECT 1 category_key, 1 category_id, 'Baby' category_name"))
+    assert loads.refresh_monthly_summary(wh) == [2010, 2012] and loads.refresh_monthly_summary(wh) == []
+    assert sorted(map(tuple, wh.read(*loads.MONTHLY_SUMMARY).collect())) == [
+        (2010, 1, "Baby", 1, 4.0), (2012, 1, "Baby", 1, 5.0)]
+
 
 def test_one_review_load_rewrites_one_year_and_no_dimension(spark, tiny, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh-one"))

@@ -12,7 +12,7 @@ from starling.operators.history import LOAD
 from starling.plans import loads, states
 from starling.plans.star import StarBuild, clean_batches
 from starling.plans.warehouse import PublishConflict, Warehouse
-from starling.sources.landing import stamp
+from starling.sources.landing import delta_bounds, even_ranges, stamp
 from starling.sources.reconcile import differences
 from starling.streaming.reviews import review_stream
 from starling.streaming.warehouse import stream_into
@@ -206,3 +206,18 @@ def test_ranges_find_their_keys(spark):
     ranges = spark.createDataFrame([(1, 5, "a"), (6, 6, "b"), (9, 40, "c")], "first long, last long, name string")
     found = keys.in_ranges(spark.range(45), "id", ranges, width=8).collect()
     assert {r.id: r.name for r in found} == {i: "a" for i in range(1, 6)} | {6: "b"} | {i: "c" for i in range(9, 41)}
+
+
+def test_database_ranges_hold_similar_numbers_of_rows():
+    days = [(dt.date(2012, 1, 1) + dt.timedelta(days=i), 1000 if i % 50 == 7 else 1 + i % 5) for i in range(400)]
+    spans = even_ranges(days, 8)
+    held = [sum(n for day, n in days if first <= day <= last) for first, last in spans]
+    assert len(spans) == 8 and sum(held) == sum(n for _, n in days) and max(held) < 2 * min(held)
+    assert even_ranges([(days[0][0], 5)], 8) == [(days[0][0],) * 2] and even_ranges([], 8) == []
+
+
+def test_bounds_of_pending_changes(spark):
+    source = spark.sql("SELECT date_add(DATE'2012-01-01', CAST(id AS INT)) AS updated_at FROM range(9)")
+    bounds = lambda low, high: tuple(delta_bounds(source, F.lit(low), high).first())
+    assert bounds(dt.date(2012, 1, 2), dt.date(2012, 1, 5)) == (dt.date(2012, 1, 3), dt.date(2012, 1, 5))
+    assert bounds(dt.date(2012, 2, 1), dt.date(2012, 3, 1)) == (None, None)

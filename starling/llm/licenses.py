@@ -106,20 +106,21 @@ def find_licenses(docs: DataFrame, known: dict[str, str] | None = None,
 
     Returns doc_id, licenses (sorted SPDX names) and sentences (identifiers found, in order). Rules match
     where their sentences follow one another among a document's licence sentences. A rule that
-    is the beginning of a longer matching one is left out. Null and empty texts state nothing; documents
-    that share a doc_id are read as one; other columns are ignored. `known` and `rules` replace, together,
+    is the beginning of a longer matching one is left out. Null and empty texts state nothing. Texts that
+    share a doc_id are read each on its own and reported in one row; those without one have a row each, equal
+    ones together. Other columns are ignored. `known` and `rules` replace, together,
     those of `known_sentences`.
     """
     spark = docs.sparkSession
     if known is None or rules is None:
         known, rules = known_sentences(spark)
     names = F.broadcast(spark.createDataFrame([(s, i) for i, s in known.items()], "plain string, id string"))
-    found = (docs.select("doc_id", F.posexplode(sentences(F.col("text"))).alias("place", "part"))
-             .select("doc_id", "place", (F.col("part.line") < 0).alias("wrapped"),
+    found = (docs.select("doc_id", F.xxhash64("text").alias("read"), F.posexplode(sentences(F.col("text"))).alias("place", "part"))
+             .select("doc_id", "read", "place", (F.col("part.line") < 0).alias("wrapped"),
                      normalised(F.col("part.text")).alias("plain"))
              .join(names, "plain"))
-    sequence = F.transform(F.array_sort(F.collect_list(F.struct("place", "id"))), lambda x: x["id"])
-    sequences = found.groupBy("doc_id", "wrapped").agg(sequence.alias("ids"))
+    sequence = F.transform(F.array_sort(F.collect_set(F.struct("place", "id"))), lambda x: x["id"])
+    sequences = found.groupBy("doc_id", "read", "wrapped").agg(sequence.alias("ids"))
 
     def stated(ids: Column, rule: list[str]) -> Column:
         return F.concat(F.lit("|"), F.array_join(ids, "|"), F.lit("|")).contains(f"|{'|'.join(rule)}|")
@@ -133,8 +134,9 @@ def find_licenses(docs: DataFrame, known: dict[str, str] | None = None,
 
     matched = F.filter(F.array(*(unless_longer(F.col("ids"), name, rule) for name, rule in rules)),
                        lambda x: x.isNotNull())
-    return (sequences.select("doc_id", "wrapped", "ids", matched.alias("names"))
-            .groupBy("doc_id")
+    return (sequences.select("doc_id", F.when(F.col("doc_id").isNull(), F.col("read")).alias("unnamed"), "wrapped", "ids",
+                             matched.alias("names"))
+            .groupBy("doc_id", "unnamed")
             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("licenses"),
                  F.max_by("ids", F.struct(F.size("ids"), "wrapped")).alias("sentences"))
-            .where(F.size("licenses") > 0))
+            .where(F.size("licenses") > 0).drop("unnamed"))

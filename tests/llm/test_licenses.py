@@ -87,3 +87,10 @@ def test_official_notices(spark):
     frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
     got = {r.doc_id: r.licenses for r in licenses.find_licenses(frame).collect()}
     assert got == {i: [name] for i, (name, _) in enumerate(rows)}
+
+
+def test_repeated_and_unnamed_documents(spark):
+    rows = [(1, BSD_3), (1, BSD_3), (2, MIT), (2, GPL_2), (None, BSD_3), (None, MIT), (None, MIT), (3, None), (4, "")]
+    frame = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, id string")
+    got = sorted((r.doc_id or 0, *r.licenses) for r in licenses.find_licenses(frame).collect())
+    assert got == [(0, "BSD-3-Clause"), (0, "MIT"), (1, "BSD-3-Clause"), (2, "GPL-2.0-or-later", "MIT")]

@@ -362,13 +362,13 @@ def _scheduled(wh: Warehouse, landed: Mapping[str, DataFrame], layers=("bronze",
                           after_stage=after_stage)
 
 
-def _summary(wh: Warehouse, layer_names: Sequence[str] | None = None) -> DataFrame:
-    """Published tables with their row counts (one lazy union of counts)."""
+def _summary(wh: Warehouse, layer_names: Sequence[str] = tuple(schemas.LAYERS)) -> DataFrame:
+    """Published tables of these layers with their row counts (one lazy union of counts)."""
     parts = []
     cat = wh.catalog()
     for key in sorted(cat["tables"]):
         layer, table = key.split(".", 1)
-        if layer_names and layer not in layer_names:
+        if layer not in layer_names:
             continue
         parts.append(wh.read(layer, table, cat).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "rows"))

@@ -166,7 +166,8 @@ def test_one_review_load_rewrites_one_year_and_no_dimension(spark, tiny, scratch
     result = loads.run_load(wh, run_time=later, landed={"review": again.unionByName(unknown)})
     after = wh.catalog()["tables"]
     assert len(result.fact_years) == 1 and result.dropped == {"fact_review": 1}
-    assert {t for t in after if after[t] != before.get(t)} == {"bronze.review", "silver.review", "gold.fact_review"}
+    assert {t for t in after if after[t] != before.get(t)} == {
+        "bronze.review", "silver.review", "gold.fact_review", ".".join(loads.LOOKUP_LOG)}
     kept = wh.read("gold", "fact_review").where(F.col("review_id") == fact.review_id)
     assert kept.where("is_current").count() == 1
 

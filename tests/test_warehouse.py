@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from starling import schemas
 from starling.operators import history, keys
-from starling.operators.history import LOAD
 from starling.plans import loads, states
 from starling.plans.star import StarBuild, clean_batches
 from starling.plans.warehouse import PublishConflict, Warehouse

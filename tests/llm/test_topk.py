@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starling.llm import topk
@@ -44,3 +45,21 @@ def test_fewer_vectors_than_asked_for(spark):
     assert got(spark, rows, 20) == plain_top_k(rows, 20)
     assert got(spark, [(5, [1.0])], 3) == {}
     assert got(spark, [], 3) == {}
+
+
+def test_ids_missing_repeated_and_large(spark):
+    big = 1 << 60
+    rows = [(big + i, [float(i % 3), 1.0]) for i in range(1, 12)]
+    odd = [(None, [9.0, 9.0]), (None, None), rows[3], rows[3], (rows[5][0], [0.1, 0.1])]
+    assert got(spark, rows + odd, 4) == plain_top_k(rows, 4)
+
+
+def test_equal_vectors_leave_few_scores(spark, monkeypatch):
+    monkeypatch.setattr(topk, "GROUP_VECTORS", 30)
+    rows = [(i, [3.0, 4.0]) for i in range(300)] + [(i, [5.0, i / 400]) for i in range(300, 340)]
+    assert got(spark, rows, 6) == plain_top_k(rows, 6)
+
+
+def test_too_long_for_exact_scores(spark):
+    with pytest.raises(Exception, match="too long for exact scores"):
+        got(spark, [(1, [1e7, 1.0]), (5, [1.0, 1.0])], 3)

@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,17 +100,19 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def _pack_partition(capacity: int, pass_number: int):
-    def pack(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["doc_id", "piece", "start"], ignore_index=True)
+    def pack(part: pa.Table) -> pa.Table:
+        part = part.sort_by([(name, "ascending") for name in ("doc_id", "piece", "start", "ids_crc32", "length")])
         lengths = part["length"].to_numpy()
         sequence, offset = best_fit_decreasing(lengths, capacity)
         filled = np.bincount(sequence, weights=lengths)
         settled = filled == capacity
         if len(filled) == fewest_sequences(lengths, capacity):
             settled = np.arange(len(filled)) != filled.argmin()
-        first_id = (pass_number << 56) + (int(part["_part"].iloc[0]) << 20)
-        return part.drop(columns="_part").assign(
-            sequence_id=first_id + sequence, offset=offset, _settled=settled[sequence])
+        first_id = (pass_number << 56) + (part["_part"][0].as_py() << 20)
+        added = {"sequence_id": first_id + sequence, "offset": offset, "_settled": settled[sequence]}
+        for name, values in added.items():
+            part = part.append_column(name, pa.array(values))
+        return part.drop_columns("_part")
     return pack
 
 
@@ -128,7 +129,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
         dealt = in_order.withColumn("_part", F.monotonically_increasing_id() % parts)
         schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rows.schema)}, " \
                  "sequence_id long, offset long, _settled boolean"
-        return store(dealt.groupBy("_part").applyInPandas(_pack_partition(capacity, number), schema), "packed")
+        return store(dealt.groupBy("_part").applyInArrow(_pack_partition(capacity, number), schema), "packed")
 
     packed = deal(pieces, 0)
     done, loose = packed.where("_settled"), packed.where("not _settled")
@@ -146,7 +147,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Encode, cut and pack documents (doc_id, text); one row per piece with its place in a sequence.
 
-    Empty and null texts are a piece holding only the end token; repeated rows are packed each; an
-    empty table gives no rows; other columns of `docs` are ignored.
+    Texts are encoded whole, however long. Empty and null texts are a piece holding only the end token; repeated rows
+    and those without a doc_id are packed each; an empty table gives no rows; other columns of `docs` are ignored.
     """
     return pack(store(token_pieces(docs, tokenizer, capacity, end_id), "pieces"), capacity)

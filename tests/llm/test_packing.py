@@ -59,3 +59,11 @@ def test_partitions_exchange_pieces(spark):
 
 def test_no_documents(spark, tokenizer):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer).count() == 0
+
+
+def test_ids_stay_exact_beside_missing_ones(spark, tokenizer):
+    big = (1 << 60) + 1
+    docs = spark.createDataFrame([(None, "a"), (big, "b"), (big, "b"), (None, None)], "doc_id long, text string")
+    rows = packing.pack_documents(docs, tokenizer).collect()
+    assert sorted((r.doc_id or 0, r.length) for r in rows) == [(0, 1), (0, 2), (big, 2), (big, 2)]
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 4

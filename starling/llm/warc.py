@@ -25,8 +25,10 @@ from starling.llm.joins import beside_texts
 from starling.llm.labelled import sample
 from starling.session import store
 
-FILE_BYTES = 256_000_000       # of compressed data, at which a new file starts
-SHARD_BYTES = 32_000_000       # of payload in a shard, on average
+FILE_BYTES = 128_000_000       # of compressed data, at which a new file starts
+SHARD_BYTES = 2_000_000_000    # of payload in a shard, on average, which makes several files
+LEAST_SHARDS = 64              # unless they would hold less than LEAST_SHARD_BYTES, so few pages are written in parallel too
+LEAST_SHARD_BYTES = 8_000_000
 CUT_SAMPLE = 100_000           # page ids that the cut points are taken from
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "file string, temporary string, records long, bytes long, sha256 string"
@@ -38,27 +40,32 @@ def digest_of(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'page {page_id}')}>"
+def record_id(page: int | str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'page {page}')}>"
 
 
 def _headers(first: str, fields: dict[str, str | None]) -> bytes:
     return "".join([first, "\r\n", *(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None), "\r\n"]).encode()
 
 
-def record(page_id: int, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None,
+def record(page_id: int | None, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None,
            date: str) -> bytes:
-    """One response or revisit record, its headers and digests made anew. A revisit has no payload."""
+    """One response or revisit record, its headers and digests made anew. A revisit has no payload.
+
+    A page without an id is named by its url and digest.
+    """
     http = _headers("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": str(size)})
     block = http + (payload or b"")
     # White space and control characters cannot stand in a header line.
-    target = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url or "") or f"urn:page:{page_id}"
+    target = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url or "") or \
+        f"urn:page:{digest if page_id is None else page_id}"
     revisit = refers_to is not None
     return _headers("WARC/1.1", {
-        "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": record_id(page_id), "WARC-Date": date,
+        "WARC-Type": "revisit" if revisit else "response", "WARC-Date": date,
+        "WARC-Record-ID": record_id(f"{target} {digest}" if page_id is None else page_id),
         "WARC-Target-URI": target, "WARC-Profile": REVISIT if revisit else None,
         "WARC-Refers-To": record_id(refers_to) if revisit else None,
-        "X-Refers-To-Page": str(refers_to) if revisit else None, "X-Page": str(page_id),
+        "X-Refers-To-Page": str(refers_to) if revisit else None, "X-Page": None if page_id is None else str(page_id),
         "WARC-Payload-Digest": f"sha1:{digest}", "WARC-Block-Digest": f"sha1:{digest_of(block)}",
         "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block)),
     }) + block + b"\r\n\r\n"
@@ -138,22 +145,24 @@ def _publish(folder: str):
 
 
 def _shard(page_id, cuts: list[int]):
+    """The number of cut points up to a page's id; pages without one are in the first shard."""
     @F.pandas_udf("int")
     def place(ids):
         import pandas as pd
 
         return pd.Series(np.searchsorted(cuts, ids.to_numpy(), side="right"))
-    return place(page_id) if cuts else F.lit(0)
+    return place(F.coalesce(page_id, F.lit(-1 << 63))) if cuts else F.lit(0)
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z", least_revisit_bytes: int = 0,
-                   shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES, level: int = 6) -> DataFrame:
+                   shard_bytes: int | None = None, file_bytes: int = FILE_BYTES, level: int = 6) -> DataFrame:
     """Write pages (page_id, url, html) as WARC files in the new folder `folder`; returns the manifest.
 
     The payload is the page in UTF-8, empty for null. Of pages with equal payloads of `least_revisit_bytes`
     or more, the one with the largest page_id is a response and the others revisit it. A null or empty url becomes
-    urn:page:<id>. Repeated rows and versions of a page are written each; an empty table gives an empty manifest; other columns are
-    ignored. `folder` must be a place that all executors reach, as a URI or an absolute path.
+    urn:page:<id>. A page without an id is always a response. Repeated rows and versions of a page are written each;
+    an empty table gives an empty manifest; other columns are ignored. A shard holds about `shard_bytes` of payload, by
+    default SHARD_BYTES, or less if there would be few shards. `folder` must be a place that all executors reach, as a URI or an absolute path.
     """
     spark = pages.sparkSession
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
@@ -165,17 +174,17 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
                       .where("original > least").select("digest", "original"), "originals")
     revisits = beside_texts(facts.join(originals, "digest").where("page_id < original")
                      .select("page_id", "digest", F.col("original").alias("refers_to")).distinct(), "revisits")
-    total, shards = facts.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0], 1
+    total = facts.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    shard_bytes = shard_bytes or min(SHARD_BYTES, max(LEAST_SHARD_BYTES, total // LEAST_SHARDS))
     shards = max(1, -(-total // shard_bytes))
-    ids = np.sort(sample(facts.select("page_id"), "page_id", CUT_SAMPLE).toArrow()["page_id"].to_numpy())
+    ids = np.sort(sample(facts.select("page_id").where("page_id IS NOT NULL"), "page_id", CUT_SAMPLE).toArrow()["page_id"].to_numpy())
     cuts = sorted({int(ids[len(ids) * k // shards]) for k in range(1, shards)}) if len(ids) else []
     marked = rows.join(revisits, ["page_id", "digest"], "left").select(
         _shard(F.col("page_id"), cuts).alias("shard"), "page_id", "url",
         F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"), "size", "digest", "refers_to")
     spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(
         spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder))
-    # With four partitions a shard, few tasks get more than one.
-    written = store(marked.repartition(4 * len(cuts) + 4, "shard").sortWithinPartitions("shard", "page_id", "url", "digest")
+    written = store(marked.repartitionById(len(cuts) + 1, "shard").sortWithinPartitions("shard", "page_id", "url", "digest")
                     .mapInArrow(_write_shards(folder, file_bytes, level, date), MANIFEST), "written-archives")
     manifest = f"{folder.rstrip('/')}/manifest"
     written.repartition("file").mapInArrow(_publish(folder), MANIFEST).write.parquet(manifest)
@@ -221,7 +230,7 @@ def read_archives(manifest: DataFrame, folder: str, payloads: bool = True) -> Da
                             raise ValueError(f"{file}: record {fields['WARC-Record-ID']} doesn't match its digest")
                         size = int(re.search(rb"Content-Length: (\d+)", http)[1])
                         refers_to = fields.get("X-Refers-To-Page")
-                        rows.append((int(fields["X-Page"]), fields["WARC-Target-URI"], kind,
+                        rows.append((int(fields["X-Page"]) if "X-Page" in fields else None, fields["WARC-Target-URI"], kind,
                                      payload if whole and payloads else None, size, digest,
                                      int(refers_to) if refers_to else None, file))
                         held += len(block)

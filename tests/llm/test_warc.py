@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 
 from starling.llm import warc
 from starling.session import scratch_path
@@ -53,3 +54,24 @@ def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     folder = scratch_path(spark, "warc-test")
     assert warc.read_archives(warc.write_archives(none, folder), folder).count() == 0
+
+
+def test_pages_without_an_id(spark):
+    big = (1 << 60) + 1
+    rows = [(None, "u", "same"), (None, "u", "same"), (big, "u", "same"), (big + 2, None, "same"), (None, None, None)]
+    folder = scratch_path(spark, "warc-test")
+    pages = spark.createDataFrame(rows * 9, "page_id long, url string, html string")
+    manifest = warc.write_archives(pages, folder, shard_bytes=30)
+    got = [(r.page_id, r.refers_to, r.payload_bytes, r.record_type) for r in warc.read_archives(manifest, folder).collect()]
+    assert sorted(got, key=repr) == sorted(9 * [(None, None, 4, "response"), (None, None, 4, "response"), (None, None, 0, "response"),
+                                                (big, big + 2, 4, "revisit"), (big + 2, None, 4, "response")], key=repr)
+
+
+def test_a_shard_rolls_into_files_by_compressed_size(spark):
+    rng = random.Random(2)
+    pages = [(i, None, "".join(rng.choices("abcdefgh", k=4000))) for i in range(100)]
+    folder = scratch_path(spark, "warc-test")
+    manifest = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder,
+                                   shard_bytes=1 << 30, file_bytes=30_000).collect()
+    assert len({r.file.rsplit("-", 1)[0] for r in manifest}) == 1 and len(manifest) > 4
+    assert all(30_000 <= r.bytes < 34_000 for r in sorted(manifest, key=lambda r: r.file)[:-1])

@@ -17,6 +17,7 @@ from starling.llm.labelled import held_out
 from starling.session import scratch_path
 
 SEQUENCE_TOKENS = 1024
+TOKEN_CACHE = "spark.starling.tokenCache"  # setting that names the folder where token counts are kept between runs
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,9 +52,12 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts of all documents, and which exceed a training sequence."""
-    return token_counts.count_tokens(table(spark, folder, "documents"), default_tokenizer(),
-                                     scratch_path(spark, "token-cache"), SEQUENCE_TOKENS)
+    """Token counts of all documents, and which exceed a training sequence.
+
+    Counts of earlier runs are reused if the session names a cache folder in TOKEN_CACHE.
+    """
+    cache = spark.conf.get(TOKEN_CACHE, None) or scratch_path(spark, "token-cache")
+    return token_counts.count_tokens(table(spark, folder, "documents"), default_tokenizer(), cache, SEQUENCE_TOKENS)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.encoding import load_encoder, texts_of, tokenizer_version
-from starling.llm.joins import beside_texts
+from starling.llm.joins import texts_of_ids
 from starling.session import store
 from starling.sources.fs import exists
 
@@ -35,8 +35,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
         spark.createDataFrame([], CACHE_SCHEMA)
     known = cached.where(F.col("tokenizer") == version).select("digest", "n_tokens")
     # One document stands for all with its content, so copies meet only as digests.
-    misses = beside_texts(sizes.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-                          .join(known, "digest", "left_anti").select(F.col("doc_id").alias("_miss")), "misses")
+    misses = (sizes.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(known, "digest", "left_anti")
+              .select("doc_id"))
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
@@ -45,8 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
             yield pa.record_batch([part.column(0), pa.array([version] * len(counts), pa.string()),
                                    pa.array(counts, pa.int64())], names=["digest", "tokenizer", "n_tokens"])
 
-    missed = F.col("doc_id").eqNullSafe(F.col("_miss"))
-    (marked.join(misses, missed, "left_semi").select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
+    (texts_of_ids(marked, misses, sizes.select("doc_id")).select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
      .write.mode("append").parquet(cache))
     counts = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
     # Two runs at the same time may both add a text; its counts are equal.

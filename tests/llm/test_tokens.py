@@ -6,7 +6,7 @@ import random
 import sentencepiece
 import tokenizers
 
-from starling.llm import token_counts
+from starling.llm import jobs, joins, token_counts
 from starling.llm.encoding import load_encoder
 from starling.session import scratch_path
 
@@ -53,3 +53,25 @@ def test_documents_without_an_id_are_counted(spark, tokenizer):
     docs = spark.createDataFrame([(None, "one two"), (None, "three"), (4, "one two")], "doc_id long, text string")
     got = token_counts.count_tokens(docs, tokenizer, scratch_path(spark, "cache-test"))
     assert sorted((r.doc_id or 0, r.n_bytes) for r in got.collect()) == [(0, 5), (0, 7), (4, 7)]
+
+
+def test_long_lists_of_new_texts(spark, tokenizer, monkeypatch):
+    rows = [(i, f"text {i % 30}") for i in range(40)] + [(None, "text 1"), (None, "unnamed")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = []
+    for most in (100, 12, 3):  # broadcast the new ones, broadcast the others, or broadcast neither
+        monkeypatch.setattr(joins, "BROADCAST_IDS", most)
+        counts.append(sorted(token_counts.count_tokens(docs, tokenizer, scratch_path(spark, "cache-test")).collect(), key=repr))
+    assert len(counts[0]) == 42 and counts[0] == counts[1] == counts[2]
+
+
+def test_a_named_cache_serves_later_runs(spark, tiny):
+    cache = scratch_path(spark, "cache-test")
+    spark.conf.set(jobs.TOKEN_CACHE, cache)
+    try:
+        first = sorted(jobs.document_tokens(spark, tiny).collect())
+        stored = spark.read.schema(token_counts.CACHE_SCHEMA).parquet(cache).count()
+        assert sorted(jobs.document_tokens(spark, tiny).collect()) == first
+    finally:
+        spark.conf.unset(jobs.TOKEN_CACHE)
+    assert spark.read.schema(token_counts.CACHE_SCHEMA).parquet(cache).count() == stored > 0

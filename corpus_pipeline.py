@@ -25,12 +25,21 @@ def _row(*columns: str) -> Column:
                     F.unhex(F.md5(content)).alias("digest"))
 
 
+def _listed(rows: DataFrame) -> DataFrame:
+    """The only column of `rows`, which holds `_row(...)`, ready to be joined with documents."""
+    return beside_texts(rows.toDF("row").select(F.col("row.id").alias("_id"), F.col("row.digest").alias("_digest"))
+                        .distinct(), "listed")
+
+
+def _those(docs: DataFrame, listed: DataFrame, how: str, *columns: str) -> DataFrame:
+    """`docs` whose `_row(*columns)` is listed (left_semi) or is not (left_anti)."""
+    row = _row(*columns)
+    return docs.join(listed, row["digest"].eqNullSafe(listed["_digest"]) & row["id"].eqNullSafe(listed["_id"]), how)
+
+
 def _without(docs: DataFrame, rejected: DataFrame, *columns: str) -> DataFrame:
     """`docs` without the rows whose `_row(*columns)` is the only column of `rejected`."""
-    ids = beside_texts(rejected.toDF("row").select(F.col("row.id").alias("_id"), F.col("row.digest").alias("_digest"))
-                       .distinct(), "rejected")
-    row = _row(*columns)
-    return docs.join(ids, row["digest"].eqNullSafe(ids["_digest"]) & row["id"].eqNullSafe(ids["_id"]), "left_anti")
+    return _those(docs, _listed(rejected), "left_anti", *columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,16 +59,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest doc_id of every near-duplicate group; a row delivered twice stays once.
 
-    Documents without a doc_id cannot be told apart and all stay.
+    Of a group in which no document has a doc_id, the one with the smallest digest stays.
     """
-    groups = simhash.near_duplicates(docs.withColumn("doc_id", _row("text")))
-    kept = _without(docs, groups.where("doc_id.id IS NOT NULL AND doc_id <> component_id").select("doc_id"), "text")
-    repeated = beside_texts(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"),
-                            "repeated")
+    groups = store(simhash.near_duplicates(docs.withColumn("doc_id", _row("text"))), "groups")
+    kept = _without(docs, groups.where("doc_id <> component_id").select("doc_id"), "text")
+    repeated = _listed(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    return _those(kept, repeated, "left_anti", "text").unionByName(
+        _those(kept, repeated, "left_semi", "text").withColumn("_row", _row("text")).dropDuplicates(["_row"]).drop("_row"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

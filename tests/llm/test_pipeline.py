@@ -32,10 +32,11 @@ def test_jobs_run_on_empty_tables(spark, data_dir, tmp_path):
 def test_one_row_stays_of_copies_and_repeated_rows(spark):
     words = " ".join(f"word{i}" for i in range(60))
     rows = [(1, words, 0), (1, words, 0), (2, words, 0), (3, "something else entirely", 0), (None, None, 0)]
+    rows += [(None, words, 0), (None, "one without a name", 0), (None, "one without a name", 1), (None, "", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, count int")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
-    assert sorted(map(repr, (r.doc_id for r in kept.collect()))) == ["1", "3", "None"]
+    assert sorted(map(repr, (r.doc_id for r in kept.collect()))) == ["1", "3", "None", "None"]
 
 
 def test_rejected_rows_go_whatever_their_doc_id(spark, data_dir):

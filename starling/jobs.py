@@ -100,6 +100,7 @@ monthly_new_reviewers = _report(reports.monthly_new_reviewers)
 signup_cohort_activity = _report(reports.signup_cohort_activity)
 top_products_per_category = _report(reports.top_products_per_category)
 also_reviewed = _report(reports.also_reviewed)
+product_recommendations = _report(reports.product_recommendations)
 customer_current_locations = _report(reports.customer_current_locations)
 review_wide = _report(reports.review_wide)
 review_product_as_of = _report(reports.review_product_as_of)

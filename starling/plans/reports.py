@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starling.functions.calendar import week_start
 from starling.operators.keys import prefix_sum
+from starling.operators.recommend import recommend
 from starling.plans.star import StarBuild, current_facts
 from starling.session import materialize
 
@@ -277,6 +278,26 @@ def also_reviewed(star: StarBuild, k: int = 10, least: int = 2) -> DataFrame:
             .select("product_id", "rank", "also_product_id", "shared_customers"))
 
 
+def reviewed_before(star: StarBuild) -> tuple[DataFrame, DataFrame]:
+    """What customers reviewed, as (customer_id, product_id), without and only the product each reviewed last.
+
+    The last product is set apart for customers with two or more, to judge recommendations by it.
+    """
+    cust = star.table("dim_customer").select("customer_key", "customer_id")
+    facts = facts_with_product(star).join(cust, "customer_key")
+    latest = F.max(F.struct("full_date", "review_key")).alias("_latest")
+    pairs = materialize(facts.groupBy("customer_id", "product_id").agg(latest))
+    last = (pairs.groupBy("customer_id").agg(F.count("*").alias("_n"), F.max_by("product_id", "_latest").alias("product_id"))
+            .where("_n > 1").select("customer_id", "product_id"))
+    last = materialize(last)
+    return pairs.drop("_latest").join(last, ["customer_id", "product_id"], "left_anti"), last
+
+
+def product_recommendations(star: StarBuild, k: int = 10) -> DataFrame:
+    """For each customer `k` products they haven't reviewed, learned from all reviews but each customer's last product."""
+    return recommend(reviewed_before(star)[0], "customer_id", "product_id", k)
+
+
 def customer_current_locations(star: StarBuild) -> DataFrame:
     bridge = star.table("bridge_customer_location").where(F.col("is_current"))
     cust = star.table("dim_customer").select("customer_key", "customer_id")

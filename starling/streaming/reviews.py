@@ -19,21 +19,36 @@ from starling.operators.history import latest_per_key
 WEEKLY_LATENESS = "14 days"
 
 
+# Every micro-batch loads and commits each partition of a stream's state, however few rows arrived. A partition is kept
+# on disk and can hold many millions of keys, so a stream needs few of them.
+STATE_PARTITIONS = 4
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str):
-    """Give a session setting a value while a stream runs."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Give session settings other values while a stream runs."""
+    previous = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _state_settings(partitions: int) -> dict[str, str]:
+    """State on disk in `partitions` parts, of which a micro-batch saves only what it changed.
+
+    A stream that resumes keeps the number of partitions it was started with.
+    """
+    return {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.shuffle.partitions": str(partitions)}
 
 
 def review_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -42,12 +57,12 @@ def review_stream(spark: SparkSession, folder: str, schema: T.StructType, files_
             .option("latestFirst", False).parquet(folder))
 
 
-def ingest(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
+def ingest(stream: DataFrame, table_dir: str, checkpoint: str, state_partitions: int = STATE_PARTITIONS) -> None:
     """Append every arriving row to the raw table once; rerunning resumes from the checkpoint.
 
     Keys that the stream remembers (see `drop_seen`) are kept on disk, so they may outgrow memory.
     """
-    with _setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+    with _settings(stream.sparkSession, _state_settings(state_partitions)):
         q = (stream.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start())
         q.awaitTermination()
@@ -105,7 +120,7 @@ def upsert_groups(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
 
     # Test late rows against the watermark of the current micro-batch (the greatest event time of
     # all earlier micro-batches minus the allowance), not the one of the micro-batch before it.
-    with _setting(stream.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple", "false"):
+    with _settings(stream.sparkSession, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}):
         q = (stream.writeStream.foreachBatch(write).outputMode("update").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
         q.awaitTermination()

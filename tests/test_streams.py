@@ -102,3 +102,15 @@ def test_dedup_keeps_first_arrival(spark, inbox, scratch_dir):
                 seen.add((k, u))
                 want.append((k, u))
     assert got == sorted(want, key=repr)
+
+
+def _state_partitions(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(os.path.join(checkpoint, "state", "0")))
+
+
+def test_dedup_state_has_few_partitions_whatever_the_session_shuffles_by(spark, inbox, scratch_dir):
+    ckpt, shuffled = os.path.join(scratch_dir, "few-ckpt"), spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(shuffled) > streams.STATE_PARTITIONS
+    streams.ingest(streams.drop_seen(_stream(spark, inbox)), os.path.join(scratch_dir, "few"), ckpt)
+    assert _state_partitions(ckpt) == streams.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == shuffled

@@ -108,7 +108,7 @@ def weekly_change_counts(stream: DataFrame, ts: str = "updated_at", key: str = "
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def upsert_groups(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
+def upsert_groups(stream: DataFrame, table_dir: str, checkpoint: str, state_partitions: int = STATE_PARTITIONS) -> None:
     """Record an updating (week, id) aggregate: each micro-batch writes the groups it updated to its
     own folder (rewritten whole if the micro-batch is replayed); the newest update of a group is
     its value. Nothing stored is read back while the stream runs."""
@@ -120,7 +120,8 @@ def upsert_groups(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
 
     # Test late rows against the watermark of the current micro-batch (the greatest event time of
     # all earlier micro-batches minus the allowance), not the one of the micro-batch before it.
-    with _settings(stream.sparkSession, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}):
+    settings = {**_state_settings(state_partitions), "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    with _settings(stream.sparkSession, settings):
         q = (stream.writeStream.foreachBatch(write).outputMode("update").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
         q.awaitTermination()

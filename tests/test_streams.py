@@ -114,3 +114,11 @@ def test_dedup_state_has_few_partitions_whatever_the_session_shuffles_by(spark,
     streams.ingest(streams.drop_seen(_stream(spark, inbox)), os.path.join(scratch_dir, "few"), ckpt)
     assert _state_partitions(ckpt) == streams.STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == shuffled
+
+
+def test_weekly_state_has_few_partitions_on_disk(spark, inbox, scratch_dir):
+    ckpt = os.path.join(scratch_dir, "few-weeks-ckpt")
+    streams.upsert_groups(streams.weekly_change_counts(_stream(spark, inbox)), os.path.join(scratch_dir, "few-weeks"), ckpt)
+    assert _state_partitions(ckpt) == streams.STATE_PARTITIONS
+    with open(os.path.join(ckpt, "offsets", "0")) as offsets:
+        assert streams.ROCKSDB in offsets.read()

@@ -1,10 +1,10 @@
 """Spelling variants of words: which frequent word a rarer one, an edit away, most likely stands for.
 
-Two words that differ by one replaced letter have equally many letters, and their multisets of letters
-differ in at most two places; after an inserted or deleted letter they differ in one. The alphabet is
-cut into parts. A word is listed under its letters without those of each choice of two parts (of one
-part, where a letter was inserted or deleted), so near words share a list. Equal lists are joined, and
-only pairs that really are one edit apart leave the join.
+Every word is listed under what is left of it without one of its letters, for each letter, and under itself.
+Words that differ by one replaced letter leave the same rest without the letter at that place; a word with an
+inserted letter leaves the other word. So the words of a list are all near each other, and what is asked about
+them is counted list by list: no pairs are made, and the work grows with the letters of the words. Very long
+words, whose rests would take much space, are compared in pairs that share their first or their last half.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.llm.encoding import texts_of
@@ -26,9 +25,7 @@ WORD = re.compile(f"[{LETTERS}]+")
 LEAST_LETTERS = 5
 LEAST_COUNT = 3
 WORDS_HELD = 100_000  # counts held by a task before it passes them on
-# Letters from common to rare in Western European languages: dealt in turn, they give parts of equal weight.
-BY_FREQUENCY = "entaiorhuscldgbmfpvwkzyqxj"
-REPLACED_PARTS, MOVED_PARTS = 6, 4
+LONG = 64  # letters of a word from which on near words are sought by halves
 
 
 def lower_ascii(text: str) -> str:
@@ -54,40 +51,52 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def alphabet_parts(n: int) -> list[str]:
-    """The alphabet in `n` parts: frequent letters in turn, then all accented ones by code point."""
-    letters = BY_FREQUENCY + "".join(map(chr, range(0xC0, 0x100)))
-    return [letters[i::n] for i in range(n)]
-
-
-def _lists(kind: str, letters: Column, length: Column, n: int, left_out: int) -> list[Column]:
-    """Hashes naming the lists of a word: its letters without those of each choice of `left_out` parts."""
-    return [F.xxhash64(F.lit(f"{kind}{i}"), length, F.translate(letters, "".join(chosen), ""))
-            for i, chosen in enumerate(combinations(alphabet_parts(n), left_out))]
+def _near_by_letter(words: DataFrame) -> DataFrame:
+    """Near words among words of up to LONG letters, in rows as `near_words` adds up."""
+    whole = F.col("_place") == 0
+    # Without any letter of a run of equal ones a word leaves the same rest; only the first counts as deleted.
+    deleted = F.expr("_place = 1 OR (_place > 1 AND substring(word, _place, 1) <> substring(word, _place - 1, 1))")
+    itself = F.struct((-F.col("n")).alias("minus_n"), "word")
+    rest, place = Window.partitionBy("_rest"), Window.partitionBy("_rest", "_place")
+    listed = (words.where(F.length("word") <= LONG)
+              .select("word", "n", F.explode(F.sequence(F.lit(0), F.length("word"))).alias("_place"))
+              .withColumn("_rest", F.expr("if(_place = 0, word, concat(left(word, _place - 1), substring(word, _place + 1)))")))
+    # By rest first: rows dealt out by rest also serve for rest and place.
+    counted = (listed.withColumns({"_longer": F.count_if(deleted).over(rest), "_best_of_all": F.min(itself).over(rest),
+                                   "_shorter": F.min(F.when(whole, itself)).over(rest)})
+               .withColumns({"_replaced": F.count("*").over(place) - 1, "_best": F.min(itself).over(place)}))
+    inserted = F.when(deleted & F.col("_shorter").isNotNull(), 1).otherwise(0)
+    return counted.select("word", F.when(whole, F.col("_longer")).otherwise(F.col("_replaced") + inserted).alias("n_near"),
+                          F.when(whole, F.col("_best_of_all")).otherwise(F.least("_best", "_shorter")).alias("best"))
+
+
+def _near_by_half(words: DataFrame) -> DataFrame:
+    """Near words of which at least one has more than LONG letters, in rows as `near_words` adds up."""
+    def halves(length: str) -> str:
+        return (f"explode(array(xxhash64('first', {length}, left(word, {length} div 2)), "
+                f"xxhash64('last', {length}, right(word, {length} div 2)))) AS half")
+
+    size = "length(word)"
+    shorter = words.where(F.length("word") >= LONG).selectExpr("word", "n", halves(size))
+    longer = words.where(F.length("word") > LONG)
+    others = (longer.selectExpr("word", "n", halves(size)).unionByName(longer.selectExpr("word", "n", halves(f"({size} - 1)")))
+              .toDF("other", "n_other", "half"))
+    once = F.expr("length(word) < length(other) OR word < other")
+    pairs = shorter.join(others, "half").where(once & (F.levenshtein("word", "other", 1) == 1)).select(
+        "word", "n", "other", "n_other").distinct()  # both halves can be equal
+    ways = F.array(F.struct("word", F.struct((-F.col("n_other")).alias("minus_n"), F.col("other").alias("word")).alias("best")),
+                   F.struct(F.col("other").alias("word"), F.struct((-F.col("n")).alias("minus_n"), "word").alias("best")))
+    return pairs.select(F.explode(ways).alias("way")).select("way.word", F.lit(1).alias("n_near"), "way.best")
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """All pairs (word, other) of `words` (word, n) exactly one inserted, deleted or replaced letter apart, both ways.
+    """How many of `words` (word, n) are exactly one inserted, deleted or replaced letter from each, and the best of them.
 
-    A pair can come more than once. n_other is the count of `other`.
+    best (minus_n, word) is the most frequent near word, of equally frequent ones the smallest; it can be the word
+    itself if none is more frequent. Words without near words are left out.
     """
-    letters, length = F.array_join(F.array_sort(F.split("word", "")), ""), F.length("word")
-    replaced = _lists("replaced", F.col("_letters"), F.col("_length"), REPLACED_PARTS, 2)
-    shorter = _lists("moved", F.col("_letters"), F.col("_length"), MOVED_PARTS, 1)
-    longer = _lists("moved", F.col("_letters"), F.col("_length") - 1, MOVED_PARTS, 1)
-    sides = [F.struct(key.alias("key"), F.lit(side).alias("side"))
-             for side, keys in enumerate((replaced, shorter, longer)) for key in keys]
-    # Stored, so that both sides of the join are plain tables and a long list can be split.
-    listed = store(words.withColumns({"_letters": letters, "_length": length})
-                   .select("word", "n", F.explode(F.array(*sides)).alias("list")).select("word", "n", "list.*"), "lists")
-    left, right = listed.where("side < 2"), listed.where("side <> 1").toDF("other", "n_other", "key", "other_side")
-    # Replaced letters: both words in lists of side 0, each pair once. Moved ones: the shorter in side 1, the longer in 2.
-    fits = F.expr("(side = 0 AND other_side = 0 AND word < other) OR (side = 1 AND other_side = 2)")
-    pairs = left.join(right, "key").where(fits & (F.levenshtein("word", "other", 1) == 1))
-    both = F.array(F.struct("word", "n", "other", "n_other"),
-                   F.struct(F.col("other").alias("word"), F.col("n_other").alias("n"), F.col("word").alias("other"),
-                            F.col("n").alias("n_other")))
-    return pairs.select(F.explode(both).alias("pair")).select("pair.*")
+    found = _near_by_letter(words).unionByName(_near_by_half(words)).where("n_near > 0")
+    return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
 
 
 def roots(forms: DataFrame) -> DataFrame:
@@ -114,9 +123,7 @@ def spelling_variants(docs: DataFrame, least_letters: int = LEAST_LETTERS, least
     empty texts hold no words, repeated rows count each time, and an empty table gives an empty result.
     """
     words = store(count_words(docs).where(F.col("n") >= least_count).where(F.length("word") >= least_letters), "words")
-    near = near_words(words).groupBy("word").agg(
-        F.count_distinct("other").alias("n_near"),
-        F.min(F.struct((-F.col("n_other")).alias("minus_n"), F.col("other").alias("word"))).alias("best"))
+    near = near_words(words)
     often = -F.col("best.minus_n") >= 2 * F.col("n")
     formed = store(words.join(near, "word", "left").select(
         "word", F.when(often, F.col("best.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),

@@ -3,8 +3,9 @@
 import random
 import re
 from collections import Counter
+from itertools import permutations
 
-from starling.llm.spelling import spelling_variants
+from starling.llm.spelling import LONG, near_words, spelling_variants
 
 
 def one_edit(a, b):
@@ -60,3 +61,22 @@ def test_forms_are_followed_to_the_last(spark):
 def test_no_words(spark):
     assert got(spark, [None, "", "a b c"]) == {}
     assert spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_very_long_words(spark):
+    rng = random.Random(3)
+    words = {"".join(rng.choices("ab", k=n)) for n in range(LONG - 2, LONG + 4)} | {"a" * n for n in range(LONG - 2, LONG + 4)}
+    for _ in range(3):
+        for word in sorted(words)[:60]:
+            at = rng.randrange(len(word))
+            words.add(word[:at] + rng.choice(["", "a", "b", "ab", "ba"]) + word[at + 1:])
+    texts = [" ".join(rng.choices(sorted(words), [1 / (i + 1) for i in range(len(words))], k=400)) for _ in range(5)]
+    expected = plain_variants(texts)
+    assert sum(n_near > 0 for *_, n_near, _ in expected.values()) > 50
+    assert got(spark, texts) == expected
+
+
+def test_words_of_the_same_letters_are_not_compared_in_pairs(spark):
+    words = [("".join(letters), 3) for letters in permutations("abcdefgh")] + [("abcdefgx", 9)]  # 800 million pairs
+    near = {r.word: (r.n_near, r.best.word) for r in near_words(spark.createDataFrame(words, "word string, n long")).collect()}
+    assert near == {"abcdefgh": (1, "abcdefgx"), "abcdefgx": (1, "abcdefgx")}

@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starling.session import materialize
+
 TEXT_FEATURES = 1 << 18
 RATINGS = 5
 
@@ -25,19 +27,25 @@ def _text(df: DataFrame) -> DataFrame:
 
 
 def rating_model(train: DataFrame, max_iter: int = 50, reg: float = 0.3) -> PipelineModel:
-    """Fit the text pipeline on rows with star_rating 1..5."""
-    stages = [
+    """Fit the text pipeline on rows with star_rating 1..5.
+
+    Fitting reads the rows several times, so their hashed term frequencies are stored once, and texts are split once.
+    """
+    words = PipelineModel([
         # Split on white space and sentence punctuation; symbol runs such as star glyphs stay tokens.
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\s.,;:!?()\[\]\"<>/]+", toLowercase=True),
         NGram(n=2, inputCol="_words", outputCol="_pairs"),
         SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _tokens FROM __THIS__"),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=TEXT_FEATURES),
+    ])
+    weights = Pipeline(stages=[
         IDF(inputCol="_tf", outputCol="_features", minDocFreq=2),
         LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
                            maxIter=max_iter, regParam=reg, elasticNetParam=0.0),
-    ]
+    ])
     data = _text(train).withColumn("_label", (F.col("star_rating") - 1).cast("double"))
-    return Pipeline(stages=stages).fit(data)
+    fitted = weights.fit(materialize(words.transform(data).select("_tf", "_label")))
+    return PipelineModel([*words.stages, *fitted.stages])
 
 
 def median_class(probability: Column) -> Column:

@@ -81,3 +81,17 @@ def test_rating_model_beats_median(spark, tiny):
     preds = jobs.review_rating_classifier(spark, tiny)
     assert preds.where(~F.col("predicted_rating").between(1, 5)).count() == 0
     assert preds.count() == held.count()
+
+
+def test_rating_model_reads_each_text_once(spark):
+    # Reviews made up for the test.
+    rows = spark.createDataFrame([(f"R{i}", i % 5 + 1, "ok", f"word{i % 5} again") for i in range(40)],
+                                 "review_id string, star_rating int, review_headline string, review_body string")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        read.add(1)
+        return text
+
+    classify.rating_model(rows.withColumn("review_body", F.udf(count)("review_body")), max_iter=3)
+    assert read.value == 40

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling import schemas
@@ -74,6 +76,28 @@ def test_late_loads_give_the_facts_of_loads_in_order(spark, scratch_dir):
     assert sorted(r.review_id for r in wh.read("gold", "fact_review").collect()) == ["r", "r", "r1", "r3"]
 
 
+def test_a_load_is_cleaned_once_however_often_it_is_merged(spark, scratch_dir, monkeypatch):
+    wh = warehouse(spark, scratch_dir, "cleaned-once")
+    cleaned, cleanse = [], loads.cleanse
+
+    def counted(rows, spec, carry=()):
+        if carry:
+            cleaned.append(rows.count())
+        return cleanse(rows, spec, carry)
+
+    def land(*loaded):
+        parts = [rows_of(spark, "customer", day(n), {"id": n}) for n in loaded]
+        loads.run_load(wh, run_time=day(loaded[-1]), batches={"customer": reduce(DataFrame.unionByName, parts)})
+
+    monkeypatch.setattr(loads, "cleanse", counted)
+    land(1)
+    land(14, 15)
+    land(7)
+    loads.withdraw_load(wh, day(14))
+    assert cleaned == [1, 2, 1]
+    assert {r.customer_id: r.customer_key for r in wh.read("gold", "dim_customer").collect()} == {1: 1, 7: 2, 15: 3}
+
+
 def test_raw_columns_may_change_type_and_back(spark, scratch_dir):
     wh = warehouse(spark, scratch_dir, "types")
     product = {"id": "v", "product_id": "p"}
